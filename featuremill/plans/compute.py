@@ -37,12 +37,6 @@ def _store(spark: SparkSession, store: FeatureStore | None) -> FeatureStore:
     return store if store is not None else FeatureStore.fresh(spark)
 
 
-def _stored(store: FeatureStore, view: FeatureView, df: DataFrame, mode: str = "replace_dates") -> tuple[DataFrame, WriteReport]:
-    """Write a view's rows and hand back the computed rows from the write's checkpoint."""
-    report = store.write(view, df, mode=mode)
-    return df, report
-
-
 def compute_user_transaction_features(
     spark: SparkSession, data_dir: str, start: date = RUN_START, end: date = RUN_END,
     as_of: date = RUN_AS_OF, computed_at: datetime = RUN_COMPUTED_AT, store: FeatureStore | None = None,
@@ -50,8 +44,7 @@ def compute_user_transaction_features(
     """Fifteen per-user features of one window, stored as that window's partition."""
     run = RunWindow(start, end, as_of, computed_at)
     df = banking.user_transaction_features(read_transaction_feed(spark, data_dir), run)
-    _store(spark, store).write(DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES], df)
-    return df
+    return _store(spark, store).write(DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES], df).rows
 
 
 def compute_account_transaction_features(
@@ -61,8 +54,7 @@ def compute_account_transaction_features(
     """Nine per-account features of one window, stored as that window's partition."""
     run = RunWindow(start, end, as_of, computed_at)
     df = banking.account_transaction_features(read_transaction_feed(spark, data_dir), run)
-    _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_TRANSACTION_FEATURES], df)
-    return df
+    return _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_TRANSACTION_FEATURES], df).rows
 
 
 def compute_customer_features(
@@ -71,8 +63,7 @@ def compute_customer_features(
 ) -> DataFrame:
     """Nine per-customer features, stamped with the window start."""
     df = customer_features_frame(spark, data_dir, start, as_of, computed_at)
-    _store(spark, store).write(DECLARED_VIEWS[D.CUSTOMER_FEATURES], df)
-    return df
+    return _store(spark, store).write(DECLARED_VIEWS[D.CUSTOMER_FEATURES], df).rows
 
 
 def customer_features_frame(spark, data_dir, start=RUN_START, as_of=RUN_AS_OF, computed_at=RUN_COMPUTED_AT) -> DataFrame:
@@ -88,8 +79,7 @@ def compute_account_balance_features(
 ) -> DataFrame:
     """Snapshot of every account's declared balance features, dated as_of."""
     df = banking.account_balance_features(read_input(spark, data_dir, ACCOUNTS), as_of, computed_at)
-    _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_BALANCE_FEATURES], df)
-    return df
+    return _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_BALANCE_FEATURES], df).rows
 
 
 def compute_account_risk_features(
@@ -98,8 +88,7 @@ def compute_account_risk_features(
 ) -> DataFrame:
     """Snapshot of every account's declared risk features and age, dated as_of."""
     df = banking.account_risk_features(read_input(spark, data_dir, ACCOUNTS), as_of, computed_at)
-    _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_RISK_FEATURES], df)
-    return df
+    return _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_RISK_FEATURES], df).rows
 
 
 # -- table creation ---------------------------------------------------------

@@ -10,7 +10,7 @@ counted, since Parquet tables do not enforce NOT NULL.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,7 @@ class WriteReport:
     rows_written: int
     null_key_rows: int
     feature_dates: tuple[date, ...] = ()
+    rows: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
 def _sql_options(opts: dict[str, str]) -> str:
@@ -172,7 +173,7 @@ class FeatureStore:
                 if d in existing:
                     self._clear_date(view, d)
         self.spark.sql(f"REFRESH TABLE {target}")
-        return WriteReport(view.name, int(counts["stored"]), int(counts["null_keys"]), tuple(written_dates))
+        return WriteReport(view.name, int(counts["stored"]), int(counts["null_keys"]), tuple(written_dates), staged)
 
     def _clear_date(self, view: FeatureView, d: date) -> None:
         """Replace one date's partition with nothing, removing it."""
