@@ -89,7 +89,7 @@ class FeatureStore:
         return f"{self.location}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def tables(self) -> list[str]:
         return [t.name for t in self.spark.catalog.listTables(self.database)]
@@ -217,6 +217,10 @@ class FeatureStore:
         writing the next.
         """
         version = self.snapshot_version(table) + 1
+        # A run stopped mid-publish may have left files of an unpublished
+        # version behind; they are skipped, never read or reused.
+        while path_exists(self.spark, f"{self.table_location(table)}/v{version:06d}"):
+            version += 1
         path = f"{self.table_location(table)}/v{version:06d}"
         df.write.format("parquet").mode("errorifexists").options(**layout.options(key)).save(path)
         target = self.qualified(table)
