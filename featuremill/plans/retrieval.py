@@ -154,7 +154,8 @@ TRAINING_REFERENCES = (
 
 
 def build_training_set(spark: SparkSession, data_dir: str, refs: tuple[str, ...] = TRAINING_REFERENCES,
-                       store: FeatureStore | None = None, save: bool = True) -> DataFrame:
+                       store: FeatureStore | None = None, save: bool = True,
+                       spine_columns: tuple[str, ...] = tuple(SPINE_COLUMNS)) -> DataFrame:
     """Point-in-time user, account and account-risk features for every spine event.
 
     Builds the histories it reads (trailing 30-day user features, monthly
@@ -163,8 +164,7 @@ def build_training_set(spark: SparkSession, data_dir: str, refs: tuple[str, ...]
     """
     store = store or FeatureStore.fresh(spark)
     resolved = resolve_references(list(refs), DECLARED_VIEWS)
-    txns = read_transaction_feed(spark, data_dir)
-    spine = read_input(spark, data_dir, TRAINING_SPINE).select(SPINE_COLUMNS)
+    spine = read_input(spark, data_dir, TRAINING_SPINE).select(*spine_columns)
     histories = {
         D.USER_TRANSACTION_FEATURES: (
             backfill.backfill_rolling_user_features(spark, data_dir, store=store), "user_id", D.FEATURE_DATE),
@@ -174,7 +174,6 @@ def build_training_set(spark: SparkSession, data_dir: str, refs: tuple[str, ...]
             account_view_history(read_input(spark, data_dir, ACCOUNTS), DECLARED_VIEWS[D.ACCOUNT_RISK_FEATURES]),
             "account_id", "open_date"),
     }
-    del txns
     requests = []
     for ref in resolved:
         if ref.view.name not in histories:
@@ -210,3 +209,31 @@ def point_in_time_join_account_views(spark: SparkSession, data_dir: str) -> Data
                     ["account_balance", "account_status"], event_time="open_date")
     return join_view(out, "account_id", "event_timestamp", account_view_history(accounts, risk), risk,
                      ["account_risk_score", "risk_rating"], event_time="open_date")
+
+
+# Customer features carried by the training set with a customer snapshot.
+CUSTOMER_SNAPSHOT_FEATURES = ("customer_risk_score", "customer_risk_rating", "customer_segment", "total_accounts",
+                              "active_accounts", "total_balance")
+
+
+def training_set_with_customer_snapshot(spark: SparkSession, data_dir: str,
+                                        store: FeatureStore | None = None) -> DataFrame:
+    """The point-in-time training set plus the newest customer risk and
+    holdings features of each event's customer.
+
+    Customer features come from current-state tables, so they have no past
+    to join point-in-time; they are looked up from the customer snapshot
+    (newest row per customer) like an online request, without a TTL.
+    """
+    from featuremill.plans.compute import customer_features_frame
+    from featuremill.plans.serving import latest_features_for_view, lookup_features
+
+    store = store or FeatureStore.fresh(spark)
+    training = build_training_set(spark, data_dir, store=store, save=False,
+                                  spine_columns=("row_id", "user_id", "customer_id", "account_id",
+                                                 "event_timestamp", "label"))
+    view = DECLARED_VIEWS[D.CUSTOMER_FEATURES]
+    snapshot = latest_features_for_view(customer_features_frame(spark, data_dir), view)
+    result = lookup_features(training, [(view, snapshot, "customer_id", D.FEATURE_DATE,
+                                         {f: f for f in CUSTOMER_SNAPSHOT_FEATURES})])
+    return store.save("training_set_with_customers", result)
