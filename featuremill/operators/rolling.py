@@ -56,9 +56,8 @@ def trailing_window_partials(
     lo = first_end_day + timedelta(days=1)
     hi = last_end_day + timedelta(days=1)
     day = F.col(day_col)
-    in_range = rows.where(
-        (day >= F.lit(first_end_day - timedelta(days=length_days - 1))) & (day <= F.lit(last_end_day))
-    )
+    first_day = first_end_day - timedelta(days=length_days - 1)
+    in_range = rows.where((day >= F.lit(first_day)) & (day <= F.lit(last_end_day)))
 
     # 1. One partial row per key and day.
     daily = in_range.groupBy(key, day_col).agg(F.count(F.lit(1)).alias("_n"), *partials)
@@ -77,27 +76,33 @@ def trailing_window_partials(
         *[F.lit(0).cast("long").alias(d) for d in delta_names],
     )
 
-    # 3. Coverage events of distinct values.
+    # 3. Coverage events of distinct values, all columns from one scan.
     events = None
-    for name, col in distinct_columns.items():
+    if distinct_columns:
+        values = F.array(*[
+            F.struct(F.lit(name).alias("_attr"), F.col(col).cast("string").alias("_v"))
+            for name, col in distinct_columns.items()
+        ])
         seen = (
-            in_range.where(F.col(col).isNotNull()).select(key, F.col(col).alias("_v"), day_col).distinct()
-            .withColumn("_next", F.lead(day_col).over(Window.partitionBy(key, "_v").orderBy(day_col)))
+            in_range.select(key, day_col, F.inline(values))
+            .where(F.col("_v").isNotNull())
+            .distinct()
+            .withColumn("_next", F.lead(day_col).over(Window.partitionBy(key, "_attr", "_v").orderBy(day_col)))
         )
         last_covered = F.date_add(day, length_days)
         ends = F.date_add(F.least(last_covered, F.coalesce(F.col("_next"), last_covered)), 1)
         starts_ends = seen.select(
-            key,
-            F.explode(F.array(
-                F.struct(F.date_add(day, 1).alias("at"), F.lit(1).cast("long").alias("d")),
-                F.struct(ends.alias("at"), F.lit(-1).cast("long").alias("d")),
-            )).alias("_e"),
-        )
-        ev = starts_ends.select(
-            key, F.col("_e.at").alias(FD),
-            *[(F.col("_e.d") if d == f"_d_{name}" else F.lit(0).cast("long")).alias(d) for d in delta_names],
+            key, "_attr",
+            F.inline(F.array(
+                F.struct(F.date_add(day, 1).alias(FD), F.lit(1).cast("long").alias("_d")),
+                F.struct(ends.alias(FD), F.lit(-1).cast("long").alias("_d")),
+            )),
         ).where(F.col(FD) <= F.lit(hi))
-        events = ev if events is None else events.unionByName(ev)
+        events = starts_ends.select(
+            key, FD,
+            *[F.when(F.col("_attr") == F.lit(name), F.col("_d")).otherwise(F.lit(0).cast("long")).alias(f"_d_{name}")
+              for name in distinct_columns],
+        )
 
     partial_cols = [c for c in fanned.columns if c not in (key, FD, day_col, "_n", *delta_names)]
     if events is not None:

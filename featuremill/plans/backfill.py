@@ -76,6 +76,12 @@ def monthly_account_history(txns: DataFrame, feature_dates: list[date], computed
     return banking.account_features_from_rows(rows, next_month(F.col("txn_day")), computed_at, rules)
 
 
+def _trailing_rows(txns: DataFrame, first_end_day: date, last_end_day: date, length_days: int) -> DataFrame:
+    """Transactions of the days any trailing window covers, filtered at the scan."""
+    first = as_date(first_end_day) - timedelta(days=length_days - 1)
+    return banking.with_txn_day(filter_dates(canonical_transactions(txns), "transaction_date", first, last_end_day))
+
+
 def _flag_partials(rules: TransactionRules, names: dict[str, object]):
     return [F.count_if(pred).alias(name) for name, pred in names.items()]
 
@@ -85,7 +91,7 @@ def rolling_user_history(txns: DataFrame, first_end_day: date = ROLLING_FIRST_EN
                          rules: TransactionRules = DEFAULT_RULES) -> DataFrame:
     """Per-user features over the trailing `length_days` days ending on each
     day D, stamped D + 1 and as of D + 1."""
-    rows = banking.with_txn_day(canonical_transactions(txns))
+    rows = _trailing_rows(txns, first_end_day, last_end_day, length_days)
     flags = {"_p2p": rules.is_p2p(), "_zelle": rules.is_zelle(), "_high": rules.is_high_amount(),
              "_intl": rules.is_international()}
     partials = [
@@ -120,7 +126,7 @@ def rolling_account_history(txns: DataFrame, first_end_day: date = ROLLING_FIRST
                             length_days: int = ROLLING_DAYS, computed_at: datetime = BACKFILL_COMPUTED_AT,
                             rules: TransactionRules = DEFAULT_RULES) -> DataFrame:
     """Per-account features over the trailing `length_days` days ending on each day D, stamped D + 1."""
-    rows = banking.with_txn_day(canonical_transactions(txns))
+    rows = _trailing_rows(txns, first_end_day, last_end_day, length_days)
     flags = {"_p2p": rules.is_p2p(), "_zelle": rules.is_zelle(), "_debit": rules.is_debit(),
              "_credit": rules.is_credit(), "_high": rules.is_high_amount(), "_intl": rules.is_international()}
     partials = [F.sum("amount").alias("_sum"), F.count("amount").alias("_cnt"), *_flag_partials(rules, flags)]
@@ -153,6 +159,20 @@ def rolling_feature_dates(first_end_day: date, last_end_day: date) -> list[date]
     return [first + timedelta(days=i + 1) for i in range((last - first).days + 1)]
 
 
+def monthly_user_rows(spark: SparkSession, data_dir: str, first_month: date = BACKFILL_FIRST_MONTH,
+                      last_month: date = BACKFILL_LAST_MONTH) -> DataFrame:
+    """The monthly user history, computed and checkpointed but not stored."""
+    dates = monthly_feature_dates(first_month, last_month)
+    return monthly_user_history(read_transaction_feed(spark, data_dir), dates).checkpoint()
+
+
+def monthly_account_rows(spark: SparkSession, data_dir: str, first_month: date = BACKFILL_FIRST_MONTH,
+                         last_month: date = BACKFILL_LAST_MONTH) -> DataFrame:
+    """The monthly account history, computed and checkpointed but not stored."""
+    dates = monthly_feature_dates(first_month, last_month)
+    return monthly_account_history(read_transaction_feed(spark, data_dir), dates).checkpoint()
+
+
 # -- storing history with progress -----------------------------------------
 
 def completed_dates(store: FeatureStore, table: str) -> set[date]:
@@ -169,13 +189,8 @@ def store_history(store: FeatureStore, view: FeatureView, history: DataFrame, da
     """
     report = store.write(view, history, mode="replace_dates", dates=dates)
     finished = datetime.now(timezone.utc)
-    stored = {d: 0 for d in dates}
-    if report.feature_dates:
-        per_date = (store.read(view).where(F.col(D.FEATURE_DATE).isin(list(dates)))
-                    .groupBy(D.FEATURE_DATE).count().collect())
-        stored.update({r[0]: r[1] for r in per_date})
     log = store.spark.createDataFrame(
-        [(view.name, d, int(n), finished) for d, n in sorted(stored.items())], PROGRESS_SCHEMA)
+        [(view.name, d, int(report.rows_per_date.get(d, 0)), finished) for d in sorted(dates)], PROGRESS_SCHEMA)
     store.log_rows(PROGRESS_LOG, log)
     return report.rows
 

@@ -26,11 +26,13 @@ PARTITION_MODE = "spark.sql.sources.partitionOverwriteMode"
 @dataclass(frozen=True)
 class KeyedLayout:
     """Parquet settings for key lookups: Snappy compression, 128 MiB row
-    groups and a bloom filter of at most 1 MiB on the join key."""
+    groups and a bloom filter of at most 1 MiB per file on the join key."""
 
     compression: str = "snappy"
     row_group_bytes: int = 128 * 1024 * 1024
     bloom_filter_max_bytes: int = 1024 * 1024
+    # Candidate filter sizes halve from the maximum; ten reach down to 2 KiB.
+    bloom_filter_candidates: int = 10
 
     def options(self, key: str | None) -> dict[str, str]:
         opts = {
@@ -40,6 +42,11 @@ class KeyedLayout:
         if key:
             opts[f"parquet.bloom.filter.enabled#{key}"] = "true"
             opts["parquet.bloom.filter.max.bytes"] = str(self.bloom_filter_max_bytes)
+            # Size each file's filter to the keys it holds, up to the maximum,
+            # instead of giving every file, however small, the largest filter.
+            opts["parquet.bloom.filter.adaptive.enabled"] = "true"
+            opts["parquet.bloom.filter.candidates.number"] = str(self.bloom_filter_candidates)
+            opts[f"parquet.bloom.filter.candidates.number#{key}"] = str(self.bloom_filter_candidates)
         return opts
 
 
@@ -53,6 +60,7 @@ class WriteReport:
     null_key_rows: int
     feature_dates: tuple[date, ...] = ()
     rows: DataFrame | None = field(default=None, compare=False, repr=False)
+    rows_per_date: dict = field(default_factory=dict, compare=False)
 
 
 def _sql_options(opts: dict[str, str]) -> str:
@@ -123,11 +131,6 @@ class FeatureStore:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(view.name)}").collect()
         return sorted(date.fromisoformat(r[0].split("=", 1)[1]) for r in rows)
 
-    def _storable(self, view: FeatureView, df: DataFrame) -> DataFrame:
-        required = F.col(view.join_key).isNotNull() & F.col(FEATURE_DATE).isNotNull() & F.col(COMPUTED_AT).isNotNull()
-        table_cols = self.spark.table(self.qualified(view.name)).columns
-        return df.where(required).select(table_cols)
-
     def write(
         self,
         view: FeatureView,
@@ -148,16 +151,21 @@ class FeatureStore:
             raise ValueError(f"unknown write mode {mode!r}")
         self.create_feature_table(view)
         staged = df.select(view.table_columns).checkpoint()
-        counts = staged.agg(
-            F.count_if(F.col(view.join_key).isNull()).alias("null_keys"),
-            F.count_if(F.col(view.join_key).isNotNull() & F.col(FEATURE_DATE).isNotNull()
-                       & F.col(COMPUTED_AT).isNotNull()).alias("stored"),
-        ).first()
-        written_dates = sorted(
-            r[0] for r in staged.where(F.col(view.join_key).isNotNull()).select(FEATURE_DATE).distinct().collect()
-            if r[0] is not None
-        )
-        rows = self._storable(view, staged)
+        key_ok = F.col(view.join_key).isNotNull()
+        storable = key_ok & F.col(FEATURE_DATE).isNotNull() & F.col(COMPUTED_AT).isNotNull()
+        # One small job: per date, rows stored and rows refused for a NULL key.
+        per_date_rows = staged.groupBy(FEATURE_DATE).agg(
+            F.count_if(storable).alias("stored"), F.count_if(~key_ok).alias("null_keys")).collect()
+        per_date = {r[0]: int(r["stored"]) for r in per_date_rows if r[0] is not None and r["stored"] > 0}
+        null_keys = sum(int(r["null_keys"]) for r in per_date_rows)
+        written_dates = sorted(per_date)
+        # Rows are range-partitioned by (date, key): each task writes files for a
+        # few contiguous dates, a large date still spreads over many tasks, and
+        # keys are clustered within files for lookups.
+        rows = (staged.where(storable)
+                .repartitionByRange(F.col(FEATURE_DATE), F.col(view.join_key))
+                .sortWithinPartitions(FEATURE_DATE, view.join_key)
+                .select(self.spark.table(self.qualified(view.name)).columns))
         target = self.qualified(view.name)
         if mode == "append":
             rows.write.insertInto(target, overwrite=False)
@@ -168,12 +176,13 @@ class FeatureStore:
             if written_dates:
                 with session_conf(self.spark, PARTITION_MODE, "dynamic"):
                     rows.write.insertInto(target, overwrite=True)
-            existing = set(self.partitions(view))
-            for d in sorted(set(dates or ()) - set(written_dates)):
-                if d in existing:
+            missing = set(dates or ()) - set(written_dates)
+            if missing:
+                existing = set(self.partitions(view))
+                for d in sorted(missing & existing):
                     self._clear_date(view, d)
         self.spark.sql(f"REFRESH TABLE {target}")
-        return WriteReport(view.name, int(counts["stored"]), int(counts["null_keys"]), tuple(written_dates), staged)
+        return WriteReport(view.name, sum(per_date.values()), null_keys, tuple(written_dates), staged, per_date)
 
     def _clear_date(self, view: FeatureView, d: date) -> None:
         """Replace one date's partition with nothing, removing it."""
@@ -185,6 +194,9 @@ class FeatureStore:
             f"INSERT OVERWRITE {self.qualified(view.name)} PARTITION ({FEATURE_DATE} = DATE'{d.isoformat()}') "
             f"SELECT {values} WHERE false"
         )
+        self.spark.sql(
+            f"ALTER TABLE {self.qualified(view.name)} DROP IF EXISTS PARTITION ({FEATURE_DATE} = DATE'{d.isoformat()}')"
+        )
 
     # -- plain tables --------------------------------------------------
     def save(self, table: str, df: DataFrame, mode: str = "overwrite", partition_by: list[str] | None = None,

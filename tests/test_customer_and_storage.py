@@ -51,9 +51,9 @@ def test_overwrite_and_append(spark, tiny):
     replaced = maintenance.overwrite_feature_table(spark, tiny)
     assert [r[0] for r in replaced.select("feature_date").distinct().collect()] == [date(2024, 3, 1)]
     appended = maintenance.append_feature_rows(spark, tiny)
-    march = appended.where(F.col("feature_date") == F.lit(date(2024, 3, 1))).count()
-    assert march == replaced.count()
-    assert appended.count() > march
+    history = backfill.backfill_user_transaction_features(spark, tiny).where("user_id IS NOT NULL")
+    # The appended table holds the whole stored history plus every row of the window.
+    assert appended.count() == history.count() + replaced.count()
     assert [f.dataType for f in appended.schema.fields] == [f.dataType for f in view.table_schema().fields]
 
 
