@@ -131,5 +131,5 @@ def daily_feature_refresh(spark: SparkSession, data_dir: str, day: date = REFRES
         fresh = parts[0]
         for p in parts[1:]:
             fresh = fresh.unionByName(p)
-        store.save(FRESHNESS_TABLE, fresh.withColumn("as_of", F.lit(as_of_ts)), mode="append")
+        store.replace_partitions(FRESHNESS_TABLE, fresh.withColumn("as_of_date", F.lit(as_of)), ["as_of_date"])
     return report

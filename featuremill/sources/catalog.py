@@ -170,11 +170,11 @@ class FeatureStore:
         if mode == "append":
             rows.write.insertInto(target, overwrite=False)
         elif mode == "overwrite":
-            with session_conf(self.spark, PARTITION_MODE, "static"):
+            with session_conf(rows.sparkSession, PARTITION_MODE, "static"):
                 rows.write.insertInto(target, overwrite=True)
         else:
             if written_dates:
-                with session_conf(self.spark, PARTITION_MODE, "dynamic"):
+                with session_conf(rows.sparkSession, PARTITION_MODE, "dynamic"):
                     rows.write.insertInto(target, overwrite=True)
             missing = set(dates or ()) - set(written_dates)
             if missing:
@@ -208,6 +208,19 @@ class FeatureStore:
         writer.option("path", self.table_location(table)).saveAsTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
+    def replace_partitions(self, table: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Replace the partitions of a plain table that `df` holds, creating the
+        table on first use.  Rewriting the same partitions again leaves the
+        table as it was, so replayed batches and reruns are idempotent."""
+        if not self.exists(table):
+            self.save(table, df.limit(0), mode="errorifexists", partition_by=partition_by)
+        columns = self.table(table).columns
+        # The setting must be on the session that owns `df`; a streaming batch
+        # runs in a clone of the store's session.
+        with session_conf(df.sparkSession, PARTITION_MODE, "dynamic"):
+            df.select(columns).write.insertInto(self.qualified(table), overwrite=True)
+        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 

@@ -29,8 +29,7 @@ from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS, FeatureView
 from featuremill.functions.time import epoch_micros
 from featuremill.plans import banking
-from featuremill.session import session_conf
-from featuremill.sources.catalog import PARTITION_MODE, FeatureStore
+from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA, canonical_transactions
 
 STREAM_COMPUTED_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -83,10 +82,10 @@ class DailyFeatureStream:
             self._replace_batch(spark, self.late_table, late, ["batch_id"])
             rows = flagged.where(F.col("_admitted")).drop("_admitted")
         landed = rows.withColumn("batch_id", F.lit(batch_id)).checkpoint()
-        touched = landed.select(self.key, "txn_day").distinct().checkpoint()
-        days = [r[0] for r in touched.select("txn_day").distinct().collect()]
+        days = [r[0] for r in landed.select("txn_day").distinct().collect()]
         if not days:
             return
+        touched = landed.select(self.key, "txn_day").distinct()
         self._replace_batch(spark, self.raw_table, landed, ["txn_day", "batch_id"])
         raw = self.store.table(self.raw_table).where(F.col("txn_day").isin(days))
         # NULL keys never match a semi-join; their groups are not stored anyway.
@@ -96,17 +95,15 @@ class DailyFeatureStream:
             fresh = banking.user_features_from_rows(affected, fd, fd, self.computed_at)
         else:
             fresh = banking.account_features_from_rows(affected, fd, self.computed_at)
-        fresh = fresh.where(F.col(self.key).isNotNull()).checkpoint()
+        fresh = fresh.where(F.col(self.key).isNotNull())
+        if self.snapshot:
+            fresh = fresh.checkpoint()
         self._upsert(fresh, days)
         if self.snapshot:
             self._merge_snapshot(fresh)
 
     def _replace_batch(self, spark: SparkSession, table: str, df: DataFrame, partitions: list[str]) -> None:
-        if not self.store.exists(table):
-            self.store.save(table, df.limit(0), mode="errorifexists", partition_by=partitions)
-        with session_conf(spark, PARTITION_MODE, "dynamic"):
-            df.select(self.store.table(table).columns).write.insertInto(self.store.qualified(table), overwrite=True)
-        spark.sql(f"REFRESH TABLE {self.store.qualified(table)}")
+        self.store.replace_partitions(table, df, partitions)
 
     def _upsert(self, fresh: DataFrame, days: list) -> None:
         """Rewrite the touched feature dates: recomputed groups plus untouched rows."""

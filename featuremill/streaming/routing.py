@@ -12,8 +12,7 @@ from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS
 from featuremill.operators.asof import point_in_time_join
 from featuremill.plans.ingest import CLEAN_TABLE, QUARANTINE_TABLE, classify
-from featuremill.session import session_conf
-from featuremill.sources.catalog import PARTITION_MODE, FeatureStore
+from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA
 
 
@@ -33,12 +32,7 @@ class QuarantineStream:
         self._replace(QUARANTINE_TABLE, classified.where(F.col("quarantine_reason").isNotNull()))
 
     def _replace(self, table: str, df: DataFrame) -> None:
-        spark = df.sparkSession
-        if not self.store.exists(table):
-            self.store.save(table, df.limit(0), mode="errorifexists", partition_by=["batch_id"])
-        with session_conf(spark, PARTITION_MODE, "dynamic"):
-            df.select(self.store.table(table).columns).write.insertInto(self.store.qualified(table), overwrite=True)
-        spark.sql(f"REFRESH TABLE {self.store.qualified(table)}")
+        self.store.replace_partitions(table, df, ["batch_id"])
 
     def result(self) -> DataFrame:
         feed_cols = [f.name for f in TRANSACTION_FEED_SCHEMA.fields]
@@ -68,13 +62,7 @@ class PointInTimeStream:
         joined = point_in_time_join(batch, "user_id", "event_timestamp", history, view.join_key, D.FEATURE_DATE,
                                     self.features, view.ttl, order_features=view.feature_names)
         out = joined.withColumn("batch_id", F.lit(batch_id))
-        spark = batch.sparkSession
-        if not self.store.exists(self.output):
-            self.store.save(self.output, out.limit(0), mode="errorifexists", partition_by=["batch_id"])
-        with session_conf(spark, PARTITION_MODE, "dynamic"):
-            out.select(self.store.table(self.output).columns).write.insertInto(
-                self.store.qualified(self.output), overwrite=True)
-        spark.sql(f"REFRESH TABLE {self.store.qualified(self.output)}")
+        self.store.replace_partitions(self.output, out, ["batch_id"])
 
 
 SPINE_STREAM_SCHEMA = T.StructType([

@@ -80,3 +80,21 @@ def test_snapshot_versions_switch_whole(spark, tiny):
     assert store.publish_snapshot("s", df, key="user_id") == 1
     assert store.publish_snapshot("s", df.where("user_id < 2"), key="user_id") == 2
     assert store.table("s").count() == 2
+
+
+def test_daily_refresh_rerun_changes_nothing(spark, tiny):
+    store = FeatureStore.fresh(spark)
+
+    def state():
+        out = {}
+        for name in sorted(store.tables()):
+            if name.endswith("_log") or name == "backfill_progress":
+                continue
+            out[name] = sorted(map(repr, store.table(name).collect()))
+        return out
+
+    maintenance.daily_feature_refresh(spark, tiny, store=store)
+    first = state()
+    maintenance.daily_feature_refresh(spark, tiny, store=store)
+    assert state() == first
+    assert "feature_freshness" in first and len(first["feature_freshness"]) > 0
