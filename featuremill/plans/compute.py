@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featuremill import definitions as D
-from featuremill.definitions import DECLARED_VIEWS, FeatureView, load_views
+from featuremill.definitions import DECLARED_VIEWS, load_views
 from featuremill.operators.windows import RunWindow
 from featuremill.plans import banking
 from featuremill.sources.catalog import FeatureStore, WriteReport

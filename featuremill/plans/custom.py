@@ -14,7 +14,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremill import definitions as D
 from featuremill.definitions import Feature, FeatureView
 from featuremill.operators.windows import RunWindow, filter_dates, stamp
 from featuremill.plans import banking, compute

@@ -4,7 +4,7 @@ point-in-time joins of several views onto a labelled spine."""
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from featuremill.operators.asof import point_in_time_join
 from featuremill.plans import backfill, banking
 from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import (
-    ACCOUNTS, FEATURE_SPECS, TRAINING_SPINE, read_input, read_transaction_feed, read_view_source,
+    ACCOUNTS, FEATURE_SPECS, TRAINING_SPINE, read_input, read_view_source,
 )
 
 

@@ -86,3 +86,16 @@ def test_referential_integrity_has_every_relation(spark, tiny, relation_count):
         c.select(F.col("customer_id").alias("customer_number")), "customer_number", "left_anti")
     assert first.orphan_rows == orphans.count()
     assert first.null_rows == t.where(F.col("customer_number").isNull()).count()
+
+
+def test_key_count_estimates_within_five_percent(spark, sf001):
+    out = {r.table_column: r for r in estimates.approx_table_key_counts(spark, sf001).collect()}
+    assert sorted(out) == ["bank_accounts.account_id", "bank_transactions.account_id",
+                           "bank_transactions.customer_number", "bank_transactions.transaction_id",
+                           "training_spine.user_id"]
+    for table_column, row in out.items():
+        table, column = table_column.split(".")
+        df = read_input(spark, sf001, table)
+        assert row.total_rows == df.count()
+        exact = df.where(F.col(column).isNotNull()).select(column).distinct().count()
+        assert abs(row.approx_distinct - exact) <= 0.05 * exact

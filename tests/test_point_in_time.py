@@ -3,7 +3,6 @@
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from featuremill.operators.asof import point_in_time_join
 from featuremill.plans import retrieval
