@@ -50,8 +50,15 @@ def epoch_micros(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(col)
     if isinstance(dtype, T.TimestampNTZType):
-        # A wall-clock timestamp is read as UTC.
-        return F.unix_micros(F.to_utc_timestamp(col.cast("timestamp"), F.current_timezone()))
+        # A wall-clock timestamp is read as UTC: its calendar day plus its
+        # time of day, with no time-zone conversion.
+        seconds = F.date_part(F.lit("SECOND"), col)
+        return (
+            F.unix_date(F.to_date(col)).cast("long") * F.lit(MICROS_PER_DAY)
+            + F.hour(col).cast("long") * F.lit(3_600_000_000)
+            + F.minute(col).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long")
+        )
     raise TypeError(f"not a date or timestamp type: {dtype}")
 
 
