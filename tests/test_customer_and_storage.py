@@ -12,6 +12,7 @@ from featuremill.sources.tables import read_transaction_feed
 
 
 def test_customer_features_hand_worked(spark):
+    # Customers, accounts and risk records made up for the test.
     customers = spark.createDataFrame([(1, date(2024, 1, 15)), (2, date(2025, 1, 15)), (3, None)],
                                       "customer_id long, created_date date")
     accounts = spark.createDataFrame([

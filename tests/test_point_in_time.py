@@ -14,6 +14,7 @@ def utc(s):
     return datetime.fromisoformat(s).replace(tzinfo=timezone.utc)
 
 
+# Feature history and spine rows made up for the test.
 HISTORY = [
     (1, date(2025, 1, 1), utc("2025-01-01 01:00:00"), 10.0),
     (1, date(2025, 1, 1), utc("2025-01-01 02:00:00"), 11.0),
