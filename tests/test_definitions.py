@@ -67,3 +67,25 @@ def test_bucket_width_bounds_interval_copies():
     for ttl_days in (1, 7, 30, 90, 365):
         width = default_bucket_days(timedelta(days=ttl_days))
         assert width >= 1 and ttl_days / width <= 4
+
+
+def test_table_ddl_follows_the_declared_view():
+    from featuremill.sources.catalog import _ddl, _sql_options
+
+    ddl = _ddl(DECLARED_VIEWS["account_transaction_features"].table_schema())
+    assert ddl.startswith("`account_id` BIGINT NOT NULL, `feature_date` DATE NOT NULL, "
+                          "`account_total_transaction_amount` DOUBLE, `account_transaction_count` BIGINT")
+    assert ddl.endswith("`computed_at` TIMESTAMP NOT NULL")
+    assert _sql_options({"compression": "snappy"}) == "'compression' = 'snappy'"
+
+
+def test_utc_conversions():
+    from featuremill.functions.time import as_date, as_utc_datetime, day_after, day_start
+
+    assert as_date("2024-02-29") == date(2024, 2, 29)
+    assert as_utc_datetime("2025-01-15") == datetime(2025, 1, 15, tzinfo=timezone.utc)
+    assert as_utc_datetime(datetime(2025, 1, 15, 5)) == datetime(2025, 1, 15, 5, tzinfo=timezone.utc)
+    offset = datetime(2025, 1, 15, 5, tzinfo=timezone(timedelta(hours=2)))
+    assert as_utc_datetime(offset) == offset
+    assert day_start(date(2024, 12, 31)) == datetime(2024, 12, 31, tzinfo=timezone.utc)
+    assert day_after(date(2024, 12, 31)) == datetime(2025, 1, 1, tzinfo=timezone.utc)
