@@ -11,7 +11,7 @@ no task holds more than one block or one partition of the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.llm.langid import fold
+from featuremill.llm.packets import PACKET, answered, ask, packets
 from featuremill.llm.storage import stored
 from featuremill.llm.textops import mix, pieces, words
 
 BLOCK_TOKENS = 5_000_000
 LEAST_PAIR = 2  # times a pair must occur in training to be known
 START, END = np.uint64(1), np.uint64(2)  # the context before a text, and the token after it
-PACKET = "part int, block long, kind string, keys binary, a binary, b binary"
-ANSWER = "part int, block long, kind string, a binary, b binary"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,54 +79,6 @@ class _Block:
         return counts
 
 
-def _packets(block: int, kind: str, parts: int, keys: np.ndarray, a: np.ndarray,
-             b: np.ndarray | None = None) -> pa.RecordBatch:
-    """A block's keys and their values, cut by partition of the table."""
-    order, cuts = _deal(keys, parts)
-    cut = [[x[order][i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
-           for x in (keys, a, a[:0] if b is None else b) if len(x) == len(keys)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(parts, dtype=np.int32)), pa.array([block] * parts), pa.array([kind] * parts),
-         *map(pa.array, cut), *[pa.array([b""] * parts)] * (3 - len(cut))], ["part", "block", "kind", "keys", "a", "b"])
-
-
-def _deal(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of keys by partition, and where each partition's begin."""
-    part = (keys % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1))
-
-
-def _answered(answers: list[dict], kind: str, keys: np.ndarray, parts: int, column: str, dtype) -> np.ndarray:
-    """Answers to a block's packets, in the order of its keys."""
-    own = sorted((r for r in answers if r["kind"] == kind), key=lambda r: r["part"])
-    out = np.empty(len(keys), dtype)
-    out[_deal(keys, parts)[0]] = np.frombuffer(b"".join(r[column] for r in own), dtype)
-    return out
-
-
-def _ask(packets: DataFrame, answer: Callable, name: str) -> DataFrame:
-    """Bring the packets of each partition together and store an answer to each.
-
-    `answer(kind, keys, a, b)` gets the keys and values of all packets in a row and returns
-    two arrays of the same length, and optionally a table of counts, kept as block -1.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for batch in batches for r in batch.to_pylist()]
-        for part, kind in sorted({(r["part"], r["kind"]) for r in rows}):
-            own = sorted((r for r in rows if (r["part"], r["kind"]) == (part, kind)), key=lambda r: r["block"])
-            keys = np.frombuffer(b"".join(r["keys"] for r in own), np.uint64)
-            a, b, summary = answer(kind, keys, b"".join(r["a"] for r in own), b"".join(r["b"] for r in own))
-            ends = np.cumsum([len(r["keys"]) // 8 for r in own])
-            out = [(r["block"], a[e - len(r["keys"]) // 8:e].tobytes(), b[e - len(r["keys"]) // 8:e].tobytes())
-                   for r, e in zip(own, ends, strict=True)] + ([(-1, *summary)] if summary else [])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part] * len(out), pa.int32()), pa.array([o[0] for o in out]), pa.array([kind] * len(out)),
-                 pa.array([o[1] for o in out]), pa.array([o[2] for o in out])], ["part", "block", "kind", "a", "b"])
-
-    return stored(packets.repartition("part", "kind").mapInArrow(run, ANSWER), name)
-
-
 def _totals(kind: str, keys: np.ndarray, a: bytes, _: bytes):
     """Each key's count over all blocks, whether it stands in the first block that has it, and counts of counts."""
     distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
@@ -182,11 +133,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
             block = _Block(row)
-            yield _packets(block.id, "word", parts, block.vocabulary, block.word_counts())
+            yield packets(block.id, "word", parts, block.vocabulary, block.word_counts())
             keys, _, pair = block.pairs()
-            yield _packets(block.id, "pair", parts, keys, np.bincount(pair[block.trained], minlength=len(keys)))
+            yield packets(block.id, "pair", parts, keys, np.bincount(pair[block.trained], minlength=len(keys)))
 
-    counts = _ask(blocks.mapInArrow(count, PACKET), _totals, "ngram-counts")
+    counts = ask(blocks.mapInArrow(count, PACKET), _totals, "ngram-counts")
     seen: dict = {"word": {}, "pair": {}}
     for row in counts.where("block = -1").select("kind", "a", "b").toLocalIterator():
         for r, n in zip(np.frombuffer(row.a, np.int64).tolist(), np.frombuffer(row.b, np.int64).tolist(), strict=True):
@@ -200,12 +151,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def known(block: _Block, answers: list[dict]):
         """Counts of the block's words, log10 probabilities of words, and of pairs (NaN: back off)."""
-        c = _answered(answers, "word", block.vocabulary, parts, "a", np.int64).copy()
+        c = answered(answers, "word", block.vocabulary, parts, "a", np.int64).copy()
         history = c.copy()
         c[block.start] = 0
         word = np.log10(np.where(c > 0, _share(c, word_b) / max(total, 1), unknown))
         keys, first, pair = block.pairs()
-        n = _answered(answers, "pair", keys, parts, "a", np.int64)
+        n = answered(answers, "pair", keys, parts, "a", np.int64)
         with np.errstate(divide="ignore", invalid="ignore"):
             own = np.where(n >= LEAST_PAIR, np.log10(_share(n, pair_b) / history[block.history[first]]), np.nan)
         return c, word, own, first, pair, keys
@@ -215,10 +166,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
         out = []
         for block in map(_Block, left.to_pylist()):
             _, word, own, first, _, keys = known(block, answers)
-            lead = _answered(answers, "pair", keys, parts, "b", np.int8).astype(bool) & ~np.isnan(own)
+            lead = answered(answers, "pair", keys, parts, "b", np.int8).astype(bool) & ~np.isnan(own)
             history, token = block.history[first[lead]], block.tokens[first[lead]]
             sums = [np.bincount(history, 10 ** p, len(block.vocabulary)) for p in (own[lead], word[token])]
-            out.append(_packets(block.id, "history", parts, block.vocabulary, *sums))
+            out.append(packets(block.id, "history", parts, block.vocabulary, *sums))
         return pa.Table.from_batches(out)
 
     def score(_, left: pa.Table, right: pa.Table) -> pa.Table:
@@ -226,7 +177,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         out = []
         for block in map(_Block, left.to_pylist()):
             c, word, own, _, pair, _ = known(block, answers)
-            weight = _answered(answers, "history", block.vocabulary, parts, "a", np.float64)
+            weight = answered(answers, "history", block.vocabulary, parts, "a", np.float64)
             p = own[pair]
             p = np.where(np.isnan(p), weight[block.history] + word[block.tokens], p) if total else np.zeros(len(pair))
             base = np.log10((c + 1) / (total + distinct + 1))
@@ -239,7 +190,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         return pa.Table.from_batches(out)
 
     both = blocks.groupBy("block").cogroup(counts.where("block >= 0").groupBy("block"))
-    weights = _ask(both.applyInArrow(weigh, PACKET), _backoff, "backoff-weights")
+    weights = ask(both.applyInArrow(weigh, PACKET), _backoff, "backoff-weights")
     answers = counts.where("block >= 0").union(weights.where("block >= 0"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -121,3 +121,10 @@ def mixture_order(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in a mixture whose weights are tempered by source size."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text")
     return mix_sources(docs).drop("text")
+
+
+def in_mixture_order(docs: DataFrame, weights: Mapping | None = None) -> DataFrame:
+    """The same rows and columns, sorted so that files written from them follow the mixture."""
+    keys = ["mix_slot", "mix_offset", "doc_id"]
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return mix_sources(docs, weights).repartitionByRange(parts, *keys).sortWithinPartitions(*keys).select(*docs.columns)

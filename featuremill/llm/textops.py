@@ -82,6 +82,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def position_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the `size` bytes from each position on."""
+    n = len(data) - size + 1
+    if n < 1:
+        return np.zeros(0, np.uint64)
+    up, down = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * down[:n])
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words between ASCII white space, A-Z lowered, and where each row's begin.
 
