@@ -1,6 +1,6 @@
 """Vectorised text work inside Spark tasks: words, n-grams and their 64-bit hashes.
 
-Texts arrive as Arrow batches.  They are cut into pieces of a few megabytes (one
+Texts arrive as Arrow batches.  They are cut into pieces of about a megabyte (one
 very long text stays whole), so a task's memory does not follow the batch size.
 Hashes depend on content alone and are the same in every task and run.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U = np.uint64
 

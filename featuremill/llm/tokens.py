@@ -1,8 +1,8 @@
 """Exact, fast encoding of texts with a byte-level BPE tokenizer.
 
-Its splitting rule never joins text across a single space before a visible character.
-Texts are cut there, every distinct piece is encoded once, and the ids are put together
-again: the same ids as for the whole text, at a fraction of the time.
+Its splitting rule never joins text across a space that a visible character follows.  Texts
+are cut before such spaces, every distinct piece is encoded once, and the ids are put
+together again: the same ids as for the whole text, at a fraction of the time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,12 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_PIECES = 1_000_000
+from featuremill.llm.textops import span_hashes
+
+KEPT_PIECES = 2_000_000
+# Bytes that may begin white space, ASCII or not.  A space before one of them is no cut.
+_BLANK = np.zeros(256, bool)
+_BLANK[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
 def _byte_letters() -> dict[int, str]:
@@ -23,7 +28,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 class PieceEncoder:
-    """Encodes texts, keeping the ids of pieces seen before."""
+    """Encodes texts, keeping the ids of pieces seen before under their 64-bit hashes."""
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -33,66 +38,63 @@ class PieceEncoder:
         self._reset()
 
     def _reset(self) -> None:
-        # A piece that starts a text is kept under " piece"; others, which follow a space, under "piece".
-        self._index: dict[str, int] = {}
-        self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        self._spaced = np.zeros(0, bool)  # pieces that begin with more white space
-
-    def _encode_new(self, keys: list[str]) -> list[list[int]]:
-        out: list = [None] * len(keys)
-        rest, model, words = [], self._tokenizer.model, {}
-        for i, key in enumerate(keys):
-            word, end = (key[:-1], key[-1]) if key[-1:] in (",", ".") else (key, "")
-            if word.isalpha() and max(word) < "ɐ":  # one word of Latin letters: no splitting needed
-                ids = words.get(word)
-                if ids is None:
-                    shown = f" {word}".encode().decode("latin-1").translate(self._letters)
-                    ids = words[word] = [t.id for t in model.tokenize(shown)]
-                out[i] = [*ids, model.token_to_id(end)] if end else ids
+        self._keys, self._starts, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self._ids, self._used = np.zeros(1 << 20, np.uint32), 0
+
+    def _encode_new(self, pieces: list[str]) -> list[list[int]]:
+        out: list = [None] * len(pieces)
+        rest, model = [], self._tokenizer.model
+        ends = {end: model.token_to_id(end) for end in ".,"}
+        for i, piece in enumerate(pieces):
+            end = ends.get(piece[-1:])
+            word = piece[1:-1] if end is not None else piece[1:]
+            # One word of Latin letters needs no splitting, only the signs that stand for its bytes.
+            if piece[0] == " " and word.isalpha() and (word.isascii() or max(word) < "ɐ"):
+                shown = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+                ids = [t.id for t in model.tokenize(self._letters[0x20] + shown)]
+                out[i] = ids if end is None else [*ids, end]
             else:
                 rest.append(i)
-        texts = [keys[i][1:] if keys[i][:1] == " " else f" {keys[i]}" for i in rest]
-        for i, e in zip(rest, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+        for i, e in zip(rest, self._tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False),
+                        strict=True):
             out[i] = e.ids
         return out
 
-    def _learn(self, keys: list[str]) -> None:
-        ids = self._encode_new(keys)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self._index.update(zip(keys, range(len(self._index), len(self._index) + len(keys)), strict=True))
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
-        self._spaced = np.concatenate([self._spaced, [not k or (k[0] != " " and k[0].isspace()) for k in keys]])
-
-    def _lookup(self, keys: list[str]) -> np.ndarray:
-        index = self._index
-        if missing := set(keys).difference(index):
-            self._learn(list(missing))
-        return np.fromiter(map(index.__getitem__, keys), np.int64, len(keys))
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's ids begin."""
-        if len(self._index) > CACHED_PIECES:
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        ids = self._encode_new(pieces)
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        starts = self._used + np.cumsum(sizes, dtype=np.int64) - sizes
+        self._used += len(flat)
+        if self._used > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros(self._used, np.uint32)])
+        self._ids[self._used - len(flat):self._used] = flat
+        place = np.searchsorted(self._keys, keys)
+        self._keys = np.insert(self._keys, place, keys)
+        self._starts, self._sizes = np.insert(self._starts, place, starts), np.insert(self._sizes, place, sizes)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids begin.
+
+        Text i is the UTF-8 bytes `data[offsets[i]:offsets[i + 1]]`.
+        """
+        if len(self._keys) > KEPT_PIECES:
             self._reset()
-        split = [text.split(" ") for text in texts]
-        for parts in split:
-            parts[0] = " " + parts[0]
-        piece = self._lookup(list(chain.from_iterable(split)))
-        ends = np.cumsum([len(parts) for parts in split], dtype=np.int64)
-        if self._spaced[piece].any():
-            # White space beside white space belongs together: such parts become one piece.
-            for i in np.unique(np.searchsorted(ends, np.flatnonzero(self._spaced[piece]), side="right")):
-                joined = split[i][:1]
-                for part in split[i][1:]:
-                    if not part or part[0].isspace() or joined[-1][-1:].isspace():
-                        joined[-1] += " " + part
-                    else:
-                        joined.append(part)
-                split[i] = joined
-            piece = self._lookup(list(chain.from_iterable(split)))
-            ends = np.cumsum([len(parts) for parts in split], dtype=np.int64)
-        starts = self._starts[piece]
-        sizes = self._starts[piece + 1] - starts
-        last = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self._ids[np.repeat(starts - last[:-1], sizes) + np.arange(last[-1])]
-        return ids, last[np.concatenate([[0], ends]).astype(np.int64)]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-2] = (data[:-1] == 0x20) & ~_BLANK[data[1:]]
+        cut[offsets] = True
+        edges = np.flatnonzero(cut)
+        starts, ends = edges[:-1], edges[1:]
+        keys, first, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        place = np.minimum(np.searchsorted(self._keys, keys), max(len(self._keys) - 1, 0))
+        missing = np.flatnonzero(self._keys[place] != keys) if len(self._keys) else np.arange(len(keys))
+        if len(missing):
+            text = data.tobytes()
+            spans = zip(starts[first[missing]].tolist(), ends[first[missing]].tolist(), strict=True)
+            self._learn(keys[missing], [text[a:b].decode() for a, b in spans])
+            place = np.searchsorted(self._keys, keys)
+        place = place[piece]
+        sizes = self._sizes[place]
+        last = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        ids = self._ids[np.repeat(self._starts[place] - last[:-1], sizes) + np.arange(last[-1])]
+        return ids, last[np.searchsorted(starts, offsets)]

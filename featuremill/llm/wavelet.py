@@ -20,7 +20,7 @@ from featuremill.llm.textops import pieces
 from featuremill.llm.tokens import PieceEncoder
 from featuremill.session import run_dir
 
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 WORD = 64  # bits counted together
 SHARD_SCHEMA = """shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,
                   zeros array<long>, planes array<binary>"""
@@ -149,8 +149,8 @@ def write_token_shards(docs: DataFrame, tokenizer_json: str, path: str, end_id:
         kind = pa.schema([("shard", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                           ("doc_tokens", pa.list_(pa.int64())), ("zeros", pa.list_(pa.int64())),
                           ("planes", pa.list_(pa.binary()))])
-        for batch, _, _ in pieces(batches):
-            tokens, bounds = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+        for batch, data, offsets in pieces(batches):
+            tokens, bounds = encoder.encode(data, offsets)
             parts.append(np.insert(tokens, bounds[1:], end_id))
             counts.append(np.diff(bounds) + 1)
             ids += batch.column("doc_id").to_pylist()
