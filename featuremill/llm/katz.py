@@ -3,7 +3,7 @@
 A pair seen at least twice keeps its Good-Turing discounted share of its history; the mass
 left over goes to single words, scaled so that each history's probabilities add up to 1.
 
-Documents are packed into blocks of about five million tokens.  A block asks for the counts
+Documents are packed into blocks of about two million tokens.  A block asks for the counts
 of its distinct words and pairs in packets, one for each partition of the n-gram table, and
 the answer comes back in the packet's order.  So n-grams are compared once per block, and
 no task holds more than one block or one partition of the table.
@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.llm.langid import fold
-from featuremill.llm.packets import PACKET, answered, ask, packets
+from featuremill.llm.packets import PACKET, answered, ask, pack, packets, unpack
 from featuremill.llm.storage import stored
 from featuremill.llm.textops import mix, pieces, words
 
-BLOCK_TOKENS = 5_000_000
+BLOCK_TOKENS = 2_000_000
 LEAST_PAIR = 2  # times a pair must occur in training to be known
 START, END = np.uint64(1), np.uint64(2)  # the context before a text, and the token after it
 
@@ -37,7 +37,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, tokens = np.unique(np.concatenate([*hashes, [START]]), return_inverse=True)
         return pa.RecordBatch.from_arrays(
             [pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([held], pa.list_(pa.bool_())),
-             *[pa.array([x.tobytes()]) for x in (np.concatenate(sizes), vocabulary, tokens[:-1].astype("<u4"))]],
+             *[pa.array([pack(x)]) for x in (np.concatenate(sizes), vocabulary, tokens[:-1].astype("<u4"))]],
             ["block", "doc_ids", "held_out", "sizes", "vocabulary", "tokens"])
 
     for batch, data, offsets in pieces(batches):
@@ -59,9 +59,9 @@ class _Block:
 
     def __init__(self, row: dict):
         self.id, self.doc_ids, self.held_out = row["block"], row["doc_ids"], np.array(row["held_out"], bool)
-        self.sizes = np.frombuffer(row["sizes"], np.int64)
-        self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], "<u4").astype(np.int64)
+        self.sizes = np.frombuffer(unpack(row["sizes"]), np.int64)
+        self.vocabulary = np.frombuffer(unpack(row["vocabulary"]), np.uint64)
+        self.tokens = np.frombuffer(unpack(row["tokens"]), "<u4").astype(np.int64)
         self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.start = int(np.searchsorted(self.vocabulary, START))
         self.history = np.concatenate([[self.start], self.tokens[:-1]])
@@ -89,7 +89,7 @@ def _totals(kind: str, keys: np.ndarray, a: bytes, _: bytes):
         counts, many = np.append(counts, -1), np.append(many, total[distinct == START])
     lead = np.zeros(len(keys), np.int8)
     lead[first] = 1
-    return total[place], lead, (counts.tobytes(), many.tobytes())
+    return total[place], lead, (counts, many)
 
 
 def _backoff(_: str, keys: np.ndarray, a: bytes, b: bytes):
@@ -140,7 +140,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = ask(blocks.mapInArrow(count, PACKET), _totals, "ngram-counts")
     seen: dict = {"word": {}, "pair": {}}
     for row in counts.where("block = -1").select("kind", "a", "b").toLocalIterator():
-        for r, n in zip(np.frombuffer(row.a, np.int64).tolist(), np.frombuffer(row.b, np.int64).tolist(), strict=True):
+        for r, n in zip(np.frombuffer(unpack(row.a), np.int64).tolist(), np.frombuffer(unpack(row.b), np.int64).tolist(), strict=True):
             seen[row.kind][r] = seen[row.kind].get(r, 0) + n
     starts = seen["word"].pop(-1, 0)
     (word_counts, word_many), (pair_counts, pair_many) = (

@@ -20,15 +20,26 @@ PACKET = "part int, block long, kind string, keys binary, a binary, b binary"
 ANSWER = "part int, block long, kind string, a binary, b binary"
 
 
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes."""
+    data = np.ascontiguousarray(values).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> bytes:
+    """The bytes of a packed array."""
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def packets(block: int, kind: str, parts: int, keys: np.ndarray, a: np.ndarray,
              b: np.ndarray | None = None) -> pa.RecordBatch:
     """A block's keys and their values, cut by partition of the table."""
     order, cuts = _deal(keys, parts)
-    cut = [[x[order][i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
-           for x in (keys, a, a[:0] if b is None else b) if len(x) == len(keys)]
+    cut = [[pack(x[order][i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+           for x in (keys, a, np.zeros(len(keys), "V0") if b is None else b)]
     return pa.RecordBatch.from_arrays(
         [pa.array(np.arange(parts, dtype=np.int32)), pa.array([block] * parts), pa.array([kind] * parts),
-         *map(pa.array, cut), *[pa.array([b""] * parts)] * (3 - len(cut))], ["part", "block", "kind", "keys", "a", "b"])
+         *map(pa.array, cut)], ["part", "block", "kind", "keys", "a", "b"])
 
 
 def _deal(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +53,7 @@ def answered(answers: list[dict], kind: str, keys: np.ndarray, parts: int, colum
     """Answers to a block's packets, in the order of its keys."""
     own = sorted((r for r in answers if r["kind"] == kind), key=lambda r: r["part"])
     out = np.empty(len(keys), dtype)
-    out[_deal(keys, parts)[0]] = np.frombuffer(b"".join(r[column] for r in own), dtype)
+    out[_deal(keys, parts)[0]] = np.frombuffer(b"".join(unpack(r[column]) for r in own), dtype)
     return out
 
 
@@ -56,11 +67,11 @@ def ask(asked: DataFrame, answer: Callable, name: str) -> DataFrame:
         rows = [r for batch in batches for r in batch.to_pylist()]
         for part, kind in sorted({(r["part"], r["kind"]) for r in rows}):
             own = sorted((r for r in rows if (r["part"], r["kind"]) == (part, kind)), key=lambda r: r["block"])
-            keys = np.frombuffer(b"".join(r["keys"] for r in own), np.uint64)
-            a, b, summary = answer(kind, keys, b"".join(r["a"] for r in own), b"".join(r["b"] for r in own))
-            ends = np.cumsum([len(r["keys"]) // 8 for r in own])
-            out = [(r["block"], a[e - len(r["keys"]) // 8:e].tobytes(), b[e - len(r["keys"]) // 8:e].tobytes())
-                   for r, e in zip(own, ends, strict=True)] + ([(-1, *summary)] if summary else [])
+            keys = [np.frombuffer(unpack(r["keys"]), np.uint64) for r in own]
+            ends = np.cumsum([len(k) for k in keys])
+            a, b, summary = answer(kind, np.concatenate(keys), *(b"".join(unpack(r[c]) for r in own) for c in "ab"))
+            out = [(r["block"], pack(a[e - len(k):e]), pack(b[e - len(k):e]))
+                   for r, k, e in zip(own, keys, ends, strict=True)] + ([(-1, *map(pack, summary))] if summary else [])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part] * len(out), pa.int32()), pa.array([o[0] for o in out]), pa.array([kind] * len(out)),
                  pa.array([o[1] for o in out]), pa.array([o[2] for o in out])], ["part", "block", "kind", "a", "b"])
