@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremill.llm.packets import PACKET, answered, ask, packets
+from featuremill.llm.packets import PACKET, answered, ask, pack, packets, unpack
 from featuremill.llm.storage import stored
 from featuremill.llm.textops import PIECE_BYTES, mix, pieces, position_hashes, span_hashes
 
@@ -28,7 +28,7 @@ LENGTH = 200
 GRAM = 128
 SLACK = LENGTH - GRAM
 WIDTH = LENGTH + SLACK  # of a context with its anchor at column SLACK
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 PLACE_BITS = 28
 ONCE, COPIED, LEADING, OPEN = range(4)
 
@@ -40,8 +40,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def row() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([np.concatenate(sizes).tobytes()]),
-             pa.array([b"".join(texts)], pa.binary())], ["block", "doc_ids", "sizes", "texts"])
+            [pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([pack(np.concatenate(sizes))]),
+             pa.array([pack(np.frombuffer(b"".join(texts), np.uint8))])], ["block", "doc_ids", "sizes", "texts"])
 
     for batch, data, offsets in pieces(batches):
         ids += batch.column("doc_id").to_pylist()
@@ -88,8 +88,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class _Block:
     def __init__(self, row: dict):
         self.id, self.doc_ids = row["block"], row["doc_ids"]
-        self.data = np.frombuffer(row["texts"], np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum(np.frombuffer(row["sizes"], np.int64))])
+        self.data = np.frombuffer(unpack(row["texts"]), np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum(np.frombuffer(unpack(row["sizes"]), np.int64))])
         found, doc = [np.zeros((0, 5), np.uint64)], 0
         while doc < len(self.doc_ids):  # a few megabytes at a time
             end = max(int(np.searchsorted(self.offsets, self.offsets[doc] + PIECE_BYTES, side="right")) - 1, doc + 1)
@@ -109,9 +109,13 @@ class _Block:
 
     def texts(self, which: np.ndarray) -> np.ndarray:
         """Contexts lined up at their anchors; 255, which is in no text, stands around them."""
-        at = (self.anchor[which] - SLACK)[:, None] + np.arange(WIDTH)
-        text = self.data[np.clip(at, 0, max(len(self.data) - 1, 0))]
-        text[(at < self.first[which][:, None]) | (at >= self.last[which][:, None] + LENGTH)] = 255
+        text = np.empty((len(which), WIDTH), np.uint8)
+        for i in range(0, len(which), 2000):
+            own = which[i:i + 2000]
+            at = (self.anchor[own] - SLACK)[:, None] + np.arange(WIDTH)
+            part = self.data[np.clip(at, 0, len(self.data) - 1)]
+            part[(at < self.first[own][:, None]) | (at >= self.last[own][:, None] + LENGTH)] = 255
+            text[i:i + 2000] = part
         return text
 
 
