@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from featuremill.llm.components import connected_components
 from featuremill.llm.grouping import spread_pairs
 from featuremill.llm.storage import stored
-from featuremill.llm.textops import pieces, shingles, text_arrays, whole_groups, words
+from featuremill.llm.textops import pieces, shingles, whole_groups, words
 
 GROUPS = 64
 LEAF = 64
@@ -199,7 +199,10 @@ def similar_components(docs: DataFrame, size: int = 4, percent: int = 85) -> Dat
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
             for group in _group_slices(table):
-                values, bounds = shingles(*words(*text_arrays(group.column("text").combine_chunks())), size)
+                found = [(values, np.diff(bounds)) for _, data, offsets in pieces(group.select(["text"]).to_batches())
+                         for values, bounds in [shingles(*words(data, offsets), size)]]
+                values = np.concatenate([f[0] for f in found])
+                bounds = np.concatenate([[0], np.cumsum(np.concatenate([f[1] for f in found]))])
                 yield _links(group.column("doc_id").to_numpy(), verified_labels(values, bounds, percent))
 
     found = connected_components(by_cell(texts).mapInArrow(verify, LINKS))
