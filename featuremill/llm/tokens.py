@@ -7,6 +7,7 @@ together again: the same ids as for the whole text, at a fraction of the time.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from featuremill.llm.textops import span_hashes
 
-KEPT_PIECES = 2_000_000
+KEPT_PIECES = 1_500_000
 # Bytes that may begin white space, ASCII or not.  A space before one of them is no cut.
 _BLANK = np.zeros(256, bool)
 _BLANK[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -98,3 +99,9 @@ class PieceEncoder:
         last = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         ids = self._ids[np.repeat(self._starts[place] - last[:-1], sizes) + np.arange(last[-1])]
         return ids, last[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for all tasks that a worker process runs, so pieces are learned once."""
+    return PieceEncoder(tokenizer_json)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuremill.llm.textops import pieces
-from featuremill.llm.tokens import PieceEncoder
+from featuremill.llm.tokens import shared_encoder
 from featuremill.session import run_dir
 
 SHARD_TOKENS = 2_000_000
@@ -136,7 +136,7 @@ def write_token_shards(docs: DataFrame, tokenizer_json: str, path: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        encoder, shard = PieceEncoder(sent.value), TaskContext.get().partitionId() << 32
+        encoder, shard = shared_encoder(sent.value), TaskContext.get().partitionId() << 32
         ids, parts, counts, total = [], [], [], 0
 
         def row() -> pa.RecordBatch:
