@@ -25,6 +25,7 @@ GROUPS = 64
 LEAF = 64
 CHUNK = 2048
 COMMON = 1000  # a shingle in more than one of so many documents comes last in the order
+COUNTED = 500_000  # shared shingles counted at once
 LINKS = "a long, b long"
 
 
@@ -126,9 +127,11 @@ def verified_labels(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.
             i = waiting.pop()
             own = entry[bounds[i]:bounds[i + 1]]
             many = starts[own + 1] - starts[own]
-            ends = np.cumsum(many)
-            at = np.repeat(starts[own] - ends + many, many) + np.arange(ends[-1] if len(ends) else 0)
-            shared = np.bincount(holders[at], minlength=len(n))
+            shared, part = np.zeros(len(n), np.int64), np.cumsum(many) // COUNTED
+            for cut in np.split(np.arange(len(own)), np.flatnonzero(np.diff(part)) + 1):
+                ends = np.cumsum(many[cut])
+                at = np.repeat(starts[own[cut]] - ends + many[cut], many[cut]) + np.arange(ends[-1] if len(ends) else 0)
+                shared += np.bincount(holders[at], minlength=len(n))
             linked = np.flatnonzero(left & (shared >= _needed(n[i], n, percent)) & (shared > 0))
             labels[linked], left[linked] = seed, False
             waiting += linked.tolist()
