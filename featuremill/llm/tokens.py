@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from featuremill.llm.textops import span_hashes
 
-KEPT_PIECES = 1_500_000
+KEPT_PIECES = 3_000_000
 # Bytes that may begin white space, ASCII or not.  A space before one of them is no cut.
 _BLANK = np.zeros(256, bool)
 _BLANK[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = True

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuremill.llm.textops import pieces
+from featuremill.llm.textops import PIECE_BYTES, pieces
 from featuremill.llm.tokens import shared_encoder
 from featuremill.session import run_dir
 
@@ -149,7 +149,7 @@ def write_token_shards(docs: DataFrame, tokenizer_json: str, path: str, end_id:
         kind = pa.schema([("shard", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                           ("doc_tokens", pa.list_(pa.int64())), ("zeros", pa.list_(pa.int64())),
                           ("planes", pa.list_(pa.binary()))])
-        for batch, data, offsets in pieces(batches):
+        for batch, data, offsets in pieces(batches, limit=2 * PIECE_BYTES):
             tokens, bounds = encoder.encode(data, offsets)
             parts.append(np.insert(tokens, bounds[1:], end_id))
             counts.append(np.diff(bounds) + 1)
