@@ -21,10 +21,12 @@ from featuremill.llm.grouping import spread_pairs
 from featuremill.llm.storage import stored
 from featuremill.llm.textops import pieces, shingles, whole_groups, words
 
-GROUPS = 64
+GROUPS = 256
 LEAF = 64
-CHUNK = 2048
+CHUNK = 2048  # points compared at once
+VERIFIED = 2_000_000  # shingles of a family in one chunk
 COMMON = 1000  # a shingle in more than one of so many documents comes last in the order
+FULL = 65_535  # a count from here on stands for any number
 COUNTED = 500_000  # shared shingles counted at once
 LINKS = "a long, b long"
 
@@ -34,6 +36,14 @@ def _needed(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
+def _most_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The most shingles that points or boxes can share: the sum of their smaller counts."""
+    least = np.minimum(a, b)
+    total = least.sum(-1, dtype=np.int64)
+    total[(least == FULL).any(-1)] = np.iinfo(np.int64).max
+    return total
+
+
 def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Shingles of at least one document in `COMMON`, sorted: at most COMMON times a text's average length."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,13 +73,13 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 late = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
             total = np.concatenate([[0], np.cumsum(values, dtype=np.uint64)])
             second = np.concatenate([[0], np.cumsum(values * (values >> np.uint64(7) | np.uint64(1)), dtype=np.uint64)])
-            points = np.bincount(row * GROUPS + (values >> np.uint64(58)).astype(np.int64), minlength=len(n) * GROUPS)
+            points = np.bincount(row * GROUPS + (values >> np.uint64(56)).astype(np.int64), minlength=len(n) * GROUPS)
             order = np.lexsort((values, late, row))
             first = np.arange(len(values)) - bounds[:-1][row] < (n - -(-percent * n // 100) + 1)[row]
             kept = np.bincount(row[first], minlength=len(n))
             prefix = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)),
                                               pa.array(values[order][first].view(np.int64)))
-            points = points.astype("<i4").reshape(len(n), GROUPS)
+            points = np.minimum(points, FULL).astype("<u2").reshape(len(n), GROUPS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n), pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)),
                  pa.array((second[bounds[1:]] - second[bounds[:-1]]).view(np.int64)), prefix,
@@ -92,13 +102,13 @@ def tree_labels(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarr
         rows = slice(start, min(start + LEAF, len(sizes)))
         near = np.arange(leaf, len(starts))
         near = near[100 * sizes[rows][-1] >= percent * sizes[starts[near]]]
-        shared = np.minimum(boxes[leaf], boxes[near]).sum(1)
+        shared = _most_shared(boxes[leaf], boxes[near])
         near = near[shared >= _needed(sizes[start], sizes[starts[near]], percent)]
         columns = (starts[near][:, None] + np.arange(LEAF)).ravel()
         columns = columns[columns < len(sizes)]
         for i in range(rows.start, rows.stop):
             other = columns[(columns > i) & (labels[columns] != labels[i])]
-            linked = other[np.minimum(points[i], points[other]).sum(1) >= _needed(sizes[i], sizes[other], percent)]
+            linked = other[_most_shared(points[i], points[other]) >= _needed(sizes[i], sizes[other], percent)]
             if len(linked):
                 joined = np.unique(np.append(labels[linked], labels[i]))
                 labels[np.isin(labels, joined)] = joined[0]
@@ -110,14 +120,16 @@ def tree_labels(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarr
 def verified_labels(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     """Group sets joined by true links: for each, the position of one set of its group."""
     n = np.diff(bounds)
-    owner = np.repeat(np.arange(len(n)), n)
     order = np.argsort(values, kind="stable")
-    ranked, holders = values[order], owner[order]
+    holders = np.repeat(np.arange(len(n), dtype=np.int32), n)[order]
+    ranked = values[order]
     new = np.ones(len(ranked), bool)
     new[1:] = ranked[1:] != ranked[:-1]
-    starts = np.append(np.flatnonzero(new), len(ranked))
-    entry = np.empty(len(values), np.int64)
-    entry[order] = np.cumsum(new) - 1
+    del ranked
+    starts = np.append(np.flatnonzero(new), len(new))
+    entry = np.empty(len(values), np.int32)
+    entry[order] = np.cumsum(new, dtype=np.int32) - 1
+    del order
     labels, left = np.full(len(n), -1), np.ones(len(n), bool)
     for seed in range(len(n)):
         if labels[seed] >= 0:
@@ -177,12 +189,12 @@ def similar_components(docs: DataFrame, size: int = 4, percent: int = 85) -> Dat
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
             ids, sizes = table.column("id").to_numpy(), table.column("n").to_numpy()
-            points = np.frombuffer(b"".join(table.column("point").to_pylist()), "<i4").reshape(-1, GROUPS)
+            points = np.frombuffer(b"".join(table.column("point").to_pylist()), "<u2").reshape(-1, GROUPS)
             cells = table.column("cell").to_numpy()
             edges = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1], [True]]))
             labels = np.arange(len(ids))
             pair = edges[:-1][np.diff(edges) == 2]
-            linked = np.minimum(points[pair], points[pair + 1]).sum(1) >= _needed(sizes[pair], sizes[pair + 1], percent)
+            linked = _most_shared(points[pair], points[pair + 1]) >= _needed(sizes[pair], sizes[pair + 1], percent)
             labels[pair[linked] + 1] = pair[linked]
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 if b - a > 2:
@@ -193,11 +205,12 @@ def similar_components(docs: DataFrame, size: int = 4, percent: int = 85) -> Dat
         return df.repartition("cell").sortWithinPartitions("cell")
 
     possible = connected_components(by_cell(members).mapInArrow(probe, LINKS))
-    roots = possible.groupBy("component").agg(F.count("*").alias("many"))
-    families = possible.join(roots, "component").select("node", "component", F.col("many") + 1).union(
-        roots.select("component", "component", F.col("many") + 1)).toDF("doc_id", "family", "many")
+    families = possible.union(possible.select("component", "component").distinct()).toDF("id", "family").join(
+        sets.select("id", "n"), "id")
+    families = families.join(families.groupBy("family").agg(F.sum("n").alias("many")), "family").select(
+        F.col("id").alias("doc_id"), "family", "many")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(families, "doc_id")
-    texts = spread_pairs(texts, "family", "many", "doc_id", CHUNK).select("cell", "doc_id", "text")
+    texts = spread_pairs(texts, "family", "many", "doc_id", VERIFIED).select("cell", "doc_id", "text")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
