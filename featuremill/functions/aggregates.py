@@ -32,11 +32,15 @@ def user_payment_types(rules: TransactionRules = DEFAULT_RULES) -> list[Column]:
 
 
 def user_diversity() -> list[Column]:
-    """Exact distinct counts; NULL values are not counted."""
+    """Exact distinct counts; NULL values are not counted.
+
+    Countries and channels are few, so they are collected as sets: with one
+    distinct count left, rows are not copied for each of them.
+    """
     return [
         F.count_distinct("counterparty_name").alias("unique_counterparties"),
-        F.count_distinct("transaction_origin_country").alias("unique_countries"),
-        F.count_distinct("channel").alias("unique_channels"),
+        F.size(F.collect_set("transaction_origin_country")).cast("long").alias("unique_countries"),
+        F.size(F.collect_set("channel")).cast("long").alias("unique_channels"),
     ]
 
 

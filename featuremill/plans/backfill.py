@@ -3,13 +3,15 @@ and recomputation of windows touched by late rows.
 
 A backfill computes many windows in one job: the transactions are read
 once, every row is assigned to its window(s) by a column expression, and
-the stored table's dates are replaced as a set.  Each stored window is
-recorded in a progress log, so a stopped run restarts with the windows it
-had not finished and replaces a partly written window in full.
+the stored table's dates are replaced as a set.  A run that is given a name
+records each stored window under it, so the same run, started again after a
+stop, goes on with the windows it had not finished.  Any other run computes
+all its windows anew.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,7 @@ ROLLING_DAYS = 30
 
 PROGRESS_LOG = "backfill_progress"
 PROGRESS_SCHEMA = T.StructType([
+    T.StructField("run_name", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("feature_date", T.DateType()),
     T.StructField("rows_written", T.LongType()),
@@ -175,35 +178,42 @@ def monthly_account_rows(spark: SparkSession, data_dir: str, first_month: date =
 
 # -- storing history with progress -----------------------------------------
 
-def completed_dates(store: FeatureStore, table: str) -> set[date]:
+def rolling_view(view: FeatureView) -> FeatureView:
+    """The view under the name of its trailing-window table, apart from the monthly one."""
+    return replace(view, name=f"{view.name}_rolling")
+
+
+def completed_dates(store: FeatureStore, table: str, run: str) -> set[date]:
+    """Feature dates of a table that the named run has stored."""
     log = store.read_log(PROGRESS_LOG)
     if log is None:
         return set()
-    return {r[0] for r in log.where(F.col("table_name") == table).select("feature_date").distinct().collect()}
+    return {r[0] for r in log.where((F.col("table_name") == table) & (F.col("run_name") == run)).select("feature_date").distinct().collect()}
 
 
-def store_history(store: FeatureStore, view: FeatureView, history: DataFrame, dates: list[date]) -> DataFrame:
-    """Replace exactly `dates` of a view's table with `history` and record them as done.
+def store_history(store: FeatureStore, view: FeatureView, history: DataFrame, dates: list[date],
+                  run: str | None = None) -> DataFrame:
+    """Replace exactly `dates` of a view's table with `history`; a named run records them as done.
 
     Returns the computed rows as checkpointed by the write.
     """
     report = store.write(view, history, mode="replace_dates", dates=dates)
-    finished = datetime.now(timezone.utc)
-    log = store.spark.createDataFrame(
-        [(view.name, d, int(report.rows_per_date.get(d, 0)), finished) for d in sorted(dates)], PROGRESS_SCHEMA)
-    store.log_rows(PROGRESS_LOG, log)
+    if run is not None:
+        finished = datetime.now(timezone.utc)
+        store.log_rows(PROGRESS_LOG, store.spark.createDataFrame(
+            [(run, view.name, d, int(report.rows_per_date.get(d, 0)), finished) for d in sorted(dates)], PROGRESS_SCHEMA))
     return report.rows
 
 
 def backfill(store: FeatureStore, view: FeatureView, txns: DataFrame, dates: list[date], builder,
-             resume: bool = True) -> DataFrame:
-    """Compute and store the windows stamped `dates`, skipping those already
-    recorded as done when resuming.  Returns the computed rows of the
+             run: str | None = None) -> DataFrame:
+    """Compute and store the windows stamped `dates`, except those that a run
+    of the same name has stored already.  Returns the computed rows of the
     windows it ran (the NULL-key group included)."""
-    todo = sorted(set(dates) - (completed_dates(store, view.name) if resume else set()))
+    todo = sorted(set(dates) - (completed_dates(store, view.name, run) if run is not None else set()))
     if not todo:
         return store.spark.createDataFrame([], view.table_schema())
-    return store_history(store, view, builder(txns, todo), todo)
+    return store_history(store, view, builder(txns, todo), todo, run)
 
 
 # -- jobs -------------------------------------------------------------------
@@ -238,7 +248,7 @@ def backfill_rolling_user_features(spark: SparkSession, data_dir: str, first_end
     store = store or FeatureStore.fresh(spark)
     history = rolling_user_history(read_transaction_feed(spark, data_dir), first_end_day, last_end_day, length_days,
                                    computed_at)
-    return store_history(store, DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES], history,
+    return store_history(store, rolling_view(DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES]), history,
                          rolling_feature_dates(first_end_day, last_end_day))
 
 
@@ -250,5 +260,5 @@ def backfill_rolling_account_features(spark: SparkSession, data_dir: str, first_
     store = store or FeatureStore.fresh(spark)
     history = rolling_account_history(read_transaction_feed(spark, data_dir), first_end_day, last_end_day,
                                       length_days, computed_at)
-    return store_history(store, DECLARED_VIEWS[D.ACCOUNT_TRANSACTION_FEATURES], history,
+    return store_history(store, rolling_view(DECLARED_VIEWS[D.ACCOUNT_TRANSACTION_FEATURES]), history,
                          rolling_feature_dates(first_end_day, last_end_day))

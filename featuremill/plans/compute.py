@@ -43,7 +43,7 @@ def compute_user_transaction_features(
     """Fifteen per-user features of one window, stored as that window's partition."""
     run = RunWindow(start, end, as_of, computed_at)
     df = banking.user_transaction_features(read_transaction_feed(spark, data_dir), run)
-    return _store(spark, store).write(DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES], df).rows
+    return _store(spark, store).write(DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES], df, dates=[run.feature_date]).rows
 
 
 def compute_account_transaction_features(
@@ -53,7 +53,7 @@ def compute_account_transaction_features(
     """Nine per-account features of one window, stored as that window's partition."""
     run = RunWindow(start, end, as_of, computed_at)
     df = banking.account_transaction_features(read_transaction_feed(spark, data_dir), run)
-    return _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_TRANSACTION_FEATURES], df).rows
+    return _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_TRANSACTION_FEATURES], df, dates=[run.feature_date]).rows
 
 
 def compute_customer_features(
@@ -62,7 +62,7 @@ def compute_customer_features(
 ) -> DataFrame:
     """Nine per-customer features, stamped with the window start."""
     df = customer_features_frame(spark, data_dir, start, as_of, computed_at)
-    return _store(spark, store).write(DECLARED_VIEWS[D.CUSTOMER_FEATURES], df).rows
+    return _store(spark, store).write(DECLARED_VIEWS[D.CUSTOMER_FEATURES], df, dates=[start]).rows
 
 
 def customer_features_frame(spark, data_dir, start=RUN_START, as_of=RUN_AS_OF, computed_at=RUN_COMPUTED_AT) -> DataFrame:
@@ -78,7 +78,7 @@ def compute_account_balance_features(
 ) -> DataFrame:
     """Snapshot of every account's declared balance features, dated as_of."""
     df = banking.account_balance_features(read_input(spark, data_dir, ACCOUNTS), as_of, computed_at)
-    return _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_BALANCE_FEATURES], df).rows
+    return _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_BALANCE_FEATURES], df, dates=[as_of]).rows
 
 
 def compute_account_risk_features(
@@ -87,7 +87,7 @@ def compute_account_risk_features(
 ) -> DataFrame:
     """Snapshot of every account's declared risk features and age, dated as_of."""
     df = banking.account_risk_features(read_input(spark, data_dir, ACCOUNTS), as_of, computed_at)
-    return _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_RISK_FEATURES], df).rows
+    return _store(spark, store).write(DECLARED_VIEWS[D.ACCOUNT_RISK_FEATURES], df, dates=[as_of]).rows
 
 
 # -- table creation ---------------------------------------------------------
@@ -163,20 +163,18 @@ def compute_all_features(
     for name in D.DATED_FEATURE_TABLES + (D.ACCOUNT_BALANCE_FEATURES, D.ACCOUNT_RISK_FEATURES):
         store.create_feature_table(DECLARED_VIEWS[name])
 
-    reports: list[WriteReport] = []
+    reports: list[tuple[date, WriteReport]] = []
     failures: list[FamilyFailure] = []
     for family in chosen:
         try:
             for view_name, df in family_frames(spark, data_dir, family, run):
-                reports.append(store.write(DECLARED_VIEWS[view_name], df))
+                stamp = run.as_of if family == "account" else run.feature_date
+                reports.append((stamp, store.write(DECLARED_VIEWS[view_name], df, dates=[stamp])))
         except Exception as exc:
             failures.append(FamilyFailure(family, exc))
     if failures:
         raise failures[0]
-    rows = [
-        (r.table_name, (r.feature_dates[0] if r.feature_dates else None), r.rows_written, r.null_key_rows)
-        for r in reports
-    ]
+    rows = [(r.table_name, stamp, r.rows_written, r.null_key_rows) for stamp, r in reports]
     return spark.createDataFrame(rows, WRITE_REPORT_SCHEMA)
 
 

@@ -64,4 +64,4 @@ def run_custom_feature_view(spark: SparkSession, data_dir: str, view: FeatureVie
     store = store or FeatureStore.fresh(spark)
     run = RunWindow(start, end, as_of, computed_at)
     df = custom_features(view, fn, read_transaction_feed(spark, data_dir), run)
-    return store.write(view, df).rows
+    return store.write(view, df, dates=[run.feature_date]).rows

@@ -67,25 +67,26 @@ RECOMPUTE_SCHEMA = T.StructType([
 ])
 
 
-def recompute_late_windows(store: FeatureStore, txns: DataFrame, since: datetime,
-                           first_month: date = backfill.BACKFILL_FIRST_MONTH,
-                           last_month: date = backfill.BACKFILL_LAST_MONTH) -> DataFrame:
+def recompute_late_windows(store: FeatureStore, txns: DataFrame, since: datetime | None = None) -> DataFrame:
     """Recompute the monthly user windows that rows arriving at or after `since` touch.
 
+    Without `since`, a run goes on from the newest arrival that the last run saw.
     Touched months are found from arrival time; each is recomputed from all
     rows and only those dates are replaced.  The new arrival high-water mark
     is recorded for the next run.  Returns, per recomputed month, the rows
     that arrived and the rows stored afterwards.
     """
-    since = since if since.tzinfo else since.replace(tzinfo=timezone.utc)
-    covered = set(backfill.monthly_feature_dates(first_month, last_month))
+    since = since or last_high_water_mark(store)
+    if since is None:
+        raise ValueError("no earlier run is recorded; say since when rows count as late")
+    since = since if since.tzinfo else since.astimezone(timezone.utc)
     arrived = banking.with_txn_day(txns.where(F.col("ingested_at") >= F.lit(since)))
     touched_counts = (arrived.where(F.col("txn_day").isNotNull())
                       .groupBy(next_month(F.col("txn_day")).alias(D.FEATURE_DATE)).count().collect())
-    touched = {r[0]: r[1] for r in touched_counts if r[0] in covered}
+    touched = {r[0]: r[1] for r in touched_counts}
     if touched:
         recompute_months(store, txns, sorted(touched))
-    mark = txns.agg(F.max("ingested_at")).first()[0]
+    mark = arrived.agg(F.max("ingested_at")).first()[0] or since
     store.log_rows(HIGH_WATER_LOG, store.spark.createDataFrame(
         [(mark, datetime.now(timezone.utc))], "high_water_mark timestamp, recorded_at timestamp"))
     stored = (store.read(USER_VIEW).where(F.col(D.FEATURE_DATE).isin(list(touched) or [date(1, 1, 1)]))

@@ -29,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="featuremill-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s (not for clusters)", local)
     sc.setCheckpointDir(local)
