@@ -28,7 +28,7 @@ from featuremill.operators.rolling import trailing_window_partials
 from featuremill.operators.windows import filter_dates, month_starts, next_month
 from featuremill.plans import banking
 from featuremill.sources.catalog import FeatureStore
-from featuremill.sources.tables import canonical_transactions, read_transaction_feed
+from featuremill.sources.tables import CUSTOMER_SNAPSHOTS, canonical_transactions, read_input, read_transaction_feed
 
 # Backfill defaults: the months of 2024, stamped when complete, computed 2025-01-01.
 BACKFILL_FIRST_MONTH = date(2024, 1, 1)
@@ -252,6 +252,19 @@ def backfill_rolling_user_features(spark: SparkSession, data_dir: str, first_end
                          rolling_feature_dates(first_end_day, last_end_day))
 
 
+def customer_features_history(spark: SparkSession, data_dir: str, computed_at: datetime = BACKFILL_COMPUTED_AT,
+                              store: FeatureStore | None = None) -> DataFrame:
+    """Customer features of every dated snapshot, stored as one partition per date.
+
+    With a history, customer features join events as they stood, not as they are now.
+    """
+    store = store or FeatureStore.fresh(spark)
+    customers, accounts, entities = (read_input(spark, data_dir, name) for name in CUSTOMER_SNAPSHOTS)
+    history = banking.customer_features_of_snapshots(customers, accounts, entities, computed_at)
+    view = DECLARED_VIEWS[D.CUSTOMER_FEATURES]
+    return store.write(replace(view, name=f"{view.name}_history"), history).rows
+
+
 def backfill_rolling_account_features(spark: SparkSession, data_dir: str, first_end_day: date = ROLLING_FIRST_END,
                                       last_end_day: date = ROLLING_LAST_END, length_days: int = ROLLING_DAYS,
                                       computed_at: datetime = BACKFILL_COMPUTED_AT,

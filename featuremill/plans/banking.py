@@ -162,6 +162,29 @@ def account_transaction_features(txns: DataFrame, run: RunWindow, rules: Transac
 
 # -- current-state views ----------------------------------------------------
 
+def customer_features_of_snapshots(customers: DataFrame, accounts: DataFrame, entities: DataFrame,
+                                   computed_at: datetime) -> DataFrame:
+    """Nine per-customer features for every `snapshot_date`, each from that date's rows alone.
+
+    A date's features are those of `customer_features` with that date as stamp
+    and reference day.
+    """
+    date_and_customer = ["snapshot_date", "customer_id"]
+    holdings = accounts.groupBy(*date_and_customer).agg(*A.customer_holdings())
+    risk = entities.select(
+        "snapshot_date", F.col("customer_entity_id").alias("customer_id"), F.col("risk_score").alias("customer_risk_score"),
+        F.col("risk_rating").cast("long").alias("customer_risk_rating"), "customer_segment")
+    joined = customers.select(*date_and_customer, "created_date").join(holdings, date_and_customer, "left").join(
+        risk, date_and_customer, "left")
+    return joined.select(
+        F.col("customer_id").cast("long").alias("customer_id"), F.col("snapshot_date").alias(FEATURE_DATE),
+        "customer_risk_score", "customer_risk_rating", "customer_segment", "total_accounts", "active_accounts",
+        age_days(F.col("created_date"), F.col("snapshot_date")).alias("customer_age_days"),
+        "total_balance", "avg_account_balance", "max_account_balance",
+        F.lit(as_utc_datetime(computed_at)).alias(COMPUTED_AT),
+    )
+
+
 def customer_features(
     customers: DataFrame,
     accounts: DataFrame,

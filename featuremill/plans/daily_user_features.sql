@@ -1,4 +1,4 @@
--- Per-user features of each UTC day, stamped the next day; NULL users are not stored (DuckDB).
+-- Per-user features of each UTC day, stamped the next day; NULL users are one group (DuckDB).
 SELECT customer_number AS user_id, CAST(CAST(timezone('UTC', transaction_date) AS DATE) + 1 AS DATE) AS feature_date,
        sum(amount) AS total_transaction_amount, count(*) AS transaction_count,
        avg(amount) AS avg_transaction_amount, max(amount) AS max_transaction_amount,
@@ -14,5 +14,5 @@ SELECT customer_number AS user_id, CAST(CAST(timezone('UTC', transaction_date) A
        count(*) FILTER (WHERE location_country IS NOT NULL AND location_country <> 'US') AS international_transaction_count,
        TIMESTAMP '2025-01-01 00:00:00' AS computed_at
 FROM bank_transactions
-WHERE transaction_date IS NOT NULL AND customer_number IS NOT NULL
+WHERE transaction_date IS NOT NULL
 GROUP BY 1, 2

@@ -155,11 +155,13 @@ TRAINING_REFERENCES = (
 
 def build_training_set(spark: SparkSession, data_dir: str, refs: tuple[str, ...] = TRAINING_REFERENCES,
                        store: FeatureStore | None = None, save: bool = True,
-                       spine_columns: tuple[str, ...] = tuple(SPINE_COLUMNS)) -> DataFrame:
+                       spine_columns: tuple[str, ...] = tuple(SPINE_COLUMNS),
+                       account_history=backfill.backfill_account_transaction_features) -> DataFrame:
     """Point-in-time user, account and account-risk features for every spine event.
 
-    Builds the histories it reads (trailing 30-day user features, monthly
-    account features, account rows by opening date), joins each view on its
+    Builds the histories it reads (trailing 30-day user features, account
+    features from `account_history`, monthly by default, account rows by
+    opening date), joins each view on its
     own key and TTL, and stores the training set as a table.
     """
     store = store or FeatureStore.fresh(spark)
@@ -169,7 +171,7 @@ def build_training_set(spark: SparkSession, data_dir: str, refs: tuple[str, ...]
         D.USER_TRANSACTION_FEATURES: (
             backfill.backfill_rolling_user_features(spark, data_dir, store=store), "user_id", D.FEATURE_DATE),
         D.ACCOUNT_TRANSACTION_FEATURES: (
-            backfill.backfill_account_transaction_features(spark, data_dir, store=store), "account_id", D.FEATURE_DATE),
+            account_history(spark, data_dir, store=store), "account_id", D.FEATURE_DATE),
         D.ACCOUNT_RISK_FEATURES: (
             account_view_history(read_input(spark, data_dir, ACCOUNTS), DECLARED_VIEWS[D.ACCOUNT_RISK_FEATURES]),
             "account_id", "open_date"),
@@ -186,6 +188,11 @@ def build_training_set(spark: SparkSession, data_dir: str, refs: tuple[str, ...]
     return result
 
 
+def rolling_account_training_set(spark: SparkSession, data_dir: str, store: FeatureStore | None = None) -> DataFrame:
+    """The training set with trailing 30-day account features, at most a day old at each event."""
+    return build_training_set(spark, data_dir, store=store, account_history=backfill.backfill_rolling_account_features)
+
+
 def point_in_time_join_user_features(spark: SparkSession, data_dir: str,
                                      store: FeatureStore | None = None) -> DataFrame:
     """Newest trailing-window user features at or before each spine event, within the TTL."""
@@ -218,22 +225,16 @@ CUSTOMER_SNAPSHOT_FEATURES = ("customer_risk_score", "customer_risk_rating", "cu
 
 def training_set_with_customer_snapshot(spark: SparkSession, data_dir: str,
                                         store: FeatureStore | None = None) -> DataFrame:
-    """The point-in-time training set plus the newest customer risk and
-    holdings features of each event's customer.
+    """The point-in-time training set plus customer risk and holdings features.
 
-    Customer features come from current-state tables, so they have no past
-    to join point-in-time; they are looked up from the customer snapshot
-    (newest row per customer) like an online request, without a TTL.
+    Customer features are those of the newest dated snapshot at or before each
+    event, within the view's TTL, so no event sees a later state.
     """
-    from featuremill.plans.compute import customer_features_frame
-    from featuremill.plans.serving import latest_features_for_view, lookup_features
-
     store = store or FeatureStore.fresh(spark)
     training = build_training_set(spark, data_dir, store=store, save=False,
                                   spine_columns=("row_id", "user_id", "customer_id", "account_id",
                                                  "event_timestamp", "label"))
-    view = DECLARED_VIEWS[D.CUSTOMER_FEATURES]
-    snapshot = latest_features_for_view(customer_features_frame(spark, data_dir), view)
-    result = lookup_features(training, [(view, snapshot, "customer_id", D.FEATURE_DATE,
-                                         {f: f for f in CUSTOMER_SNAPSHOT_FEATURES})])
+    history = backfill.customer_features_history(spark, data_dir, store=store)
+    result = join_view(training, "customer_id", "event_timestamp", history, DECLARED_VIEWS[D.CUSTOMER_FEATURES],
+                       list(CUSTOMER_SNAPSHOT_FEATURES))
     return store.save("training_set_with_customers", result)

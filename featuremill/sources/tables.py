@@ -43,6 +43,7 @@ TRANSACTIONS = "bank_transactions"
 CUSTOMERS = "bank_customers"
 ACCOUNTS = "bank_accounts"
 RISK_ENTITIES = "risk_entities"
+CUSTOMER_SNAPSHOTS = ("bank_customer_snapshots", "bank_account_snapshots", "risk_entity_snapshots")
 TRAINING_SPINE = "training_spine"
 LOOKUP_REQUESTS = "lookup_requests"
 FEATURE_SPECS = "feature_specs"

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS, FeatureView
-from featuremill.functions.time import epoch_micros
 from featuremill.plans import banking
 from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA, canonical_transactions
@@ -150,14 +149,21 @@ def run_daily_stream(spark: SparkSession, stream: DataFrame, handler, checkpoint
 
 
 def daily_result(store: FeatureStore, kind: str = "user") -> DataFrame:
-    view = DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES if kind == "user" else D.ACCOUNT_TRANSACTION_FEATURES]
-    return store.read(view)
+    """The stored daily features, and each day's group of rows without a key.
+
+    That group is never stored; it is computed from the landed rows.
+    """
+    stream = DailyFeatureStream(store, kind)
+    rows = store.table(stream.raw_table).where(F.col(stream.key).isNull())
+    stamp = F.date_add(F.col("txn_day"), 1)
+    if kind == "user":
+        keyless = banking.user_features_from_rows(rows, stamp, stamp, stream.computed_at)
+    else:
+        keyless = banking.account_features_from_rows(rows, stamp, stream.computed_at)
+    return store.read(stream.view).unionByName(keyless.select(stream.view.table_columns))
 
 
 def snapshot_result(store: FeatureStore) -> DataFrame:
     view = DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES]
     return store.table(f"{view.name}_snapshot").select(view.table_columns)
 
-
-def ts_micros(col: str, df: DataFrame) -> Column:
-    return epoch_micros(F.col(col), df.schema[col].dataType)
