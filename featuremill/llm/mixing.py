@@ -103,10 +103,13 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, tempering: floa
     plans = spark.createDataFrame([(k if k is None else str(k), v) for k, v in plan.items()], kind)
     plans = runs.join(F.broadcast(plans), F.col("_source").cast("string").eqNullSafe(F.col("source"))).drop("source")
 
-    inside = Window.partitionBy("source", "_run").orderBy("_order", "doc_id", "_n").rowsBetween(Window.unboundedPreceding, -1)
-    placed = docs.withColumns({"_order": order, "_run": run, "_n": size}).withColumn(
+    # The sums inside runs and the join use one and the same partitioning by these keys.
+    key = lambda source: {"_none": F.col(source).isNull(), "_name": F.coalesce(F.col(source).cast("string"), F.lit(""))}
+    inside = Window.partitionBy("_none", "_name", "_run").orderBy("_order", "doc_id", "_n").rowsBetween(Window.unboundedPreceding, -1)
+    placed = docs.withColumns({"_order": order, "_run": run, "_n": size, **key("source")}).withColumn(
         "_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    placed = placed.join(plans.drop("_n"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("_run") == F.col("_of")))
+    placed = placed.join(plans.withColumns(key("_source")).withColumnRenamed("_of", "_run").drop("_n", "_source"),
+                         ["_none", "_name", "_run"])
     placed = placed.withColumn("mix_offset", F.col("_before") + F.col("_inside"))
     placed = placed.withColumn("mix_block", F.floor(F.col("mix_offset") / block_chars))
     stretch = F.get(F.filter("plan", lambda p: (p["first"] <= F.col("mix_block")) & (F.col("mix_block") < p["end"])), F.lit(0))
