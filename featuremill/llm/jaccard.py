@@ -24,7 +24,7 @@ from featuremill.llm.textops import pieces, shingles, whole_groups, words
 GROUPS = 256
 LEAF = 64
 CHUNK = 2048  # points compared at once
-VERIFIED = 2_000_000  # shingles of a family in one chunk
+VERIFIED = 4_000_000  # shingles of a family in one chunk
 COMMON = 1000  # a shingle in more than one of so many documents comes last in the order
 FULL = 65_535  # a count from here on stands for any number
 COUNTED = 500_000  # shared shingles counted at once
