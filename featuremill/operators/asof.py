@@ -53,35 +53,33 @@ def point_in_time_join(
     output_names: dict[str, str] | None = None,
     matched_time_name: str | None = None,
     bucket_days: int | None = None,
+    unique_history: bool = False,
 ) -> DataFrame:
     """Attach the as-of winning history row's `features` to every spine row.
 
     `order_features` is the declared feature tuple that breaks ties (all
     `features` by default).  `output_names` renames features in the output;
-    `matched_time_name`, if given, adds the winner's event time.
+    `matched_time_name`, if given, adds the winner's event time.  A history
+    known to hold one row per key and event time (`unique_history`) needs no
+    tie-breaking, which saves a shuffle.
     """
     order_features = list(order_features or features)
-    carried = list(dict.fromkeys(order_features + list(features)))
     output_names = output_names or {}
     width = (bucket_days or default_bucket_days(ttl)) * MICROS_PER_DAY
     ev_type = history.schema[event_time].dataType
     ts_type = spine.schema[spine_time].dataType
     has_tie = tie_column is not None and tie_column in history.columns
 
-    # One winner per (key, event time).
-    ranking = ([F.col(tie_column)] if has_tie else []) + [F.col(c) for c in order_features]
-    winners = (
-        history.where(F.col(history_key).isNotNull() & F.col(event_time).isNotNull())
-        .select(
-            F.col(history_key).alias("_hk"),
-            epoch_micros(F.col(event_time), ev_type).alias("_ev"),
-            F.struct(*ranking, F.struct(F.col(event_time).alias("_event"), *[F.col(c) for c in carried]).alias("_row"))
-            .alias("_rank"),
-        )
-        .groupBy("_hk", "_ev")
-        .agg(F.max("_rank").alias("_rank"))
-        .select("_hk", "_ev", F.col("_rank._row").alias("_row"))
-    )
+    # One winner per (key, event time); only the requested features go on from here.
+    keyed = history.where(F.col(history_key).isNotNull() & F.col(event_time).isNotNull()).withColumns({
+        "_hk": F.col(history_key), "_ev": epoch_micros(F.col(event_time), ev_type), "_event": F.col(event_time)})
+    requested = (["_event"] if matched_time_name else []) + list(dict.fromkeys(features))
+    if unique_history:
+        winners = keyed.select("_hk", "_ev", F.struct(*requested).alias("_row"))
+    else:
+        ranking = list(dict.fromkeys(([tie_column] if has_tie else []) + order_features + requested))
+        best = keyed.groupBy("_hk", "_ev").agg(F.max(F.struct(*ranking)).alias("_best"))
+        winners = best.select("_hk", "_ev", F.struct(*[F.col(f"_best.{c}").alias(c) for c in requested]).alias("_row"))
 
     # Validity interval [from, until) of each winner.
     nxt = F.lead("_ev").over(Window.partitionBy("_hk").orderBy("_ev"))

@@ -6,8 +6,9 @@ the largest table by N.  Instead:
 
 1. transactions collapse to one partial row per (key, day) with map-side
    partial aggregation, so a hot key shrinks to one row per active day;
-2. each partial row fans out to its N feature dates and the partials merge
-   per (key, feature date): sums and counts add, extremes take extremes;
+2. each partial row fans out to its N feature dates, within its key's
+   partition, and the partials merge per (key, feature date): sums and counts
+   add, extremes take extremes;
 3. distinct counts cannot be merged from partials without holding sets.
    Each distinct (key, value, day) opens a coverage interval of feature
    dates that ends where the value's next day takes over, or after N days;
@@ -59,25 +60,13 @@ def trailing_window_partials(
     first_day = first_end_day - timedelta(days=length_days - 1)
     in_range = rows.where((day >= F.lit(first_day)) & (day <= F.lit(last_end_day)))
 
-    # 1. One partial row per key and day.
-    daily = in_range.groupBy(key, day_col).agg(F.count(F.lit(1)).alias("_n"), *partials)
-
-    # 2. Fan out to the feature dates each day belongs to.
-    fanned = daily.withColumn(
-        FD,
-        F.explode(F.sequence(
-            F.greatest(F.date_add(day, 1), F.lit(lo)),
-            F.least(F.date_add(day, length_days), F.lit(hi)),
-        )),
-    )
-    delta_names = [f"_d_{name}" for name in distinct_columns]
-    fanned = fanned.select(
-        key, FD, day_col, "_n", *[c for c in daily.columns if c not in (key, day_col, "_n")],
-        *[F.lit(0).cast("long").alias(d) for d in delta_names],
-    )
+    # 1. One partial row per key and day, and the feature dates it belongs to.
+    daily = in_range.groupBy(key, day_col).agg(F.count(F.lit(1)).alias("_n"), *partials).withColumns({
+        "_from": F.greatest(F.date_add(day, 1), F.lit(lo)),
+        "_to": F.least(F.date_add(day, length_days), F.lit(hi)),
+    })
 
-    # 3. Coverage events of distinct values, all columns from one scan.
-    events = None
+    # 2. Coverage changes of distinct values per feature date, all columns from one scan.
     if distinct_columns:
         values = F.array(*[
             F.struct(F.lit(name).alias("_attr"), F.col(col).cast("string").alias("_v"))
@@ -98,24 +87,16 @@ def trailing_window_partials(
                 F.struct(ends.alias(FD), F.lit(-1).cast("long").alias("_d")),
             )),
         ).where(F.col(FD) <= F.lit(hi))
-        events = starts_ends.select(
-            key, FD,
-            *[F.when(F.col("_attr") == F.lit(name), F.col("_d")).otherwise(F.lit(0).cast("long")).alias(f"_d_{name}")
-              for name in distinct_columns],
-        )
-
-    partial_cols = [c for c in fanned.columns if c not in (key, FD, day_col, "_n", *delta_names)]
-    if events is not None:
-        events = events.select(
-            key, FD, F.lit(None).cast("date").alias(day_col), F.lit(0).cast("long").alias("_n"),
-            *[F.lit(None).cast(fanned.schema[c].dataType).alias(c) for c in partial_cols],
-            *delta_names,
-        )
-        combined = fanned.unionByName(events)
-    else:
-        combined = fanned
+        changes = starts_ends.groupBy(key, FD).agg(*[
+            F.sum(F.when(F.col("_attr") == F.lit(name), F.col("_d"))).alias(f"_d_{name}") for name in distinct_columns])
+        changes = changes.withColumns({"_n": F.lit(0).cast("long"), "_from": F.col(FD), "_to": F.col(FD)}).drop(FD)
+        daily = daily.unionByName(changes, allowMissingColumns=True)
 
-    merged = combined.groupBy(key, FD).agg(
+    # 3. Rows are sent to their key's partition before they fan out, so neither
+    # the merge nor the running sums move the copies.
+    delta_names = [f"_d_{name}" for name in distinct_columns]
+    fanned = daily.repartition(key).withColumn(FD, F.explode(F.sequence("_from", "_to")))
+    merged = fanned.groupBy(key, FD).agg(
         F.sum("_n").alias("_n_rows"),
         F.min(day_col).alias("first_transaction_date"),
         F.max(day_col).alias("last_transaction_date"),
@@ -124,6 +105,6 @@ def trailing_window_partials(
     )
     running = Window.partitionBy(key).orderBy(FD).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = merged.withColumns({
-        name: F.sum(f"_d_{name}").over(running) for name in distinct_columns
+        name: F.coalesce(F.sum(f"_d_{name}").over(running), F.lit(0)) for name in distinct_columns
     })
     return counted.where((F.col("_n_rows") > 0) & (F.col(FD) >= F.lit(lo))).drop(*delta_names)

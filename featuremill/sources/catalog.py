@@ -1,11 +1,12 @@
 """The feature store's tables: dated feature tables, snapshots and run logs.
 
 Tables are Spark catalog tables in one database whose files sit below the
-session's shared folder (see `featuremill.session`).  Dated feature tables
-are Parquet, partitioned by `feature_date`, with a layout built for key
-lookups.  Writes go through `INSERT`, so Spark casts rows to the table's
-declared types; rows with a NULL key, date or stamp are refused and
-counted, since Parquet tables do not enforce NOT NULL.
+session's shared folder (see `featuremill.session`), in the store's format
+(Parquet unless told otherwise).  Dated feature tables are partitioned by
+`feature_date`, with a layout built for key lookups.  Writes go through
+`INSERT`, so Spark casts rows to the table's declared types; rows with a
+NULL key, date or stamp are refused and counted, since file tables do not
+enforce NOT NULL.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ PARTITION_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 @dataclass(frozen=True)
 class KeyedLayout:
-    """Parquet settings for key lookups: Snappy compression, 128 MiB row
-    groups and a bloom filter of at most 1 MiB per file on the join key."""
+    """File settings for key lookups: Snappy compression, 128 MiB row groups
+    (stripes in ORC) and a bloom filter on the join key, in Parquet of at most
+    1 MiB per file.  Other formats keep their own defaults."""
 
     compression: str = "snappy"
     row_group_bytes: int = 128 * 1024 * 1024
@@ -34,7 +36,12 @@ class KeyedLayout:
     # Candidate filter sizes halve from the maximum; ten reach down to 2 KiB.
     bloom_filter_candidates: int = 10
 
-    def options(self, key: str | None) -> dict[str, str]:
+    def options(self, key: str | None, fmt: str = "parquet") -> dict[str, str]:
+        if fmt == "orc":
+            opts = {"compression": self.compression, "orc.stripe.size": str(self.row_group_bytes)}
+            return opts | ({"orc.bloom.filter.columns": key} if key else {})
+        if fmt != "parquet":
+            return {}
         opts = {
             "compression": self.compression,
             "parquet.block.size": str(self.row_group_bytes),
@@ -77,17 +84,18 @@ def _ddl(schema: T.StructType) -> str:
 class FeatureStore:
     """A database of feature tables and snapshots below a shared folder."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    def __init__(self, spark: SparkSession, database: str, location: str, fmt: str = "parquet"):
         self.spark = spark
+        self.fmt = fmt
         self.database = database
         self.location = location.rstrip("/")
         shared_dir(spark)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str = "featuremill") -> FeatureStore:
+    def fresh(cls, spark: SparkSession, name: str = "featuremill", fmt: str = "parquet") -> FeatureStore:
         """A new, empty store for one run, below the session's shared folder."""
-        return cls(spark, f"{name}_{new_run_id()}", run_dir(spark, name))
+        return cls(spark, f"{name}_{new_run_id()}", run_dir(spark, name), fmt)
 
     # -- names ---------------------------------------------------------
     def qualified(self, table: str) -> str:
@@ -111,12 +119,13 @@ class FeatureStore:
         """
         if self.exists(view.name):
             return False
+        options = layout.options(view.join_key, self.fmt)
         had_files = path_exists(self.spark, self.table_location(view.name))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(view.name)} ({_ddl(view.table_schema())}) "
-            f"USING parquet PARTITIONED BY ({FEATURE_DATE}) "
+            f"USING {self.fmt} PARTITIONED BY ({FEATURE_DATE}) "
             f"LOCATION '{self.table_location(view.name)}' "
-            f"OPTIONS ({_sql_options(layout.options(view.join_key))})"
+            + (f"OPTIONS ({_sql_options(options)})" if options else "")
         )
         if had_files:
             # Partitions left at the location by an earlier session are picked up.
@@ -201,8 +210,8 @@ class FeatureStore:
     # -- plain tables --------------------------------------------------
     def save(self, table: str, df: DataFrame, mode: str = "overwrite", partition_by: list[str] | None = None,
              options: dict[str, str] | None = None) -> DataFrame:
-        """Save a DataFrame as a Parquet table of the store and return it read back."""
-        writer = df.write.format("parquet").mode(mode).options(**(options or {}))
+        """Save a DataFrame as a table of the store and return it read back."""
+        writer = df.write.format(self.fmt).mode(mode).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.option("path", self.table_location(table)).saveAsTable(self.qualified(table))
@@ -247,11 +256,11 @@ class FeatureStore:
         while path_exists(self.spark, f"{self.table_location(table)}/v{version:06d}"):
             version += 1
         path = f"{self.table_location(table)}/v{version:06d}"
-        df.write.format("parquet").mode("errorifexists").options(**layout.options(key)).save(path)
+        df.write.format(self.fmt).mode("errorifexists").options(**layout.options(key, self.fmt)).save(path)
         target = self.qualified(table)
         if not self.exists(table):
             self.spark.sql(
-                f"CREATE TABLE {target} USING parquet LOCATION '{path}' "
+                f"CREATE TABLE {target} USING {self.fmt} LOCATION '{path}' "
                 f"TBLPROPERTIES ('featuremill.version' = '{version}')"
             )
         else:

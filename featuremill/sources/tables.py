@@ -1,7 +1,7 @@
 """Input tables: declared schemas, strict reads and view sources.
 
-Inputs are read by path (`<folder>/<name>.parquet`, or any format Spark
-reads) or by catalog name.  Reads stay lazy, so Catalyst pushes filters
+A job's input source is a folder (`<folder>/<name>.parquet`, or any format
+Spark reads) or the name of a catalog database.  Reads stay lazy, so Catalyst pushes filters
 and column pruning down to the scan.
 """
 
@@ -64,8 +64,16 @@ def read_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet", opt
     return spark.read.format(fmt).options(**(options or {})).load(name_or_path)
 
 
-def read_input(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, table_path(folder, name, fmt), fmt)
+def is_database(spark: SparkSession, source: str) -> bool:
+    """Whether a job's input source names a catalog database rather than a folder."""
+    return "/" not in source and spark.catalog.databaseExists(source)
+
+
+def read_input(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """An input table of a catalog database, or of a folder of `<name>.<fmt>` files."""
+    if is_database(spark, source):
+        return spark.table(f"{source}.{name}")
+    return read_table(spark, table_path(source, name, fmt), fmt)
 
 
 def check_schema(df: DataFrame, declared: T.StructType) -> list[str]:
