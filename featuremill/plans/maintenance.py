@@ -111,26 +111,18 @@ def daily_feature_refresh(spark: SparkSession, data_dir: str, day: date = REFRES
                           as_of: date | None = None, computed_at: datetime | None = None,
                           store: FeatureStore | None = None) -> DataFrame:
     """Compute all families for one day, merge the day's rows into every
-    view's snapshot, then store a freshness report.  Rerunning the same day
-    changes nothing: partitions are replaced and snapshot merges keep the
-    newest row."""
+    view's snapshot, then store the feature freshness report as of `as_of`.
+
+    Rerunning the same day changes nothing: partitions are replaced, and a
+    snapshot row gives way only to a newer one or to itself computed again.
+    """
     store = store or FeatureStore.fresh(spark)
     as_of = as_of or day + timedelta(days=1)
-    computed_at = computed_at or datetime.combine(as_of, datetime.min.time(), tzinfo=timezone.utc)
-    report = compute.compute_all_features(spark, data_dir, day, day, as_of, computed_at, store=store).checkpoint()
+    as_of_time = datetime.combine(as_of, datetime.min.time(), tzinfo=timezone.utc)
+    report = compute.compute_all_features(spark, data_dir, day, day, as_of, computed_at or as_of_time, store=store)
     for row in report.collect():
-        view = DECLARED_VIEWS[row["table_name"]]
-        if row["feature_date"] is None:
-            continue
-        fd = row["feature_date"]
-        serving.materialize_view(store, view, store.read(view), fd, fd)
-    as_of_ts = datetime.combine(as_of, datetime.min.time(), tzinfo=timezone.utc)
-    parts = [reports.freshness(store.table(serving.snapshot_table(DECLARED_VIEWS[n])), DECLARED_VIEWS[n],
-                               D.FEATURE_DATE, as_of_ts)
-             for n in DECLARED_VIEWS if store.exists(serving.snapshot_table(DECLARED_VIEWS[n]))]
-    if parts:
-        fresh = parts[0]
-        for p in parts[1:]:
-            fresh = fresh.unionByName(p)
-        store.replace_partitions(FRESHNESS_TABLE, fresh.withColumn("as_of_date", F.lit(as_of)), ["as_of_date"])
+        view, stamp = DECLARED_VIEWS[row["table_name"]], row["feature_date"]
+        serving.materialize_view(store, view, store.read(view), stamp, stamp)
+    fresh = reports.feature_freshness_report(spark, data_dir, as_of_time)
+    store.replace_partitions(FRESHNESS_TABLE, fresh.withColumn("as_of_date", F.lit(as_of)), ["as_of_date"])
     return report

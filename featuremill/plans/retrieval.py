@@ -12,11 +12,12 @@ from pyspark.sql import types as T
 
 from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS, FeatureView, load_views
+from featuremill.functions.time import utc_date
 from featuremill.operators.asof import point_in_time_join
 from featuremill.plans import backfill, banking
 from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import (
-    ACCOUNTS, FEATURE_SPECS, TRAINING_SPINE, read_input, read_view_source,
+    ACCOUNTS, FEATURE_SPECS, LOOKUP_REQUESTS, TRAINING_SPINE, read_input, read_view_source,
 )
 
 
@@ -58,6 +59,13 @@ def resolve_references(refs: list[str], views: dict[str, FeatureView], prefix: b
     return out
 
 
+def reject_clashes(table: DataFrame, refs: list[ResolvedRef]) -> None:
+    """Fail if a table that features are attached to has a column of the same name already."""
+    clashes = {r.output_name for r in refs} & set(table.columns)
+    if clashes:
+        raise ValueError(f"the table already has columns {sorted(clashes)}")
+
+
 REFERENCE_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()),
     T.StructField("view_name", T.StringType()),
@@ -112,29 +120,76 @@ def account_view_history(accounts: DataFrame, view: FeatureView, as_of: date | N
 
 def join_view(spine: DataFrame, spine_key: str, spine_time: str, history: DataFrame, view: FeatureView,
               features: list[str], output_names: dict[str, str] | None = None,
-              event_time: str = D.FEATURE_DATE, matched_time_name: str | None = None) -> DataFrame:
+              event_time: str = D.FEATURE_DATE, matched_time_name: str | None = None,
+              unique_history: bool = False) -> DataFrame:
     return point_in_time_join(
         spine, spine_key, spine_time, history, view.join_key, event_time, features, view.ttl,
         order_features=view.feature_names, output_names=output_names, matched_time_name=matched_time_name,
+        unique_history=unique_history,
     )
 
 
-def training_set(spine: DataFrame, spine_time: str, requests: list[tuple[ResolvedRef, DataFrame, str, str]]) -> DataFrame:
-    """Chain one point-in-time join per view.
+# Features that count the days from an account's opening to the event that reads them.
+ACCOUNT_AGES = ("account_age_days", "days_since_account_opened")
+
+
+@dataclass(frozen=True)
+class ViewHistory:
+    """Rows of a view over time, and whether they hold one row per key and event time."""
 
-    `requests` holds (reference, history, spine key column, event time column);
-    references of one view share a join.
+    rows: DataFrame
+    event_time: str = D.FEATURE_DATE
+    unique: bool = False
+
+
+def attach_features(spine: DataFrame, spine_time: str, refs: list[ResolvedRef], histories: dict[str, ViewHistory],
+                    keys: dict[str, str] | None = None) -> DataFrame:
+    """Attach the features that `refs` name to every spine row, as of its own time.
+
+    References of one view share a point-in-time join.  `keys` maps a view's
+    join key to the spine column that holds it, where the names differ.
+    Account ages are counted up to the spine row's UTC day.  Features come
+    after the spine's columns in the order of `refs`; a spine column of the
+    same name is an error.
     """
-    by_view: dict[str, list] = {}
-    for ref, history, key, ev in requests:
-        by_view.setdefault(ref.view.name, []).append((ref, history, key, ev))
+    reject_clashes(spine, refs)
+    by_view: dict[str, list[ResolvedRef]] = {}
+    for ref in refs:
+        by_view.setdefault(ref.view.name, []).append(ref)
     out = spine
-    for items in by_view.values():
-        ref0, history, key, ev = items[0]
-        feats = [r.feature for r, *_ in items]
-        names = {r.feature: r.output_name for r, *_ in items}
-        out = join_view(out, key, spine_time, history, ref0.view, feats, names, ev)
-    return out
+    day = utc_date(F.col(spine_time), spine.schema[spine_time].dataType)
+    for name, wanted in by_view.items():
+        view, history = wanted[0].view, histories[name]
+        names = {r.feature: r.output_name for r in wanted}
+        aged = [f for f in names if f in ACCOUNT_AGES]
+        out = join_view(out, (keys or {}).get(view.join_key, view.join_key), spine_time, history.rows, view, list(names),
+                        names, history.event_time, "_matched" if aged else None, history.unique)
+        if aged:
+            opened = utc_date(F.col("_matched"), out.schema["_matched"].dataType)
+            out = out.withColumns({names[f]: F.datediff(day, opened).cast("long") for f in aged}).drop("_matched")
+    return out.select(*spine.columns, *[r.output_name for r in refs])
+
+
+def build_histories(spark: SparkSession, data_dir: str, store: FeatureStore, views: set[str],
+                    account_history=backfill.backfill_account_transaction_features) -> dict[str, ViewHistory]:
+    """Build and store the history of each of `views`.
+
+    User features are trailing 30-day ones, account features come from
+    `account_history`, customer features from the dated snapshots, and both
+    account views from the accounts table by opening date.
+    """
+    def account_rows(view):
+        return ViewHistory(account_view_history(read_input(spark, data_dir, ACCOUNTS), DECLARED_VIEWS[view]), "open_date")
+
+    builders = {
+        D.USER_TRANSACTION_FEATURES: lambda: ViewHistory(
+            backfill.backfill_rolling_user_features(spark, data_dir, store=store), unique=True),
+        D.ACCOUNT_TRANSACTION_FEATURES: lambda: ViewHistory(account_history(spark, data_dir, store=store), unique=True),
+        D.CUSTOMER_FEATURES: lambda: ViewHistory(backfill.customer_features_history(spark, data_dir, store=store)),
+        D.ACCOUNT_BALANCE_FEATURES: lambda: account_rows(D.ACCOUNT_BALANCE_FEATURES),
+        D.ACCOUNT_RISK_FEATURES: lambda: account_rows(D.ACCOUNT_RISK_FEATURES),
+    }
+    return {name: builders[name]() for name in builders if name in views}
 
 
 # -- jobs ---------------------------------------------------------------------
@@ -154,38 +209,33 @@ TRAINING_REFERENCES = (
 
 
 def build_training_set(spark: SparkSession, data_dir: str, refs: tuple[str, ...] = TRAINING_REFERENCES,
-                       store: FeatureStore | None = None, save: bool = True,
-                       spine_columns: tuple[str, ...] = tuple(SPINE_COLUMNS),
-                       account_history=backfill.backfill_account_transaction_features) -> DataFrame:
-    """Point-in-time user, account and account-risk features for every spine event.
-
-    Builds the histories it reads (trailing 30-day user features, account
-    features from `account_history`, monthly by default, account rows by
-    opening date), joins each view on its
-    own key and TTL, and stores the training set as a table.
+                       store: FeatureStore | None = None, spine: DataFrame | None = None,
+                       spine_time: str = "event_timestamp", keys: dict[str, str] | None = None,
+                       account_history=backfill.backfill_account_transaction_features,
+                       table: str = "training_set") -> DataFrame:
+    """Point-in-time features of any declared views for every spine event.
+
+    By default the labelled events of `training_spine` get user, account and
+    account-risk features.  `spine` takes the caller's own events, with the
+    name of their time column and, in `keys`, of key columns named otherwise
+    than the views' join keys.  Builds the histories it reads and stores the
+    result as `table`.
     """
-    store = store or FeatureStore.fresh(spark)
     resolved = resolve_references(list(refs), DECLARED_VIEWS)
-    spine = read_input(spark, data_dir, TRAINING_SPINE).select(*spine_columns)
-    histories = {
-        D.USER_TRANSACTION_FEATURES: (
-            backfill.backfill_rolling_user_features(spark, data_dir, store=store), "user_id", D.FEATURE_DATE),
-        D.ACCOUNT_TRANSACTION_FEATURES: (
-            account_history(spark, data_dir, store=store), "account_id", D.FEATURE_DATE),
-        D.ACCOUNT_RISK_FEATURES: (
-            account_view_history(read_input(spark, data_dir, ACCOUNTS), DECLARED_VIEWS[D.ACCOUNT_RISK_FEATURES]),
-            "account_id", "open_date"),
-    }
-    requests = []
-    for ref in resolved:
-        if ref.view.name not in histories:
-            raise UnknownReference(f"no history is built for view {ref.view.name}")
-        history, key, ev = histories[ref.view.name]
-        requests.append((ref, history, key, ev))
-    result = training_set(spine, "event_timestamp", requests)
-    if save:
-        return store.save("training_set", result)
-    return result
+    store = store or FeatureStore.fresh(spark)
+    if spine is None:
+        spine = read_input(spark, data_dir, TRAINING_SPINE).select(SPINE_COLUMNS)
+    histories = build_histories(spark, data_dir, store, {r.view.name for r in resolved}, account_history)
+    return store.save(table, attach_features(spine, spine_time, resolved, histories, keys))
+
+
+def build_scoring_set(spark: SparkSession, data_dir: str, store: FeatureStore | None = None) -> DataFrame:
+    """Every declared feature of all views for every lookup request, as of the time it was made."""
+    refs = tuple(f"{v.name}:{f}" for v in DECLARED_VIEWS.values() for f in v.feature_names)
+    requests = read_input(spark, data_dir, LOOKUP_REQUESTS).select(
+        "request_id", "user_id", "account_id", "customer_id", "requested_at")
+    return build_training_set(spark, data_dir, refs, store, requests, "requested_at",
+                              account_history=backfill.backfill_rolling_account_features, table="scoring_set")
 
 
 def rolling_account_training_set(spark: SparkSession, data_dir: str, store: FeatureStore | None = None) -> DataFrame:
@@ -203,7 +253,7 @@ def point_in_time_join_user_features(spark: SparkSession, data_dir: str,
     feats = ["total_transaction_amount", "transaction_count", "p2p_transaction_ratio", "unique_counterparties",
              "days_since_last_transaction"]
     return join_view(spine, "user_id", "event_timestamp", history, view, feats,
-                     matched_time_name="matched_feature_date")
+                     matched_time_name="matched_feature_date", unique_history=True)
 
 
 def point_in_time_join_account_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,11 +280,7 @@ def training_set_with_customer_snapshot(spark: SparkSession, data_dir: str,
     Customer features are those of the newest dated snapshot at or before each
     event, within the view's TTL, so no event sees a later state.
     """
-    store = store or FeatureStore.fresh(spark)
-    training = build_training_set(spark, data_dir, store=store, save=False,
-                                  spine_columns=("row_id", "user_id", "customer_id", "account_id",
-                                                 "event_timestamp", "label"))
-    history = backfill.customer_features_history(spark, data_dir, store=store)
-    result = join_view(training, "customer_id", "event_timestamp", history, DECLARED_VIEWS[D.CUSTOMER_FEATURES],
-                       list(CUSTOMER_SNAPSHOT_FEATURES))
-    return store.save("training_set_with_customers", result)
+    spine = read_input(spark, data_dir, TRAINING_SPINE).select(
+        "row_id", "user_id", "customer_id", "account_id", "event_timestamp", "label")
+    refs = TRAINING_REFERENCES + tuple(f"{D.CUSTOMER_FEATURES}:{f}" for f in CUSTOMER_SNAPSHOT_FEATURES)
+    return build_training_set(spark, data_dir, refs, store, spine, table="training_set_with_customers")

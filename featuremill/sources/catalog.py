@@ -217,6 +217,10 @@ class FeatureStore:
         writer.option("path", self.table_location(table)).saveAsTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
+    def register(self, table: str, path: str, fmt: str = "parquet") -> None:
+        """Make files that lie elsewhere readable as a table of the store; nothing is copied."""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING {fmt} LOCATION '{path}'")
+
     def replace_partitions(self, table: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace the partitions of a plain table that `df` holds, creating the
         table on first use.  Rewriting the same partitions again leaves the
