@@ -1,4 +1,4 @@
--- Per-customer features stamped 2024-03-01, as of 2024-04-01 (DuckDB) (DuckDB).
+-- Per-customer features stamped 2024-03-01, as of 2024-04-01 (DuckDB).
 WITH holdings AS (
   SELECT customer_id, count(*) AS total_accounts,
          count(*) FILTER (WHERE account_status = 'ACTIVE') AS active_accounts,

@@ -8,7 +8,7 @@ from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS
 from featuremill.operators.latest import merge_latest
 from featuremill.operators.windows import RunWindow
-from featuremill.plans import backfill, banking, compute, maintenance, retrieval, serving
+from featuremill.plans import backfill, banking, compute, maintenance, reports, retrieval, serving
 from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import read_transaction_feed
 
@@ -78,3 +78,27 @@ def test_user_features_do_not_copy_rows_for_distinct_counts(spark, tiny):
     run = RunWindow(compute.RUN_START, compute.RUN_END, compute.RUN_AS_OF, compute.RUN_COMPUTED_AT)
     plan = banking.user_transaction_features(txns, run)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_a_daily_refresh_follows_a_full_load_on_one_store(spark, tiny):
+    store = FeatureStore.fresh(spark)
+    serving.materialize_online_snapshots(spark, tiny, end=date(2024, 12, 1), store=store)
+    day = maintenance.REFRESH_DAY
+    maintenance.daily_feature_refresh(spark, tiny, store=store)
+    table = serving.snapshot_table(USER)
+    stored = store.table(table).where(F.col("feature_date") == F.lit(day))
+    assert stored.count() == store.read(USER).where(F.col("feature_date") == F.lit(day)).count() > 0
+    # A correction of the same day arrives with a lower total.
+    lower = store.read(USER).withColumn("total_transaction_amount", F.lit(-1e9)).checkpoint()
+    serving.materialize_view(store, USER, lower, day, day)
+    maintenance.daily_feature_refresh(spark, tiny, store=store)
+    assert store.table(table).where("total_transaction_amount = -1e9").count() == 0
+    fresh = store.table(maintenance.FRESHNESS_TABLE).drop("as_of_date")
+    expected = reports.feature_freshness_report(spark, tiny, datetime(2025, 1, 1, tzinfo=timezone.utc))
+    assert sorted(map(tuple, fresh.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_trailing_windows_do_not_move_rows_after_the_fan_out(spark, tiny):
+    history = backfill.rolling_user_history(read_transaction_feed(spark, tiny))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("explode(sequence(")]
