@@ -1,9 +1,13 @@
 """Find documents that hold passages of benchmark items, edited or not.
 
-Benchmark items are cut into overlapping segments.  A text region within `e` edits of a
-segment of m characters shares at least m - q + 1 - q * e of its q-grams, and their
-offsets differ by at most e.  So shared q-grams are counted in overlapping bands of
-offsets (diagonals); bands with enough of them are kept and aligned in full.
+Benchmark items are cut into segments of 128 characters that start every 8, so a verbatim
+part of 128 or more is found wherever it begins, and every part of 135 or more holds a whole
+segment, which is found with up to 6 edits.  An item of up to 128 characters is one segment.
+
+A text region within `e` edits of a segment of m characters shares at least
+m - q + 1 - q * e of its q-grams, and their offsets differ by at most e.  So shared q-grams
+are counted in overlapping bands of offsets (diagonals); bands with enough of them are kept
+and aligned in full.
 
 Letters A-Z count as a-z and any ASCII white space as a space.  Characters are UTF-8 bytes.
 """
@@ -22,10 +26,11 @@ from featuremill.llm.textops import pieces
 
 Q = 16
 SEGMENT = 128
-STRIDE = 64
+STRIDE = 8
 LEAST = 32  # shorter items are too common to tell anything
 EDIT_SHARE = 0.05
-BLOCK_SEGMENTS = 100_000  # segments that one pass over the documents looks for
+BLOCK_BYTES = 6_400_000  # of items that one pass over the documents looks for
+SEARCHED = 1 << 18  # bytes of text searched at once
 TABLE_BITS = 22
 ALIGNED = 20_000  # candidates aligned at once
 
@@ -43,47 +48,60 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return eight[:n] * np.uint64(0x9E3779B97F4A7C15) + eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def _spread(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of the ranges `first[i]:end[i]`, and the i that it belongs to."""
+    many = end - first
+    ends = np.cumsum(many)
+    return np.repeat(np.arange(len(many)), many), np.repeat(first - ends + many, many) + np.arange(ends[-1] if len(ends) else 0)
+
+
 @dataclass
 class SegmentIndex:
-    """Segments of benchmark items and where each q-gram occurs in them."""
+    """Benchmark items one after the other, their segments, and where each q-gram occurs in them."""
 
+    data: np.ndarray
     items: np.ndarray  # item id of each segment
-    texts: list[np.ndarray]
+    starts: np.ndarray  # of segments in `data`, ascending
+    sizes: np.ndarray
+    leading: np.ndarray  # first segment of the same item
     edits: np.ndarray  # edits allowed
     shared: np.ndarray  # q-grams that a match must share
     grams: np.ndarray  # distinct, sorted
     bounds: np.ndarray
-    segments: np.ndarray
     places: np.ndarray
     table: np.ndarray
 
     @classmethod
     def build(cls, found: list[tuple[int, np.ndarray]]) -> SegmentIndex:
-        texts = [t for _, t in found]
-        size = np.array([len(t) for t in texts])
+        lengths = np.array([len(t) for _, t in found])
+        begins = np.cumsum(lengths) - lengths
+        own = [np.append(np.arange(0, n - SEGMENT, STRIDE), max(n - SEGMENT, 0)) for n in lengths]
+        many = np.array([len(x) for x in own])
+        size = np.repeat(np.minimum(lengths, SEGMENT), many)
         edits = np.minimum((size * EDIT_SHARE).astype(int), (size - Q - 3) // Q)
-        grams = [_grams(t) for t in texts]
-        flat = np.concatenate(grams)
-        segment = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams])
+        flat = np.concatenate([_grams(t) for _, t in found])
+        place = np.concatenate([b + np.arange(n - Q + 1) for b, n in zip(begins, lengths, strict=True)])
         order = np.argsort(flat, kind="stable")
-        values, starts = np.unique(flat[order], return_index=True)
+        values, bounds = np.unique(flat[order], return_index=True)
         table = np.zeros(1 << TABLE_BITS, bool)
         table[(values >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = True
-        return cls(np.array([i for i, _ in found]), texts, edits, size - Q + 1 - Q * edits, values,
-                   np.append(starts, len(flat)), segment[order], place[order], table)
+        return cls(np.concatenate([t for _, t in found]), np.repeat([i for i, _ in found], many),
+                   np.concatenate(own) + np.repeat(begins, many), size, np.repeat(np.cumsum(many) - many, many), edits,
+                   size - Q + 1 - Q * edits, values, np.append(bounds, len(flat)), place[order], table)
 
     def _hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text position, segment, place in it) of every shared q-gram."""
+        """(text position, segment, place in it) of every shared q-gram, for each segment that holds it."""
         hashed = _grams(data)
         at = np.flatnonzero(self.table[(hashed >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
         entry = np.searchsorted(self.grams, hashed[at])
         same = self.grams[np.minimum(entry, len(self.grams) - 1)] == hashed[at]
         at, entry = at[same], entry[same]
-        many = self.bounds[entry + 1] - self.bounds[entry]
-        ends = np.cumsum(many)
-        posting = np.repeat(self.bounds[entry] - ends + many, many) + np.arange(ends[-1] if len(ends) else 0)
-        return np.repeat(at, many), self.segments[posting], self.places[posting]
+        which, posting = _spread(self.bounds[entry], self.bounds[entry + 1])
+        at, place = at[which], self.places[posting]
+        last = np.searchsorted(self.starts, place, side="right")
+        first = np.maximum(np.searchsorted(self.starts, place - (SEGMENT - Q)), self.leading[last - 1])
+        which, segment = _spread(first, last)
+        return at[which], segment, place[which] - self.starts[segment]
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Rows (row, segment, edits, start) of every segment found in the texts."""
@@ -94,14 +112,15 @@ class SegmentIndex:
         at, segment, place, row = at[inside], segment[inside], place[inside], row[inside]
         step = self.edits[segment] + 1
         band = (at - offsets[row] - place + SEGMENT) // step
-        key = ((row * len(self.texts) + segment) << 31) + band
+        bands = int(band.max(initial=0)) + 1
+        key = (row * len(self.starts) + segment) * bands + band
         key, count = np.unique(np.concatenate([key, key - 1]), return_counts=True)
-        pair, band = key >> 31, key & ((1 << 31) - 1)
-        row, segment = pair // len(self.texts), pair % len(self.texts)
+        pair, band = key // bands, key % bands
+        row, segment = pair // len(self.starts), pair % len(self.starts)
         enough = count >= self.shared[segment]
         row, segment, band = row[enough], segment[enough], band[enough]
         start = offsets[row] + band * (self.edits[segment] + 1) - SEGMENT
-        size = np.array([len(t) for t in self.texts])[segment]
+        size = self.sizes[segment]
         out = [np.zeros((0, 4), np.int64)]
         for m in np.unique(size):
             for own in np.array_split(np.flatnonzero(size == m), -(-int((size == m).sum()) // ALIGNED)):
@@ -118,7 +137,7 @@ class SegmentIndex:
         outside = (where < offsets[row][:, None]) | (where >= offsets[row + 1][:, None])
         text = data[np.clip(where, 0, len(data) - 1)]
         text[outside] = 255  # never part of a text
-        pattern = np.stack([self.texts[s] for s in segment])
+        pattern = self.data[self.starts[segment][:, None] + np.arange(m)]
         slope = np.arange(width, dtype=np.int16)
         cost = np.zeros((len(row), width), np.int16)
         for i in range(m):
@@ -135,15 +154,14 @@ def index_benchmark(benchmark: DataFrame) -> list[SegmentIndex]:
     `benchmark` has item_id and text.  Items that are null or shorter than 32 bytes are left
     out.  Each index costs one pass over the documents.
     """
-    indexes, found = [], []
+    indexes, found, total = [], [], 0
     for item, text in benchmark.select("item_id", "text").where(
             f"item_id is not null and octet_length(text) >= {LEAST}").distinct().toLocalIterator():
-        data = _FOLDED[np.frombuffer(text.encode(), np.uint8)]
-        starts = [*range(0, len(data) - SEGMENT, STRIDE), max(len(data) - SEGMENT, 0)]
-        found += [(item, data[s:s + SEGMENT]) for s in starts]
-        if len(found) >= BLOCK_SEGMENTS:
+        found.append((item, _FOLDED[np.frombuffer(text.encode(), np.uint8)]))
+        total += len(found[-1][1])
+        if total >= BLOCK_BYTES:
             indexes.append(SegmentIndex.build(found))
-            found = []
+            found, total = [], 0
     return indexes + ([SegmentIndex.build(found)] if found else [])
 
 
@@ -151,7 +169,7 @@ def find_leaks(docs: DataFrame, indexes: list[SegmentIndex]) -> DataFrame:
     """(doc_id, item_id, edits, start, segments) for each item of which a document holds a passage.
 
     `edits` is the fewest of any passage found, `start` about where the first begins in
-    bytes, `segments` how many passages of the item were found.  Null texts hold nothing;
+    bytes, `segments` how many segments of the item were found.  Null texts hold nothing;
     repeated documents are reported each.
     """
     schema = "doc_id long, item_id long, edits long, start long, segments long"
@@ -160,7 +178,7 @@ def find_leaks(docs: DataFrame, indexes: list[SegmentIndex]) -> DataFrame:
         sent = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch, data, offsets in pieces(batches):
+            for batch, data, offsets in pieces(batches, limit=SEARCHED):
                 hit = sent.value.search(data, offsets)
                 best: dict = {}
                 for row, segment, edits, start in np.unique(hit, axis=0).tolist():
@@ -183,7 +201,7 @@ def drop_leaks(docs: DataFrame, indexes: list[SegmentIndex]) -> DataFrame:
         sent = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch, data, offsets in pieces(batches):
+            for batch, data, offsets in pieces(batches, limit=SEARCHED):
                 clean = np.ones(batch.num_rows, bool)
                 clean[sent.value.search(data, offsets)[:, 0]] = False
                 yield batch.filter(pa.array(clean))

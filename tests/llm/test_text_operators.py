@@ -125,6 +125,16 @@ def test_passages_of_benchmark_items(spark):
     assert decontamination.find_leaks(docs, []).count() == 0
 
 
+def test_parts_of_benchmark_items_wherever_they_begin(spark):
+    item = prose(23, 60)[:394]
+    parts = [item[i:i + n] for n in (128, 135, 170) for i in range(len(item) - n + 1)]
+    edited = [f"{p[:40]}#{p[41:90]}{p[91:]}" for p in parts if len(p) > 128]
+    docs = spark.createDataFrame([(i, f"{prose(24, 9)} {p} {prose(25, 9)}") for i, p in enumerate(parts + edited)], "doc_id long, text string")
+    indexes = decontamination.index_benchmark(spark.createDataFrame([(5, prose(26, 70)), (9, item)], "item_id long, text string"))
+    assert decontamination.drop_leaks(docs, indexes).count() == 0
+    assert {r.item_id for r in decontamination.find_leaks(docs, indexes).collect()} == {9}
+
+
 def test_languages_by_held_out_accuracy(spark):
     rows = [(i, " ".join(random.Random(i).choices(words, k=12)), lang) for i in range(300)
             for lang, words in [(("aa", ["the", "wind", "house", "with"]), ("bb", ["der", "zwölf", "über", "nicht"]))[i % 2]]]
