@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from featuremill.llm.textops import pieces, span_hashes
 
 BITS = 18
-SAMPLE = 16_000  # documents that the classifier learns from, labelled or not
+SAMPLE = 16_000  # labelled documents that the classifier learns from, and as many unlabelled ones
 ROUNDS = 3
 LEAST_DOCS = 8  # documents of the sample that must hold a feature
 KINDS = np.full(256, 2, np.int8)  # of bytes: 0 white space, 1 letters, 2 the rest
@@ -110,17 +110,19 @@ def _calibrate(raw: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int = ROUNDS) -> QualityModel | None:
-    """Learn from the `sample` documents whose doc_id hashes lowest.
+    """Learn from up to `sample` labelled documents and as many unlabelled ones, those whose doc_id hashes lowest.
 
     `labels` has doc_id, quality and toxic; a document is good if its quality is 1 and it is
     not toxic (a null toxic counts as 0).  Documents with a null quality or none are
     unlabelled.  Documents labelled twice are good only if every label says so.  Returns
-    None if the sample does not hold both good and bad documents.
+    None if the labelled ones are not both good and bad.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min(good.cast("int")).alias("good"))
-    chosen = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    chosen = marks.join(F.broadcast(chosen), "doc_id", "right").select("doc_id", F.coalesce("good", F.lit(-1)).alias("good"))
+    marked = docs.select("doc_id").where("doc_id is not null").distinct().join(marks, "doc_id", "left").select(
+        "doc_id", F.coalesce("good", F.lit(-1)).alias("good"))
+    labelled, free = (marked.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for kind in ("good >= 0", "good < 0"))
+    chosen = labelled.union(free)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in pieces(batches):

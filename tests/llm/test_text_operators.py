@@ -156,6 +156,15 @@ def test_quality_by_held_out_accuracy(spark):
     assert quality.keep_good(docs, None).count() == 600
 
 
+def test_quality_learns_from_few_labels_among_many_documents(spark):
+    rows = [(i, prose(i, 30) + (" grubbly" if i % 4 == 0 else ""), "xx", None) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    model = quality.train(docs, labels, sample=400)
+    right = [r.accepted == (r.doc_id % 4 != 0) for r in quality.score_documents(docs, model).collect() if r.doc_id >= 400]
+    assert np.mean(right) > 0.95
+
+
 def test_mixture_stays_within_a_block_of_its_weights(spark):
     rows = [(i, "x" * 100, "a" if i % 10 else None) for i in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
