@@ -3,68 +3,48 @@
 Each source is cut into blocks of about equal text.  Block i of a source with weight w
 is released at slot floor(i / w) and due by slot ceil((i + 1) / w).  Serving the released
 block with the earliest deadline in every slot keeps each source less than one block away
-from its share at any point of the mixture.
+from its share at any point of the mixture.  When a source runs out, the others go on in the
+proportion of their weights: i / w is then a virtual time that passes faster.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 100_000
-PERIOD = 1_000
 RUNS = 4_096
 
 
-def quotas(weights: Mapping, period: int) -> dict:
-    """Whole slots of one period for each weight, at least one each, by largest remainder."""
-    period = max(period, 10 * len(weights))
-    total = sum(weights.values())
-    exact = {k: max(w / total * period, 1.0) for k, w in weights.items()}
-    out = {k: int(x) for k, x in exact.items()}
-    order = sorted(weights, key=lambda k: (out[k] - exact[k], str(k)))
-    for k in order[:max(0, period - sum(out.values()))]:
-        out[k] += 1
-    return out
-
-
-def one_period(slots: Mapping) -> dict:
-    """Earliest deadline first over one period: for each source, the slots of its blocks."""
-    period, out = sum(slots.values()), {k: [] for k in slots}
-    waiting = [(0, i, k) for i, k in enumerate(slots)]
+def schedule(blocks: Mapping, weights: Mapping) -> dict:
+    """The slots of each source's blocks.  There are as many slots as blocks."""
+    names = [k for k in blocks if blocks[k] > 0]
+    many, weight = [int(blocks[k]) for k in names], [float(weights[k]) for k in names]
+    ends = np.array(many) / np.array(weight)  # virtual time at which each source runs out
+    order = np.argsort(ends)
+    rates = np.cumsum(np.array(weight)[order][::-1])[::-1]  # slots in a unit of virtual time until then
+    slots = np.cumsum(rates * np.diff(ends[order], prepend=0))
+    # The tolerance keeps a block that is released exactly at the end of a slot out of it.
+    times = np.interp(np.arange(1, sum(many) + 1) - 1e-6, np.append(0, slots), np.append(0, ends[order]))
+    served, owner = [0] * len(names), array("i")
+    waiting: list = [(0.0, i) for i in range(len(names))]
     ready: list = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, i, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(out[k]) + 1) * period // slots[k]), i, k))
-        _, i, k = heapq.heappop(ready)
-        out[k].append(slot)
-        if len(out[k]) < slots[k]:
-            heapq.heappush(waiting, (len(out[k]) * period // slots[k], i, k))
-    return out
-
-
-def schedule(blocks: Mapping, weights: Mapping, period: int = PERIOD) -> list[tuple]:
-    """(source, first block, end block, first slot, period, offsets) of every stretch.
-
-    The order of blocks repeats each period, when every source is exactly at its share.
-    When a source runs out, the others go on in the proportion of their weights.
-    """
-    done, out, start = dict.fromkeys(blocks, 0), [], 0
-    left = [k for k in blocks if blocks[k] > 0]
-    while left:
-        slots = quotas({k: weights[k] for k in left}, period)
-        length, offsets = sum(slots.values()), one_period(slots)
-        repeats = max(1, min((blocks[k] - done[k]) // slots[k] for k in left))
-        for k in left:
-            out.append((k, done[k], done[k] + repeats * slots[k], start, length, offsets[k]))
-            done[k] += repeats * slots[k]
-        start += repeats * length
-        left = [k for k in left if done[k] < blocks[k]]
-    return out
+    for now in times:
+        while waiting and (waiting[0][0] < now or not ready):
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, ((served[i] + 1) / weight[i], i))
+        i = heapq.heappop(ready)[1]
+        owner.append(i)
+        served[i] += 1
+        if served[i] < many[i]:
+            heapq.heappush(waiting, (served[i] / weight[i], i))
+    slots = np.argsort(np.array(owner), kind="stable")
+    return dict(zip(names, np.split(slots, np.cumsum(many)[:-1]), strict=True)) if names else {}
 
 
 def mix_sources(docs: DataFrame, weights: Mapping | None = None, tempering: float = 0.5,
@@ -81,7 +61,7 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, tempering: floa
 
     A row's place in its source is a sum within one of many runs of the source plus the
     sums of the runs before it, so no task sees a whole source.  Only one total per source
-    reaches the caller; the schedule sent to tasks grows with the number of sources alone.
+    reaches the caller, which makes the schedule: one number for each block of text.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_slot", "mix_offset", "mix_block")
@@ -96,27 +76,24 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, tempering: floa
         weights = {k: n ** tempering for k, n in totals.items()}
     if missing := [k for k in totals if not weights.get(k, 0) > 0]:
         raise ValueError(f"no positive weight for sources {missing[:5]}")
-    plan: dict = {k: [] for k in totals}
-    for k, *stretch in schedule({k: -(-n // block_chars) for k, n in totals.items()}, weights):
-        plan[k].append(stretch)
-    kind = "source string, plan array<struct<first:long,end:long,slot:long,period:long,offsets:array<int>>>"
-    plans = spark.createDataFrame([(k if k is None else str(k), v) for k, v in plan.items()], kind)
-    plans = runs.join(F.broadcast(plans), F.col("_source").cast("string").eqNullSafe(F.col("source"))).drop("source")
+    plan = schedule({k: -(-n // block_chars) for k, n in totals.items()}, weights)
+    plans = spark.createDataFrame([(k if k is None else str(k), v.tolist()) for k, v in plan.items()],
+                                  "source string, slots array<long>", verifySchema=False)
+    first = F.floor(F.col("_before") / block_chars).cast("int")
+    last = F.floor((F.col("_before") + F.col("_n") - 1) / block_chars).cast("int")
+    plans = runs.join(F.broadcast(plans), F.col("_source").cast("string").eqNullSafe(F.col("source"))).select(
+        "_source", "_of", "_before", first.alias("_first"), F.slice("slots", first + 1, last - first + 1).alias("_slots"))
 
     # The sums inside runs and the join use one and the same partitioning by these keys.
     key = lambda source: {"_none": F.col(source).isNull(), "_name": F.coalesce(F.col(source).cast("string"), F.lit(""))}
     inside = Window.partitionBy("_none", "_name", "_run").orderBy("_order", "doc_id", "_n").rowsBetween(Window.unboundedPreceding, -1)
     placed = docs.withColumns({"_order": order, "_run": run, "_n": size, **key("source")}).withColumn(
         "_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    placed = placed.join(plans.withColumns(key("_source")).withColumnRenamed("_of", "_run").drop("_n", "_source"),
+    placed = placed.join(plans.withColumns(key("_source")).withColumnRenamed("_of", "_run").drop("_source"),
                          ["_none", "_name", "_run"])
     placed = placed.withColumn("mix_offset", F.col("_before") + F.col("_inside"))
     placed = placed.withColumn("mix_block", F.floor(F.col("mix_offset") / block_chars))
-    stretch = F.get(F.filter("plan", lambda p: (p["first"] <= F.col("mix_block")) & (F.col("mix_block") < p["end"])), F.lit(0))
-    placed = placed.withColumn("_at", stretch)
-    step = F.col("mix_block") - F.col("_at.first")
-    share = F.size("_at.offsets")
-    slot = F.col("_at.slot") + F.floor(step / share) * F.col("_at.period") + F.get("_at.offsets", (step % share).cast("int"))
+    slot = F.get("_slots", (F.col("mix_block") - F.col("_first")).cast("int"))
     return placed.select(*docs.columns, slot.alias("mix_slot"), "mix_offset", "mix_block")
 
 

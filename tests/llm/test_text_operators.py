@@ -179,6 +179,19 @@ def test_mixture_stays_within_a_block_of_its_weights(spark):
         mixing.mix_sources(docs, {"a": 1})
 
 
+def test_mixture_keeps_to_uneven_weights_over_many_blocks(spark):
+    weights = {"a": 1 / 3} | {f"s{k}": (k + 1) ** 0.5 / 90 for k in range(19)}
+    docs = spark.range(40_000).selectExpr("id as doc_id", "'x' as text", "if(id % 2 = 0, 'a', concat('s', id % 19)) as source")
+    placed = mixing.mix_sources(docs, weights, block_chars=1).orderBy("mix_slot").toPandas()
+    assert (placed.mix_slot == np.arange(40_000)).all()
+    together = placed.source.to_numpy()
+    together = together[:min(np.flatnonzero(together == k)[-1] for k in weights)]  # until a source runs out
+    assert len(together) > 10_000
+    for k, w in weights.items():
+        share = w / sum(weights.values()) * np.arange(1, len(together) + 1)
+        assert abs(np.cumsum(together == k) - share).max() < 1
+
+
 def test_chat_round_trip(spark):
     said = "\\b </turn>\n<turn>user\n\\l ok"  # imitates control strings
     rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, "user", None), (1, 3, "assistant", "b"), (1, 4, "user", "c"),
