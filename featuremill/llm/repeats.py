@@ -8,12 +8,16 @@ column to the first, the order is refined by one preceding byte at a time, which
 sorted by what follows.  With the order goes the column at which each context first differs
 from its neighbour, so repeated strings show as neighbours that agree for LENGTH bytes, and
 no suffix is sorted anew.
+
+An anchor with more than CROWD different contexts would bring too much text together.  The
+strings around it are counted by their hashes, which are spread over all tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,8 @@ SLACK = LENGTH - GRAM
 WIDTH = LENGTH + SLACK  # of a context with its anchor at column SLACK
 BLOCK_BYTES = 8 << 20
 PLACE_BITS = 28
-ONCE, COPIED, LEADING, OPEN = range(4)
+CROWD = 4_096
+ONCE, COPIED, LEADING, OPEN, CROWD_LEADING, CROWD_OPEN = range(6)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +107,23 @@ class _Block:
         self.anchor, self.first, self.last = found[:, :3].astype(np.int64).T
         self.keys, self.contexts = found[:, 3].copy(), found[:, 4].copy()
 
-    def open_contexts(self, answers: list[dict], parts: int) -> tuple[np.ndarray, np.ndarray]:
-        """What is known of each context, and those whose text must be compared."""
+    def open_contexts(self, answers: list[dict], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What is known of each context, those whose text must be compared, and those whose strings are counted."""
         state = answered(answers, "anchor", self.keys, parts, "a", np.int8)
-        return state, np.flatnonzero(state >= LEADING)
+        return state, np.flatnonzero((state == LEADING) | (state == OPEN)), np.flatnonzero(state >= CROWD_LEADING)
+
+    def strings(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of every string of LENGTH bytes in these contexts."""
+        starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        while len(which):  # about a megabyte at a time
+            end = int(np.searchsorted(self.first[which], self.first[which[0]] + PIECE_BYTES - WIDTH))
+            first, last, which = self.first[which[:end]], self.last[which[:end]], which[end:]
+            many = last - first + 1
+            start = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+            base = start[0]
+            starts.append(start)
+            hashes.append(span_hashes(self.data[base:start[-1] + LENGTH], start - base, start - base + LENGTH))
+        return np.concatenate(starts), np.concatenate(hashes)
 
     def texts(self, which: np.ndarray) -> np.ndarray:
         """Contexts lined up at their anchors; 255, which is in no text, stands around them."""
@@ -119,7 +137,7 @@ class _Block:
         return text
 
 
-def _compare_hashes(_: str, keys: np.ndarray, a: bytes, __: bytes):
+def _compare_hashes(_: str, keys: np.ndarray, a: bytes, __: bytes, crowd: int = CROWD):
     """For each context: whether its anchor or all of it occurs again, and whether to compare its text."""
     contexts = np.frombuffer(a, np.uint64)
     order = np.lexsort((contexts, keys))
@@ -130,6 +148,8 @@ def _compare_hashes(_: str, keys: np.ndarray, a: bytes, __: bytes):
     copies, kinds = np.bincount(kind), np.bincount(group[new])
     state = np.where(copies[kind] > 1, np.where(new & (kinds[group] > 1), LEADING, COPIED),
                      np.where(kinds[group] > 1, OPEN, ONCE)) if len(key) else np.zeros(0)
+    if len(key):
+        state = np.where((state >= LEADING) & (kinds[group] > crowd), state + CROWD_LEADING - LEADING, state)
     out = np.zeros(len(keys), np.int8)
     out[order] = state
     return out, np.zeros(len(keys), np.int8), None
@@ -162,19 +182,26 @@ def repeated_starts(texts: np.ndarray) -> np.ndarray:
     return found.T
 
 
-def _compare_texts(_: str, keys: np.ndarray, a: bytes, __: bytes):
+def _compare_texts(kind: str, keys: np.ndarray, a: bytes, __: bytes):
+    """Which strings of each context occur again or, for the kind "string", which of the hashed strings do."""
+    if kind == "string":
+        _, place = np.unique(keys, return_inverse=True)
+        again = np.bincount(place, np.frombuffer(a, np.uint8))[place] > 1 if len(keys) else np.zeros(0, bool)
+        return again, np.zeros(len(keys), np.int8), None
     found = repeated_starts(np.frombuffer(a, np.uint8).reshape(-1, WIDTH)) if len(keys) else np.zeros((0, SLACK + 1), bool)
     return np.packbits(found, axis=1), np.zeros(len(keys), np.int8), None
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of each document without repeated text.
 
     `docs` has doc_id and text.  A byte goes if a string of 200 bytes that covers it also
     starts anywhere else, in the same document or another; overlaps count, and strings are
     judged on the whole input.  A null text is empty.  Shorter texts are never cut.
+    `crowd` is the number of different contexts of one anchor up to which their texts are
+    compared in one task; it does not change the result.
     """
-    return _cut(docs, False)
+    return _cut(docs, False, crowd)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -182,7 +209,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return _cut(docs, True)
 
 
-def _cut(docs: DataFrame, texts: bool) -> DataFrame:
+def _cut(docs: DataFrame, texts: bool, crowd: int = CROWD) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _blocks, "block long, doc_ids array<long>, sizes binary, texts binary"), "text-blocks")
@@ -193,13 +220,16 @@ def _cut(docs: DataFrame, texts: bool) -> DataFrame:
                 block = _Block(batch.slice(i, 1).to_pylist()[0])
                 yield packets(block.id, "anchor", parts, block.keys, block.contexts)
 
-    states = ask(blocks.mapInArrow(list_anchors, PACKET), _compare_hashes, "anchor-states")
+    states = ask(blocks.mapInArrow(list_anchors, PACKET), partial(_compare_hashes, crowd=crowd), "anchor-states")
 
     def send(_, left: pa.Table, right: pa.Table) -> pa.Table:
         out, answers = [], right.to_pylist()
         for block in map(_Block, left.to_pylist()):
-            which = block.open_contexts(answers, parts)[1]
+            _, which, crowded = block.open_contexts(answers, parts)
             out.append(packets(block.id, "text", parts, block.keys[which], block.texts(which)))
+            if len(crowded):
+                strings, many = np.unique(block.strings(crowded)[1], return_counts=True)
+                out.append(packets(block.id, "string", parts, strings, np.minimum(many, 2).astype(np.uint8)))
         return pa.Table.from_batches(out)
 
     compared = ask(blocks.groupBy("block").cogroup(states.groupBy("block")).applyInArrow(send, PACKET),
@@ -208,9 +238,9 @@ def _cut(docs: DataFrame, texts: bool) -> DataFrame:
     def cut(_, left: pa.Table, right: pa.Table) -> pa.Table:
         out, answers = [], right.to_pylist()
         for block in map(_Block, left.to_pylist()):
-            state, which = block.open_contexts(answers, parts)
+            state, which, crowded = block.open_contexts(answers, parts)
             change = np.zeros(len(block.data) + LENGTH + 1, np.int32)
-            copied = (state == COPIED) | (state == LEADING)
+            copied = np.isin(state, (COPIED, LEADING, CROWD_LEADING))
             np.add.at(change, block.first[copied], 1)
             np.add.at(change, block.last[copied] + LENGTH, -1)
             bits = answered(answers, "text", block.keys[which], parts, "a", np.dtype((np.uint8, -(-(SLACK + 1) // 8))))
@@ -220,6 +250,12 @@ def _cut(docs: DataFrame, texts: bool) -> DataFrame:
             start = start[(start >= block.first[context]) & (start <= block.last[context])]  # not around the context
             np.add.at(change, start, 1)
             np.add.at(change, start + LENGTH, -1)
+            if len(crowded):
+                start, hashed = block.strings(crowded)
+                strings, place = np.unique(hashed, return_inverse=True)
+                start = start[answered(answers, "string", strings, parts, "a", bool)[place]]
+                np.add.at(change, start, 1)
+                np.add.at(change, start + LENGTH, -1)
             gone = np.cumsum(change)[:len(block.data)] > 0
             rows = []
             for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True):

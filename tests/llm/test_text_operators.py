@@ -80,6 +80,14 @@ def test_repeated_passages(docs, texts):
         kept = np.frombuffer(t, np.uint8)[~gone].tobytes()
         expected.append((i if i < len(texts) else 4, len(t), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
     assert sorted(map(tuple, repeats.remove_repeats(docs).collect())) == sorted(expected)
+    assert sorted(map(tuple, repeats.remove_repeats(docs, crowd=1).collect())) == sorted(expected)
+
+
+def test_no_task_compares_all_texts_around_a_common_passage():
+    keys = np.repeat(np.array([7, 8], np.uint64), [20_000, 3])
+    state = repeats._compare_hashes("anchor", keys, np.arange(len(keys), dtype=np.uint64).tobytes(), b"")[0]
+    compared = np.isin(state, (repeats.LEADING, repeats.OPEN))
+    assert not compared[:20_000].any() and compared[20_000:].all()
 
 
 def test_token_shards_hold_every_id(spark, docs, texts):
