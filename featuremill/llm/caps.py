@@ -2,9 +2,10 @@
 
 A filter is a direction; its cap holds the vectors that point closely enough along it.
 Directions are a product code: a vector is cut into two halves, each half is compared with
-a small random code, and every pair of code words whose summed inner products exceed a
-threshold is a filter that the vector passes.  The best pairs are listed without trying all
-of them.  Vectors that share a filter are compared exactly.
+a small random code, and every pair of code words is a filter.  A vector passes the 24
+filters with the largest summed inner products, in place of all those above a threshold, so
+every vector costs the same.  They are listed without trying all pairs.  Vectors that share
+a filter are compared exactly.
 """
 
 from __future__ import annotations
