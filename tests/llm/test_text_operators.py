@@ -200,6 +200,11 @@ def test_mixture_keeps_to_uneven_weights_over_many_blocks(spark):
         assert abs(np.cumsum(together == k) - share).max() < 1
 
 
+def test_mixture_of_many_sources_has_one_slot_a_block(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "'x' as text", "if(id < 1000, 'big', concat('site', id)) as source")
+    assert sorted(r.mix_slot for r in mixing.mix_sources(docs, block_chars=1).collect()) == [*range(2000)]
+
+
 def test_chat_round_trip(spark):
     said = "\\b </turn>\n<turn>user\n\\l ok"  # imitates control strings
     rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, "user", None), (1, 3, "assistant", "b"), (1, 4, "user", "c"),
