@@ -65,14 +65,64 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit_logistic(row: np.ndarray, feature: np.ndarray, y: np.ndarray, start: np.ndarray, steps: int = 80) -> np.ndarray:
+@dataclass
+class View:
+    """The features of sampled documents as one view sees them.
+
+    Document i has `features[ends[i]:ends[i + 1]]`, which are places in `numbers`.
+    """
+
+    numbers: np.ndarray
+    features: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.ChunkedArray, least: int) -> View:
+        """Features from packed 32-bit numbers, without those that fewer than `least` documents hold."""
+        packed = column.combine_chunks()
+        ends = np.frombuffer(packed.buffers()[1], np.int32, len(packed) + 1, packed.offset * 4) // 4
+        features = np.frombuffer(packed.buffers()[2], np.int32)[ends[0]:ends[-1]]
+        common = np.bincount(features, minlength=1 << BITS) >= min(least, len(packed) // 20 + 1)
+        place = (np.cumsum(common) - 1).astype(np.int32)
+        held = common[features]
+        kept = np.concatenate([[0], np.cumsum(held, dtype=np.int32)])
+        return cls(np.flatnonzero(common), place[features[held]], kept[ends - ends[0]])
+
+    def only(self, docs: np.ndarray) -> View:
+        """The view of some documents, given as a mask."""
+        counts = np.diff(self.ends)
+        return View(self.numbers, self.features[np.repeat(docs, counts)], np.concatenate([[0], np.cumsum(counts[docs])]))
+
+    def blocks(self, docs: int = 4_000) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Some documents at a time: which ones, and the document and the place of each of their features."""
+        for first in range(0, len(self.ends) - 1, docs):
+            ends = self.ends[first:first + docs + 1]
+            yield (slice(first, first + len(ends) - 1), np.repeat(np.arange(len(ends) - 1), np.diff(ends)),
+                   self.features[ends[0]:ends[-1]])
+
+    def raw(self, weights: np.ndarray) -> np.ndarray:
+        """Uncalibrated log-odds of each document."""
+        return weights[-1] + np.concatenate([
+            np.bincount(row, weights[feature], minlength=docs.stop - docs.start) for docs, row, feature in self.blocks()])
+
+    def spread(self, weights: np.ndarray) -> np.ndarray:
+        """Weights by feature number instead of place, 0 for features that the view leaves out."""
+        out = np.zeros((1 << BITS) + 1)
+        out[self.numbers], out[-1] = weights[:-1], weights[-1]
+        return out
+
+
+def fit_logistic(view: View, y: np.ndarray, start: np.ndarray, steps: int = 80) -> np.ndarray:
     """Weights of a regularised logistic regression over binary features; the last is the bias."""
-    width, n = len(start) - 1, len(y)
     weights, speed = start.copy(), np.full(len(start), 1e-8)
     for _ in range(steps):
-        error = _sigmoid(np.bincount(row, weights[feature], minlength=n) + weights[-1]) - y
-        slope = np.append(np.bincount(feature, error[row], minlength=width), error.sum()) + 0.3 * weights
-        slope[-1] -= 0.3 * weights[-1]
+        slope = 0.3 * weights
+        slope[-1] = 0
+        for docs, row, feature in view.blocks():
+            truth = y[docs]
+            error = _sigmoid(np.bincount(row, weights[feature], minlength=len(truth)) + weights[-1]) - truth
+            slope[:-1] += np.bincount(feature, error[row], minlength=len(slope) - 1)
+            slope[-1] += error.sum()
         speed += slope * slope
         weights -= 0.5 * slope / np.sqrt(speed)
     return weights
@@ -134,34 +184,25 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int
                                              ["doc_id", "text", "page", "good"])
 
     rows = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id").mapInArrow(
-        features, "doc_id long, text binary, page binary, good int").toPandas().sort_values("doc_id", kind="stable")
+        features, "doc_id long, text binary, page binary, good int").toArrow().sort_by("doc_id")
     truth = rows["good"].to_numpy()
     if not ((truth == 0).any() and (truth == 1).any()):
         return None
-    views = []
-    for column in ("text", "page"):
-        parts = [np.frombuffer(b, np.int32) for b in rows[column]]
-        row, feature = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts).astype(np.int64)
-        common = np.bincount(feature, minlength=1 << BITS)[feature] >= min(LEAST_DOCS, len(rows) // 20 + 1)
-        views.append((row[common], feature[common]))
+    views = [View.of(rows[column], LEAST_DOCS) for column in ("text", "page")]
+    del rows  # the packed features are not needed any more
 
     aside = (np.arange(len(truth)) % 5 == 0) & (truth >= 0)
     prior = float(np.clip(truth[truth >= 0].mean(), 0.01, 0.99))
     known = [np.where(aside, -1, truth) for _ in views]  # what each view learns from; -1: nothing
-    weights = [np.zeros((1 << BITS) + 1) for _ in views]
-
-    def raw(k: int) -> np.ndarray:
-        row, feature = views[k]
-        return np.bincount(row, weights[k][feature], minlength=len(truth)) + weights[k][-1]
+    weights = [np.zeros(len(view.numbers) + 1) for view in views]
 
     for turn in range(rounds + 1):
-        for k, (row, feature) in enumerate(views):
+        for k, view in enumerate(views):
             used = known[k] >= 0
-            place, own = np.cumsum(used) - 1, used[row]
-            weights[k] = fit_logistic(place[row[own]], feature[own], known[k][used].astype(float), weights[k])
+            weights[k] = fit_logistic(view.only(used), known[k][used], weights[k])
         if turn < rounds:
             for k in range(2):
-                score, taught = raw(k), known[1 - k]
+                score, taught = views[k].raw(weights[k]), known[1 - k]
                 free = np.flatnonzero((taught < 0) & ~aside)
                 free = free[np.argsort(score[free], kind="stable")]
                 sure = _sigmoid(score[free])
@@ -170,7 +211,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int
                 taught[bad[sure[:len(bad)] < 0.1]] = 0
                 taught[fine[sure[len(free) - len(fine):] > 0.9]] = 1
     fitted = aside if len(set(truth[aside])) == 2 else truth >= 0
-    return QualityModel(*weights, [_calibrate(raw(k)[fitted], truth[fitted]) for k in range(2)], prior)
+    learned = list(zip(views, weights, strict=True))
+    return QualityModel(*[view.spread(w) for view, w in learned],
+                        [_calibrate(view.raw(w)[fitted], truth[fitted]) for view, w in learned], prior)
 
 
 def _apply(docs: DataFrame, model: QualityModel | None, make, schema) -> DataFrame:
