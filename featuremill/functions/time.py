@@ -69,6 +69,3 @@ def utc_date(col: Column, dtype: T.DataType) -> Column:
     micros = epoch_micros(col, dtype)
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
-
-def micros_to_timestamp(col: Column) -> Column:
-    return F.timestamp_micros(col)

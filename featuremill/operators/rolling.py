@@ -15,10 +15,16 @@ the largest table by N.  Instead:
    the interval contributes +1 at its start and -1 after its end, and a
    running sum over each key's feature dates is the exact distinct count.
    Only calendar-bounded data is ever held per key.
+
+Where only some dates are wanted, as for the events of a training set,
+`trailing_windows_at` looks them up among the same partial rows and computes
+no others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -30,81 +36,115 @@ from featuremill.functions.time import as_date
 FD = "feature_date"
 
 
-def trailing_window_partials(
-    rows: DataFrame,
-    key: str,
-    partials: list[Column],
-    merges: dict[str, Column],
-    distinct_columns: dict[str, str],
-    first_end_day: date,
-    last_end_day: date,
-    length_days: int,
-    day_col: str = "txn_day",
-) -> DataFrame:
-    """Merged partial aggregates and distinct counts per (key, feature_date).
+ONE_DAY = {"_n": "sum", "_first_day": "min", "_last_day": "max"}  # partials that every window has
+
+
+@dataclass(frozen=True)
+class TrailingFeatures:
+    """How features of a key's rows over the last days are computed.
+
+    `daily` aggregates the rows of one key and day; `merged` aggregates those
+    partials over the days of a window; `distinct` maps a feature to the column
+    whose distinct non-NULL values it counts.  `derived` gives further features
+    from the merged ones and from `_n` (rows), `_first_day`, `_last_day` and
+    `feature_date`.
+    """
+
+    key: str
+    daily: dict[str, Column]
+    merged: dict[str, Column]
+    distinct: dict[str, str] = field(default_factory=dict)
+    derived: Callable[[], dict[str, Column]] = dict
+
+
+def _daily_partials(rows: DataFrame, spec: TrailingFeatures, day_col: str) -> DataFrame:
+    """One partial row per key and day."""
+    day = F.col(day_col)
+    return rows.groupBy(spec.key, day_col).agg(F.count(F.lit(1)).alias("_n"), *[c.alias(n) for n, c in spec.daily.items()]).withColumns(
+        {"_first_day": day, "_last_day": day})
+
+
+def _distinct_changes(rows: DataFrame, spec: TrailingFeatures, distinct: dict[str, str], length_days: int, day_col: str) -> DataFrame:
+    """How each distinct count changes per key and feature date, all columns from one scan."""
+    day = F.col(day_col)
+    values = F.array(*[F.struct(F.lit(name).alias("_attr"), F.col(col).cast("string").alias("_v")) for name, col in distinct.items()])
+    seen = (rows.select(spec.key, day_col, F.inline(values)).where(F.col("_v").isNotNull()).distinct()
+            .withColumn("_next", F.lead(day_col).over(Window.partitionBy(spec.key, "_attr", "_v").orderBy(day_col))))
+    last_covered = F.date_add(day, length_days)
+    ends = F.date_add(F.least(last_covered, F.coalesce(F.col("_next"), last_covered)), 1)
+    one = F.lit(1).cast("long")
+    turns = seen.select(spec.key, "_attr", F.inline(F.array(
+        F.struct(F.date_add(day, 1).alias(FD), one.alias("_d")), F.struct(ends.alias(FD), (-one).alias("_d")))))
+    return turns.groupBy(spec.key, FD).agg(*[
+        F.sum(F.when(F.col("_attr") == F.lit(name), F.col("_d"))).alias(f"_d_{name}") for name in distinct])
+
+
+def _wanted(spec: TrailingFeatures, features: list[str] | None) -> dict[str, str]:
+    """The distinct counts that are asked for; each costs rows of its own."""
+    return {n: c for n, c in spec.distinct.items() if features is None or n in features}
+
+
+def trailing_windows(rows: DataFrame, spec: TrailingFeatures, first_end_day: date, last_end_day: date, length_days: int,
+                     day_col: str = "txn_day") -> DataFrame:
+    """All features per (key, feature_date), for every date whose window holds rows.
 
     The window of feature date F covers days [F - length, F - 1]; feature
-    dates run from `first_end_day + 1` to `last_end_day + 1`.  `partials`
-    are per-(key, day) aggregate columns; `merges` maps each output name to
-    an aggregate over those partial columns.  `distinct_columns` maps an
-    output name to the column whose distinct non-NULL values it counts.
-    Rows with no transaction in their window are absent; `_n_rows` counts
-    the window's transactions.
+    dates run from `first_end_day + 1` to `last_end_day + 1`.
     """
     first_end_day, last_end_day = as_date(first_end_day), as_date(last_end_day)
     if length_days < 1:
         raise ValueError("window length must be at least one day")
-    lo = first_end_day + timedelta(days=1)
-    hi = last_end_day + timedelta(days=1)
-    day = F.col(day_col)
-    first_day = first_end_day - timedelta(days=length_days - 1)
-    in_range = rows.where((day >= F.lit(first_day)) & (day <= F.lit(last_end_day)))
-
-    # 1. One partial row per key and day, and the feature dates it belongs to.
-    daily = in_range.groupBy(key, day_col).agg(F.count(F.lit(1)).alias("_n"), *partials).withColumns({
-        "_from": F.greatest(F.date_add(day, 1), F.lit(lo)),
-        "_to": F.least(F.date_add(day, length_days), F.lit(hi)),
-    })
-
-    # 2. Coverage changes of distinct values per feature date, all columns from one scan.
-    if distinct_columns:
-        values = F.array(*[
-            F.struct(F.lit(name).alias("_attr"), F.col(col).cast("string").alias("_v"))
-            for name, col in distinct_columns.items()
-        ])
-        seen = (
-            in_range.select(key, day_col, F.inline(values))
-            .where(F.col("_v").isNotNull())
-            .distinct()
-            .withColumn("_next", F.lead(day_col).over(Window.partitionBy(key, "_attr", "_v").orderBy(day_col)))
-        )
-        last_covered = F.date_add(day, length_days)
-        ends = F.date_add(F.least(last_covered, F.coalesce(F.col("_next"), last_covered)), 1)
-        starts_ends = seen.select(
-            key, "_attr",
-            F.inline(F.array(
-                F.struct(F.date_add(day, 1).alias(FD), F.lit(1).cast("long").alias("_d")),
-                F.struct(ends.alias(FD), F.lit(-1).cast("long").alias("_d")),
-            )),
-        ).where(F.col(FD) <= F.lit(hi))
-        changes = starts_ends.groupBy(key, FD).agg(*[
-            F.sum(F.when(F.col("_attr") == F.lit(name), F.col("_d"))).alias(f"_d_{name}") for name in distinct_columns])
-        changes = changes.withColumns({"_n": F.lit(0).cast("long"), "_from": F.col(FD), "_to": F.col(FD)}).drop(FD)
-        daily = daily.unionByName(changes, allowMissingColumns=True)
-
-    # 3. Rows are sent to their key's partition before they fan out, so neither
+    lo, hi = (F.lit(d + timedelta(days=1)) for d in (first_end_day, last_end_day))
+    day, key = F.col(day_col), spec.key
+    in_range = rows.where(day.between(F.lit(first_end_day - timedelta(days=length_days - 1)), F.lit(last_end_day)))
+    # Each partial row belongs to the feature dates of the next days.
+    daily = _daily_partials(in_range, spec, day_col).drop(day_col).withColumns(
+        {"_from": F.greatest(F.date_add("_last_day", 1), lo), "_to": F.least(F.date_add("_last_day", length_days), hi)})
+    if spec.distinct:
+        changes = _distinct_changes(in_range, spec, spec.distinct, length_days, day_col).where(F.col(FD) <= hi)
+        daily = daily.unionByName(changes.withColumns({"_from": F.col(FD), "_to": F.col(FD)}).drop(FD), allowMissingColumns=True)
+    # Rows are sent to their key's partition before they fan out, so neither
     # the merge nor the running sums move the copies.
-    delta_names = [f"_d_{name}" for name in distinct_columns]
     fanned = daily.repartition(key).withColumn(FD, F.explode(F.sequence("_from", "_to")))
     merged = fanned.groupBy(key, FD).agg(
-        F.sum("_n").alias("_n_rows"),
-        F.min(day_col).alias("first_transaction_date"),
-        F.max(day_col).alias("last_transaction_date"),
-        *[expr.alias(name) for name, expr in merges.items()],
-        *[F.sum(d).alias(d) for d in delta_names],
-    )
+        *[getattr(F, how)(name).alias(name) for name, how in ONE_DAY.items()],
+        *[c.alias(n) for n, c in spec.merged.items()], *[F.sum(f"_d_{n}").alias(f"_d_{n}") for n in spec.distinct])
     running = Window.partitionBy(key).orderBy(FD).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = merged.withColumns({
-        name: F.coalesce(F.sum(f"_d_{name}").over(running), F.lit(0)) for name in distinct_columns
-    })
-    return counted.where((F.col("_n_rows") > 0) & (F.col(FD) >= F.lit(lo))).drop(*delta_names)
+    counted = merged.withColumns({n: F.coalesce(F.sum(f"_d_{n}").over(running), F.lit(0)) for n in spec.distinct})
+    return counted.where((F.col("_n") > 0) & (F.col(FD) >= lo)).withColumns(spec.derived())
+
+
+def trailing_windows_at(rows: DataFrame, spec: TrailingFeatures, asked: DataFrame, asked_date: str, length_days: int,
+                        features: list[str] | None = None, day_col: str = "txn_day") -> DataFrame:
+    """Features of the newest window that holds rows, at or before each asked date.
+
+    `asked` has the key and `asked_date`, each pair once and neither NULL.  The
+    result has a row for each pair with an earlier row of its key: the pair, the
+    window's `feature_date` and the `features` (all by default).  Per key, only
+    one row for each active or asked day is ever brought together.
+    """
+    key, distinct = spec.key, _wanted(spec, features)
+    calendar = _daily_partials(rows, spec, day_col).withColumn("_at", F.col(day_col)).drop(day_col)
+    if distinct:
+        changes = _distinct_changes(rows, spec, distinct, length_days, day_col).withColumnRenamed(FD, "_at")
+        calendar = calendar.unionByName(changes, allowMissingColumns=True)
+    keys = asked.select(key).distinct()
+    calendar = calendar.join(keys, key, "left_semi").unionByName(
+        asked.select(key, F.col(asked_date).alias("_asked"), F.col(asked_date).alias("_at")), allowMissingColumns=True)
+
+    def days(order: str, first: int, last: int):
+        return Window.partitionBy(key).orderBy(F.unix_date(order)).rangeBetween(first, last)
+
+    # The newest window with rows ends by the asked date, or as the last active day leaves it.
+    last_active = F.max("_last_day").over(days("_at", Window.unboundedPreceding, -1))
+    dated = calendar.withColumn(FD, F.when(F.col("_asked").isNull(), F.col("_at")).otherwise(
+        F.least("_at", F.date_add(last_active, length_days)))).where(F.col(FD).isNotNull())
+    window, so_far = days(FD, -length_days, -1), days(FD, Window.unboundedPreceding, 0)
+    merged = dated.select(
+        key, "_asked", FD, *[getattr(F, how)(name).over(window).alias(name) for name, how in ONE_DAY.items()],
+        *[c.over(window).alias(n) for n, c in spec.merged.items()],
+        *[F.coalesce(F.sum(f"_d_{n}").over(so_far), F.lit(0)).alias(n) for n in distinct])
+    found = merged.where(F.col("_asked").isNotNull() & (F.col("_n") > 0)).withColumns(
+        {n: c for n, c in spec.derived().items() if features is None or n in features})
+    names = features if features is not None else [*spec.merged, *distinct, *spec.derived()]
+    return found.select(key, F.col("_asked").alias(asked_date), FD, *names)

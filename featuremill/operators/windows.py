@@ -50,18 +50,22 @@ def validate_window(start: date, end: date) -> None:
         raise ValueError(f"window start {start} is after its end {end}")
 
 
-def filter_dates(df: DataFrame, col: str, start: date, end: date) -> DataFrame:
-    """Rows whose date or timestamp lies in [start, end], whole UTC days.
+def filter_dates(df: DataFrame, col: str, start: date | None, end: date | None) -> DataFrame:
+    """Rows whose date or timestamp lies in [start, end], whole UTC days; None leaves a side open.
 
     The bounds are literals, so the filter reaches the Parquet scan; NULL
     dates drop out.
     """
-    validate_window(start, end)
+    if start is not None and end is not None:
+        validate_window(start, end)
     c = F.col(col)
-    dtype = df.schema[col].dataType.typeName()
-    if dtype == "date":
-        return df.where((c >= F.lit(as_date(start))) & (c <= F.lit(as_date(end))))
-    return df.where((c >= F.lit(day_start(start))) & (c < F.lit(day_after(end))))
+    is_date = df.schema[col].dataType.typeName() == "date"
+    out = df.where(c.isNotNull())
+    if start is not None:
+        out = out.where(c >= F.lit(as_date(start) if is_date else day_start(start)))
+    if end is not None:
+        out = out.where(c <= F.lit(as_date(end)) if is_date else c < F.lit(day_after(end)))
+    return out
 
 
 def month_starts(first: date, last: date) -> list[date]:

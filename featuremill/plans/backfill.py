@@ -13,18 +13,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS, FeatureView
-from featuremill.functions import aggregates as A
 from featuremill.functions.features import mean_gap_days, p2p_ratio, recency_days
 from featuremill.functions.predicates import DEFAULT_RULES, TransactionRules
-from featuremill.functions.time import as_date, as_utc_datetime
-from featuremill.operators.rolling import trailing_window_partials
+from featuremill.functions.time import as_date, as_utc_datetime, day_start
+from featuremill.operators.rolling import TrailingFeatures, trailing_windows
 from featuremill.operators.windows import filter_dates, month_starts, next_month
 from featuremill.plans import banking
 from featuremill.sources.catalog import FeatureStore
@@ -53,26 +53,40 @@ def monthly_feature_dates(first_month: date, last_month: date) -> list[date]:
     return [banking.next_month_date(m) for m in month_starts(first_month, last_month)]
 
 
-def _month_rows(txns: DataFrame, feature_dates: list[date]) -> DataFrame:
-    """Transactions of the months whose stamps are `feature_dates`."""
-    months = sorted(fd.replace(day=1) - timedelta(days=1) for fd in feature_dates)
-    first = months[0].replace(day=1)
-    rows = banking.with_txn_day(filter_dates(canonical_transactions(txns), "transaction_date", first, months[-1]))
-    fd = next_month(F.col("txn_day"))
-    if len(feature_dates) != len(month_starts(first, months[-1])):
-        rows = rows.where(fd.isin(list(feature_dates)))
-    return rows
-
+def _month_rows(txns: DataFrame, feature_dates: list[date] | None) -> DataFrame:
+    """Transactions of the months whose stamps are `feature_dates`, or of all months.
 
-def monthly_user_history(txns: DataFrame, feature_dates: list[date], computed_at: datetime = BACKFILL_COMPUTED_AT,
-                         rules: TransactionRules = DEFAULT_RULES) -> DataFrame:
-    """Per-user features of calendar months, each stamped and as of the next month's first day."""
+    Each run of months is a range of its own in the filter, so the scan skips
+    what lies between them.
+    """
+    t = canonical_transactions(txns)
+    if feature_dates is None:
+        return banking.with_txn_day(t.where(F.col("transaction_date").isNotNull()))
+    runs: list[list[date]] = []
+    for stamp in sorted(set(feature_dates)):
+        start = (stamp - timedelta(days=1)).replace(day=1)
+        if runs and runs[-1][1] == start:
+            runs[-1][1] = stamp
+        else:
+            runs.append([start, stamp])
+    ts = F.col("transaction_date")
+    ranges = [(ts >= F.lit(day_start(a))) & (ts < F.lit(day_start(b))) for a, b in runs]
+    return banking.with_txn_day(t.where(reduce(Column.__or__, ranges, F.lit(False)) if ranges else F.lit(False)))
+
+
+def monthly_user_history(txns: DataFrame, feature_dates: list[date] | None, computed_at: datetime = BACKFILL_COMPUTED_AT,
+                         rules: TransactionRules = DEFAULT_RULES, more: dict[str, Column] | None = None) -> DataFrame:
+    """Per-user features of calendar months, each stamped and as of the next month's first day.
+
+    `feature_dates` are the stamps wanted, None all months that have rows.
+    `more` maps further features to their aggregates.
+    """
     rows = _month_rows(txns, feature_dates)
     fd = next_month(F.col("txn_day"))
-    return banking.user_features_from_rows(rows, fd, fd, computed_at, rules)
+    return banking.user_features_from_rows(rows, fd, fd, computed_at, rules, more)
 
 
-def monthly_account_history(txns: DataFrame, feature_dates: list[date], computed_at: datetime = BACKFILL_COMPUTED_AT,
+def monthly_account_history(txns: DataFrame, feature_dates: list[date] | None, computed_at: datetime = BACKFILL_COMPUTED_AT,
                             rules: TransactionRules = DEFAULT_RULES) -> DataFrame:
     """Per-account features of calendar months, each stamped on the next month's first day."""
     rows = _month_rows(txns, feature_dates)
@@ -85,76 +99,67 @@ def _trailing_rows(txns: DataFrame, first_end_day: date, last_end_day: date, len
     return banking.with_txn_day(filter_dates(canonical_transactions(txns), "transaction_date", first, last_end_day))
 
 
-def _flag_partials(rules: TransactionRules, names: dict[str, object]):
-    return [F.count_if(pred).alias(name) for name, pred in names.items()]
+def _average(total: str) -> Column:
+    return F.when(F.col("_amount_count") > 0, F.col(total) / F.col("_amount_count").cast("double"))
+
+
+def user_trailing_features(rules: TransactionRules = DEFAULT_RULES) -> TrailingFeatures:
+    """The fifteen user features over any number of days."""
+    n, stamp = F.col("_n"), F.col(D.FEATURE_DATE)
+    return TrailingFeatures(
+        "user_id",
+        daily={"_sum": F.sum("amount"), "_cnt": F.count("amount"), "_max": F.max("amount"), "_min": F.min("amount"),
+               "_p2p": F.count_if(rules.is_p2p()), "_zelle": F.count_if(rules.is_zelle()),
+               "_high": F.count_if(rules.is_high_amount()), "_intl": F.count_if(rules.is_international())},
+        merged={"total_transaction_amount": F.sum("_sum"), "_amount_count": F.sum("_cnt"),
+                "max_transaction_amount": F.max("_max"), "min_transaction_amount": F.min("_min"),
+                "p2p_transaction_count": F.sum("_p2p"), "zelle_transaction_count": F.sum("_zelle"),
+                "high_amount_transaction_count": F.sum("_high"), "international_transaction_count": F.sum("_intl")},
+        distinct={"unique_counterparties": "counterparty_name", "unique_countries": "transaction_origin_country",
+                  "unique_channels": "channel"},
+        derived=lambda: {
+            "transaction_count": n, "avg_transaction_amount": _average("total_transaction_amount"),
+            "p2p_transaction_ratio": p2p_ratio(F.col("p2p_transaction_count"), n),
+            "days_since_last_transaction": recency_days(F.col("_last_day"), stamp),
+            "transaction_frequency_days": mean_gap_days(F.col("_first_day"), F.col("_last_day"), n)})
+
+
+def account_trailing_features(rules: TransactionRules = DEFAULT_RULES) -> TrailingFeatures:
+    """The nine account features over any number of days."""
+    flags = {"p2p": rules.is_p2p(), "zelle": rules.is_zelle(), "debit": rules.is_debit(), "credit": rules.is_credit(),
+             "high_amount": rules.is_high_amount(), "international": rules.is_international()}
+    return TrailingFeatures(
+        "account_id",
+        daily={"_sum": F.sum("amount"), "_cnt": F.count("amount"), **{f"_{n}": F.count_if(c) for n, c in flags.items()}},
+        merged={"account_total_transaction_amount": F.sum("_sum"), "_amount_count": F.sum("_cnt"),
+                **{f"account_{n}_transaction_count": F.sum(f"_{n}") for n in flags}},
+        derived=lambda: {"account_transaction_count": F.col("_n"),
+                         "account_avg_transaction_amount": _average("account_total_transaction_amount")})
+
+
+def trailing_history(txns: DataFrame, view: FeatureView, spec: TrailingFeatures, first_end_day: date, last_end_day: date,
+                     length_days: int = ROLLING_DAYS, computed_at: datetime = BACKFILL_COMPUTED_AT) -> DataFrame:
+    """A view's features over the trailing `length_days` days ending on each day D, stamped D + 1 and as of D + 1."""
+    rows = _trailing_rows(txns, first_end_day, last_end_day, length_days)
+    out = trailing_windows(rows, spec, first_end_day, last_end_day, length_days)
+    return out.select(view.join_key, D.FEATURE_DATE, *[F.col(f.name).cast(f.spark_type) for f in view.features],
+                      F.lit(as_utc_datetime(computed_at)).alias(D.COMPUTED_AT))
 
 
 def rolling_user_history(txns: DataFrame, first_end_day: date = ROLLING_FIRST_END, last_end_day: date = ROLLING_LAST_END,
                          length_days: int = ROLLING_DAYS, computed_at: datetime = BACKFILL_COMPUTED_AT,
                          rules: TransactionRules = DEFAULT_RULES) -> DataFrame:
-    """Per-user features over the trailing `length_days` days ending on each
-    day D, stamped D + 1 and as of D + 1."""
-    rows = _trailing_rows(txns, first_end_day, last_end_day, length_days)
-    flags = {"_p2p": rules.is_p2p(), "_zelle": rules.is_zelle(), "_high": rules.is_high_amount(),
-             "_intl": rules.is_international()}
-    partials = [
-        F.sum("amount").alias("_sum"), F.count("amount").alias("_cnt"),
-        F.max("amount").alias("_max"), F.min("amount").alias("_min"),
-        *_flag_partials(rules, flags),
-    ]
-    merges = {
-        "total_transaction_amount": F.sum("_sum"), "_amount_count": F.sum("_cnt"),
-        "max_transaction_amount": F.max("_max"), "min_transaction_amount": F.min("_min"),
-        "p2p_transaction_count": F.sum("_p2p"), "zelle_transaction_count": F.sum("_zelle"),
-        "high_amount_transaction_count": F.sum("_high"), "international_transaction_count": F.sum("_intl"),
-    }
-    distinct = {"unique_counterparties": "counterparty_name", "unique_countries": "transaction_origin_country",
-                "unique_channels": "channel"}
-    merged = trailing_window_partials(rows, "user_id", partials, merges, distinct, first_end_day, last_end_day, length_days)
-    n = F.col("_n_rows")
-    out = merged.withColumns({
-        "transaction_count": n,
-        "avg_transaction_amount": F.when(F.col("_amount_count") > 0,
-                                         F.col("total_transaction_amount") / F.col("_amount_count").cast("double")),
-        "p2p_transaction_ratio": p2p_ratio(F.col("p2p_transaction_count"), n),
-        "days_since_last_transaction": recency_days(F.col("last_transaction_date"), F.col(D.FEATURE_DATE)),
-        "transaction_frequency_days": mean_gap_days(F.col("first_transaction_date"), F.col("last_transaction_date"), n),
-        D.COMPUTED_AT: F.lit(as_utc_datetime(computed_at)),
-    })
-    return out.select("user_id", D.FEATURE_DATE, *[F.col(c).cast(t) for c, t in _typed(D.USER_TRANSACTION_FEATURES)],
-                      D.COMPUTED_AT)
+    """Per-user features over trailing windows."""
+    return trailing_history(txns, DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES], user_trailing_features(rules),
+                            first_end_day, last_end_day, length_days, computed_at)
 
 
 def rolling_account_history(txns: DataFrame, first_end_day: date = ROLLING_FIRST_END, last_end_day: date = ROLLING_LAST_END,
                             length_days: int = ROLLING_DAYS, computed_at: datetime = BACKFILL_COMPUTED_AT,
                             rules: TransactionRules = DEFAULT_RULES) -> DataFrame:
-    """Per-account features over the trailing `length_days` days ending on each day D, stamped D + 1."""
-    rows = _trailing_rows(txns, first_end_day, last_end_day, length_days)
-    flags = {"_p2p": rules.is_p2p(), "_zelle": rules.is_zelle(), "_debit": rules.is_debit(),
-             "_credit": rules.is_credit(), "_high": rules.is_high_amount(), "_intl": rules.is_international()}
-    partials = [F.sum("amount").alias("_sum"), F.count("amount").alias("_cnt"), *_flag_partials(rules, flags)]
-    merges = {
-        "account_total_transaction_amount": F.sum("_sum"), "_amount_count": F.sum("_cnt"),
-        "account_p2p_transaction_count": F.sum("_p2p"), "account_zelle_transaction_count": F.sum("_zelle"),
-        "account_debit_transaction_count": F.sum("_debit"), "account_credit_transaction_count": F.sum("_credit"),
-        "account_high_amount_transaction_count": F.sum("_high"),
-        "account_international_transaction_count": F.sum("_intl"),
-    }
-    merged = trailing_window_partials(rows, "account_id", partials, merges, {}, first_end_day, last_end_day, length_days)
-    out = merged.withColumns({
-        "account_transaction_count": F.col("_n_rows"),
-        "account_avg_transaction_amount": F.when(
-            F.col("_amount_count") > 0,
-            F.col("account_total_transaction_amount") / F.col("_amount_count").cast("double")),
-        D.COMPUTED_AT: F.lit(as_utc_datetime(computed_at)),
-    })
-    return out.select("account_id", D.FEATURE_DATE,
-                      *[F.col(c).cast(t) for c, t in _typed(D.ACCOUNT_TRANSACTION_FEATURES)], D.COMPUTED_AT)
-
-
-def _typed(view_name: str):
-    view = DECLARED_VIEWS[view_name]
-    return [(f.name, f.spark_type) for f in view.features]
+    """Per-account features over trailing windows."""
+    return trailing_history(txns, DECLARED_VIEWS[D.ACCOUNT_TRANSACTION_FEATURES], account_trailing_features(rules),
+                            first_end_day, last_end_day, length_days, computed_at)
 
 
 def rolling_feature_dates(first_end_day: date, last_end_day: date) -> list[date]:
@@ -195,13 +200,15 @@ def store_history(store: FeatureStore, view: FeatureView, history: DataFrame, da
                   run: str | None = None) -> DataFrame:
     """Replace exactly `dates` of a view's table with `history`; a named run records them as done.
 
-    Returns the computed rows as checkpointed by the write.
+    Returns the computed rows.
     """
     report = store.write(view, history, mode="replace_dates", dates=dates)
     if run is not None:
         finished = datetime.now(timezone.utc)
+        # Counting stored rows by partition reads no column.
+        stored = dict(store.read(view).where(F.col(D.FEATURE_DATE).isin(list(dates))).groupBy(D.FEATURE_DATE).count().collect())
         store.log_rows(PROGRESS_LOG, store.spark.createDataFrame(
-            [(run, view.name, d, int(report.rows_per_date.get(d, 0)), finished) for d in sorted(dates)], PROGRESS_SCHEMA))
+            [(run, view.name, d, stored.get(d, 0), finished) for d in sorted(dates)], PROGRESS_SCHEMA))
     return report.rows
 
 

@@ -19,7 +19,7 @@ from featuremill.functions import aggregates as A
 from featuremill.functions.features import age_days, mean_gap_days, p2p_ratio, recency_days
 from featuremill.functions.predicates import DEFAULT_RULES, TransactionRules
 from featuremill.functions.time import as_date, as_utc_datetime, utc_date
-from featuremill.operators.windows import RunWindow, filter_dates, next_month
+from featuremill.operators.windows import RunWindow, filter_dates
 from featuremill.sources.tables import canonical_transactions
 
 # Output columns of the views, in declared order.
@@ -48,11 +48,6 @@ ACCOUNT_BALANCE_COLUMNS = [
     "is_joint_account", "is_zelle_enabled", "account_holder_name", "branch_id",
     "product_identifier",
 ]
-ACCOUNT_RISK_COLUMNS = [
-    "account_risk_score", "risk_rating", "account_age_days",
-    "days_since_account_opened", "entity_id", "customer_account_id",
-]
-
 # The account balance view names the balance column `account_balance`.
 ACCOUNT_SOURCE_ALIASES = {"account_balance": "balance"}
 
@@ -72,26 +67,6 @@ def single_window(txns: DataFrame, run: RunWindow) -> tuple[DataFrame, Column, C
     return rows, F.lit(run.feature_date), F.lit(run.as_of)
 
 
-def monthly_windows(txns: DataFrame, first: date, last: date) -> tuple[DataFrame, Column, Column]:
-    """Calendar months from `first`'s month to `last`'s, each stamped on the
-    first day of the next month (its data is complete then) and as of it."""
-    first = as_date(first).replace(day=1)
-    last_month_end = next_month_date(as_date(last)) - timedelta(days=1)
-    rows = with_txn_day(filter_dates(canonical_transactions(txns), "transaction_date", first, last_month_end))
-    fd = next_month(F.col("txn_day"))
-    return rows, fd, fd
-
-
-def daily_windows(txns: DataFrame, first: date | None = None, last: date | None = None) -> tuple[DataFrame, Column, Column]:
-    """One window per UTC day, stamped the next day and as of it."""
-    t = canonical_transactions(txns)
-    if first is not None and last is not None:
-        t = filter_dates(t, "transaction_date", first, last)
-    rows = with_txn_day(t).where(F.col("txn_day").isNotNull())
-    fd = F.date_add(F.col("txn_day"), 1)
-    return rows, fd, fd
-
-
 def next_month_date(d: date) -> date:
     return (d.replace(day=28) + timedelta(days=4)).replace(day=1)
 
@@ -104,11 +79,13 @@ def user_features_from_rows(
     as_of: Column,
     computed_at: datetime,
     rules: TransactionRules = DEFAULT_RULES,
+    more: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Fifteen per-user features for every (user_id, feature_date) with rows.
 
     One aggregation: sums, counts, extremes, flag counts and exact distinct
-    counts.  The NULL user forms a group of its own.
+    counts.  The NULL user forms a group of its own.  `more` adds features:
+    names and their aggregates.
     """
     grouped = (
         rows.withColumns({FEATURE_DATE: feature_date, "_as_of": as_of})
@@ -119,6 +96,7 @@ def user_features_from_rows(
             *A.user_diversity(),
             *A.user_risk_counts(rules),
             *A.user_activity_span("txn_day"),
+            *[column.alias(name) for name, column in (more or {}).items()],
         )
     )
     n = F.col("transaction_count")
@@ -128,7 +106,7 @@ def user_features_from_rows(
         "transaction_frequency_days": mean_gap_days(F.col("first_transaction_date"), F.col("last_transaction_date"), n),
         COMPUTED_AT: F.lit(as_utc_datetime(computed_at)),
     })
-    return derived.select("user_id", FEATURE_DATE, *USER_FEATURE_COLUMNS, COMPUTED_AT)
+    return derived.select("user_id", FEATURE_DATE, *USER_FEATURE_COLUMNS, *(more or {}), COMPUTED_AT)
 
 
 def account_features_from_rows(

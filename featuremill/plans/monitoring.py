@@ -15,8 +15,8 @@ from featuremill.functions.time import epoch_micros
 from featuremill.operators.ranks import cumulative_counts
 from featuremill.operators.windows import next_month
 from featuremill.plans import backfill, banking
-from featuremill.plans.retrieval import attach_features, build_histories, resolve_references
-from featuremill.sources.catalog import FeatureStore
+from featuremill.plans.retrieval import attach_features, resolve_references
+from featuremill.plans.views import DAILY_ACCOUNTS, table_reader, training_views
 from featuremill.sources.tables import TRAINING_SPINE, read_input, read_transaction_feed
 
 USER_VIEW = DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES]
@@ -129,14 +129,12 @@ def label_strength(events: DataFrame, features: list[str], label: str = "label")
     return totals.join(scores, "feature_name", "left")
 
 
-def feature_label_strength_report(spark: SparkSession, data_dir: str, store: FeatureStore | None = None) -> DataFrame:
+def feature_label_strength_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each trailing 30-day user and account feature alone separates fraud from other events."""
-    store = store or FeatureStore.fresh(spark)
     views = [USER_VIEW, DECLARED_VIEWS[D.ACCOUNT_TRANSACTION_FEATURES]]
     refs = resolve_references([f"{v.name}:{f}" for v in views for f in v.feature_names], DECLARED_VIEWS)
-    histories = build_histories(spark, data_dir, store, {v.name for v in views}, backfill.backfill_rolling_account_features)
     spine = read_input(spark, data_dir, TRAINING_SPINE).select("user_id", "account_id", "event_timestamp", "label")
-    events = attach_features(spine, "event_timestamp", refs, histories)
+    events = attach_features(spine, "event_timestamp", refs, training_views(DAILY_ACCOUNTS), table_reader(spark, data_dir))
     owner = F.when(F.col("feature_name").isin(USER_VIEW.feature_names), USER_VIEW.name).otherwise(views[1].name)
     return label_strength(events, [r.feature for r in refs]).select(
         owner.alias("view_name"), "feature_name", "event_count", "fraud_count", "auc")

@@ -3,21 +3,22 @@ point-in-time joins of several views onto a labelled spine."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS, FeatureView, load_views
-from featuremill.functions.time import utc_date
 from featuremill.operators.asof import point_in_time_join
-from featuremill.plans import backfill, banking
+from featuremill.plans import backfill, banking, ingest
+from featuremill.plans.views import (
+    DAILY_ACCOUNTS, Events, FeatureViews, ReadTable, TrailingSource, account_view_history, table_reader, training_views,
+)
 from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import (
-    ACCOUNTS, FEATURE_SPECS, LOOKUP_REQUESTS, TRAINING_SPINE, read_input, read_view_source,
+    ACCOUNTS, FEATURE_SPECS, LOOKUP_REQUESTS, TRAINING_SPINE, TRANSACTIONS, read_input, read_transaction_feed, read_view_source,
 )
 
 
@@ -37,7 +38,7 @@ class ResolvedRef:
         return self.view.feature(self.feature).value_type
 
 
-def resolve_references(refs: list[str], views: dict[str, FeatureView], prefix: bool = False) -> list[ResolvedRef]:
+def resolve_references(refs: list[str], views: Mapping[str, FeatureView], prefix: bool = False) -> list[ResolvedRef]:
     """Resolve `view:feature` strings exactly (case-sensitive, untrimmed).
 
     An undeclared view or feature, or two references with the same output
@@ -104,19 +105,7 @@ def read_feature_view_source(spark: SparkSession, data_dir: str,
     return read_view_source(source, view, banking.ACCOUNT_SOURCE_ALIASES)
 
 
-# -- histories of the views ---------------------------------------------------
-
-def account_view_history(accounts: DataFrame, view: FeatureView, as_of: date | None = None) -> DataFrame:
-    """Rows of an account view read from the accounts table, timed by open_date.
-
-    The age features are days from open_date to `as_of` (today by default).
-    """
-    ref = F.lit(as_of) if as_of is not None else F.current_date()
-    age = F.datediff(ref, F.col("open_date")).cast("long")
-    derived = accounts.withColumns({"account_age_days": age, "days_since_account_opened": age})
-    src = read_view_source(derived, view, banking.ACCOUNT_SOURCE_ALIASES)
-    return src.withColumn("open_date", F.col("event_timestamp")).drop("event_timestamp")
-
+# -- attaching features -------------------------------------------------------
 
 def join_view(spine: DataFrame, spine_key: str, spine_time: str, history: DataFrame, view: FeatureView,
               features: list[str], output_names: dict[str, str] | None = None,
@@ -129,67 +118,25 @@ def join_view(spine: DataFrame, spine_key: str, spine_time: str, history: DataFr
     )
 
 
-# Features that count the days from an account's opening to the event that reads them.
-ACCOUNT_AGES = ("account_age_days", "days_since_account_opened")
-
-
-@dataclass(frozen=True)
-class ViewHistory:
-    """Rows of a view over time, and whether they hold one row per key and event time."""
-
-    rows: DataFrame
-    event_time: str = D.FEATURE_DATE
-    unique: bool = False
-
-
-def attach_features(spine: DataFrame, spine_time: str, refs: list[ResolvedRef], histories: dict[str, ViewHistory],
+def attach_features(spine: DataFrame, spine_time: str, refs: list[ResolvedRef], views: FeatureViews, read: ReadTable,
                     keys: dict[str, str] | None = None) -> DataFrame:
     """Attach the features that `refs` name to every spine row, as of its own time.
 
-    References of one view share a point-in-time join.  `keys` maps a view's
-    join key to the spine column that holds it, where the names differ.
-    Account ages are counted up to the spine row's UTC day.  Features come
-    after the spine's columns in the order of `refs`; a spine column of the
-    same name is an error.
+    References of one view are attached together.  `keys` maps a view's join key
+    to the spine column that holds it, where the names differ.  Features come
+    after the spine's columns in the order of `refs`; a spine column of the same
+    name is an error.  The period that histories cover follows from the spine.
     """
     reject_clashes(spine, refs)
-    by_view: dict[str, list[ResolvedRef]] = {}
+    by_view: dict[str, dict[str, str]] = {}
     for ref in refs:
-        by_view.setdefault(ref.view.name, []).append(ref)
-    out = spine
-    day = utc_date(F.col(spine_time), spine.schema[spine_time].dataType)
-    for name, wanted in by_view.items():
-        view, history = wanted[0].view, histories[name]
-        names = {r.feature: r.output_name for r in wanted}
-        aged = [f for f in names if f in ACCOUNT_AGES]
-        out = join_view(out, (keys or {}).get(view.join_key, view.join_key), spine_time, history.rows, view, list(names),
-                        names, history.event_time, "_matched" if aged else None, history.unique)
-        if aged:
-            opened = utc_date(F.col("_matched"), out.schema["_matched"].dataType)
-            out = out.withColumns({names[f]: F.datediff(day, opened).cast("long") for f in aged}).drop("_matched")
-    return out.select(*spine.columns, *[r.output_name for r in refs])
-
-
-def build_histories(spark: SparkSession, data_dir: str, store: FeatureStore, views: set[str],
-                    account_history=backfill.backfill_account_transaction_features) -> dict[str, ViewHistory]:
-    """Build and store the history of each of `views`.
-
-    User features are trailing 30-day ones, account features come from
-    `account_history`, customer features from the dated snapshots, and both
-    account views from the accounts table by opening date.
-    """
-    def account_rows(view):
-        return ViewHistory(account_view_history(read_input(spark, data_dir, ACCOUNTS), DECLARED_VIEWS[view]), "open_date")
-
-    builders = {
-        D.USER_TRANSACTION_FEATURES: lambda: ViewHistory(
-            backfill.backfill_rolling_user_features(spark, data_dir, store=store), unique=True),
-        D.ACCOUNT_TRANSACTION_FEATURES: lambda: ViewHistory(account_history(spark, data_dir, store=store), unique=True),
-        D.CUSTOMER_FEATURES: lambda: ViewHistory(backfill.customer_features_history(spark, data_dir, store=store)),
-        D.ACCOUNT_BALANCE_FEATURES: lambda: account_rows(D.ACCOUNT_BALANCE_FEATURES),
-        D.ACCOUNT_RISK_FEATURES: lambda: account_rows(D.ACCOUNT_RISK_FEATURES),
-    }
-    return {name: builders[name]() for name in builders if name in views}
+        by_view.setdefault(ref.view.name, {})[ref.feature] = ref.output_name
+    events = Events.of(spine, spine_time)
+    for name, names in by_view.items():
+        view = views[name]
+        key = (keys or {}).get(view.join_key, view.join_key)
+        events = replace(events, rows=views.source(name).attach(events, key, view, names, read))
+    return events.rows.select(*spine.columns, *[r.output_name for r in refs])
 
 
 # -- jobs ---------------------------------------------------------------------
@@ -211,22 +158,23 @@ TRAINING_REFERENCES = (
 def build_training_set(spark: SparkSession, data_dir: str, refs: tuple[str, ...] = TRAINING_REFERENCES,
                        store: FeatureStore | None = None, spine: DataFrame | None = None,
                        spine_time: str = "event_timestamp", keys: dict[str, str] | None = None,
-                       account_history=backfill.backfill_account_transaction_features,
+                       views: FeatureViews | None = None, read: ReadTable | None = None,
                        table: str = "training_set") -> DataFrame:
-    """Point-in-time features of any declared views for every spine event.
+    """Point-in-time features of any views for every spine event, whatever period the events cover.
 
     By default the labelled events of `training_spine` get user, account and
     account-risk features.  `spine` takes the caller's own events, with the
     name of their time column and, in `keys`, of key columns named otherwise
-    than the views' join keys.  Builds the histories it reads and stores the
+    than the views' join keys.  `views` takes a registry with views of the
+    caller's own, and `read` another way to read the input tables.  Stores the
     result as `table`.
     """
-    resolved = resolve_references(list(refs), DECLARED_VIEWS)
+    views = views or training_views()
+    resolved = resolve_references(list(refs), views)
     store = store or FeatureStore.fresh(spark)
     if spine is None:
         spine = read_input(spark, data_dir, TRAINING_SPINE).select(SPINE_COLUMNS)
-    histories = build_histories(spark, data_dir, store, {r.view.name for r in resolved}, account_history)
-    return store.save(table, attach_features(spine, spine_time, resolved, histories, keys))
+    return store.save(table, attach_features(spine, spine_time, resolved, views, read or table_reader(spark, data_dir), keys))
 
 
 def build_scoring_set(spark: SparkSession, data_dir: str, store: FeatureStore | None = None) -> DataFrame:
@@ -234,13 +182,32 @@ def build_scoring_set(spark: SparkSession, data_dir: str, store: FeatureStore |
     refs = tuple(f"{v.name}:{f}" for v in DECLARED_VIEWS.values() for f in v.feature_names)
     requests = read_input(spark, data_dir, LOOKUP_REQUESTS).select(
         "request_id", "user_id", "account_id", "customer_id", "requested_at")
-    return build_training_set(spark, data_dir, refs, store, requests, "requested_at",
-                              account_history=backfill.backfill_rolling_account_features, table="scoring_set")
+    return build_training_set(spark, data_dir, refs, store, requests, "requested_at", views=training_views(DAILY_ACCOUNTS),
+                              table="scoring_set")
 
 
 def rolling_account_training_set(spark: SparkSession, data_dir: str, store: FeatureStore | None = None) -> DataFrame:
     """The training set with trailing 30-day account features, at most a day old at each event."""
-    return build_training_set(spark, data_dir, store=store, account_history=backfill.backfill_rolling_account_features)
+    return build_training_set(spark, data_dir, store=store, views=training_views(DAILY_ACCOUNTS))
+
+
+def build_clean_training_set(spark: SparkSession, data_dir: str, store: FeatureStore | None = None) -> DataFrame:
+    """Labelled events with every computed user, account and customer feature, from clean transactions.
+
+    The landed feed is cleaned first: invalid rows are set aside with their reason
+    and one version of each transaction stays.  User and account features cover
+    the 30 days before each event, in any period, so transactions of an event's
+    own day or later never affect it.
+    """
+    store = store or FeatureStore.fresh(spark)
+    current = ingest.clean_transactions(store, read_transaction_feed(spark, data_dir))
+    inputs = table_reader(spark, data_dir)
+    views = training_views(replace(DAILY_ACCOUNTS, ends_with_data=False)).with_source(
+        D.USER_TRANSACTION_FEATURES, TrailingSource(backfill.user_trailing_features, ends_with_data=False))
+    refs = tuple(f"{name}:{f}" for name in D.DATED_FEATURE_TABLES for f in views[name].feature_names)
+    spine = inputs(TRAINING_SPINE).select("row_id", "user_id", "customer_id", "account_id", "event_timestamp", "label")
+    return build_training_set(spark, data_dir, refs, store, spine, views=views, table="clean_training_set",
+                              read=lambda name: current if name == TRANSACTIONS else inputs(name))
 
 
 def point_in_time_join_user_features(spark: SparkSession, data_dir: str,

@@ -12,16 +12,19 @@ enforce NOT NULL.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featuremill.definitions import COMPUTED_AT, FEATURE_DATE, FeatureView
 from featuremill.session import new_run_id, path_exists, run_dir, session_conf, shared_dir
+from featuremill.sources.tables import SchemaMismatch
 
 PARTITION_MODE = "spark.sql.sources.partitionOverwriteMode"
+BUCKET = "key_bucket"  # the partition column of snapshot tables
+DAY_SLOTS = 32_768  # a bitmap's positions; dates less than 89 years apart have places of their own
 
 
 @dataclass(frozen=True)
@@ -62,12 +65,13 @@ KEYED_LAYOUT = KeyedLayout()
 
 @dataclass(frozen=True)
 class WriteReport:
+    """What a write stored and refused.  `rows` reads the stored dates back and adds the rows without a key."""
+
     table_name: str
     rows_written: int
     null_key_rows: int
     feature_dates: tuple[date, ...] = ()
     rows: DataFrame | None = field(default=None, compare=False, repr=False)
-    rows_per_date: dict = field(default_factory=dict, compare=False)
 
 
 def _sql_options(opts: dict[str, str]) -> str:
@@ -81,11 +85,31 @@ def _ddl(schema: T.StructType) -> str:
     )
 
 
+def _dates_of(bitmap: bytes, first: date | None) -> list[date]:
+    """The dates whose places are set in a bitmap, the earliest of which is `first`."""
+    if first is None:
+        return []
+    start = (first - date(1970, 1, 1)).days
+    places = [8 * i + bit for i, byte in enumerate(bitmap) if byte for bit in range(8) if byte >> bit & 1]
+    return sorted(first + timedelta(days=(place - start) % DAY_SLOTS) for place in places)
+
+
+def key_bucket(key: str, buckets: int) -> Column:
+    """The bucket that Spark's own bucketing puts a key in."""
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
 class FeatureStore:
-    """A database of feature tables and snapshots below a shared folder."""
+    """A database of feature tables and snapshots below a shared folder.
 
-    def __init__(self, spark: SparkSession, database: str, location: str, fmt: str = "parquet"):
+    New snapshot tables are cut into `snapshot_buckets` by key, by default a quarter
+    of the session's shuffle partitions; about one for each million keys is right.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str, fmt: str = "parquet",
+                 snapshot_buckets: int | None = None):
         self.spark = spark
+        self.snapshot_buckets = snapshot_buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
         self.fmt = fmt
         self.database = database
         self.location = location.rstrip("/")
@@ -132,9 +156,29 @@ class FeatureStore:
             self.spark.sql(f"ALTER TABLE {self.qualified(view.name)} RECOVER PARTITIONS")
         return True
 
+    def add_new_features(self, view: FeatureView) -> list[str]:
+        """Give an existing table a column for each feature that its view has gained.
+
+        Stored rows read NULL there.  A feature whose type is not that of its
+        stored column is refused before anything changes.  Columns of features
+        that the view has lost stay.
+        """
+        stored = {f.name: f.dataType for f in self.table(view.name).schema.fields}
+        declared = view.table_schema().fields
+        changed = [f"{f.name} is stored as {stored[f.name].simpleString()}, declared {f.dataType.simpleString()}"
+                   for f in declared if f.name in stored and stored[f.name] != f.dataType]
+        if changed:
+            raise SchemaMismatch(f"table {view.name}: " + "; ".join(changed))
+        new = [f for f in declared if f.name not in stored]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.qualified(view.name)} ADD COLUMNS ({_ddl(T.StructType(new))})")
+        return [f.name for f in new]
+
     def read(self, view: FeatureView) -> DataFrame:
-        """A dated feature table in declared column order."""
-        return self.spark.table(self.qualified(view.name)).select(view.table_columns)
+        """A dated feature table in declared column order; features that it does not hold yet are NULL."""
+        table = self.spark.table(self.qualified(view.name))
+        return table.select([F.col(f.name) if f.name in table.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in view.table_schema().fields])
 
     def partitions(self, view: FeatureView) -> list[date]:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(view.name)}").collect()
@@ -153,45 +197,41 @@ class FeatureStore:
         "replace_dates" replaces exactly the feature dates written plus any
         of `dates` that came out empty, so reruns are idempotent and every
         other date survives.  Rows with a NULL key, date or stamp are
-        refused and counted.  `df` is checkpointed once so the write and the
-        counts read the same rows.
+        refused and counted.  Every row is written once; counts are taken by
+        the tasks that write.  A feature new to the view becomes a column.
         """
         if mode not in ("overwrite", "append", "replace_dates"):
             raise ValueError(f"unknown write mode {mode!r}")
-        self.create_feature_table(view)
-        staged = df.select(view.table_columns).checkpoint()
-        key_ok = F.col(view.join_key).isNotNull()
-        storable = key_ok & F.col(FEATURE_DATE).isNotNull() & F.col(COMPUTED_AT).isNotNull()
-        # One small job: per date, rows stored and rows refused for a NULL key.
-        per_date_rows = staged.groupBy(FEATURE_DATE).agg(
-            F.count_if(storable).alias("stored"), F.count_if(~key_ok).alias("null_keys")).collect()
-        per_date = {r[0]: int(r["stored"]) for r in per_date_rows if r[0] is not None and r["stored"] > 0}
-        null_keys = sum(int(r["null_keys"]) for r in per_date_rows)
-        written_dates = sorted(per_date)
-        # Rows are range-partitioned by (date, key): each task writes files for a
-        # few contiguous dates, a large date still spreads over many tasks, and
-        # keys are clustered within files for lookups.
-        rows = (staged.where(storable)
-                .repartitionByRange(F.col(FEATURE_DATE), F.col(view.join_key))
-                .sortWithinPartitions(FEATURE_DATE, view.join_key)
-                .select(self.spark.table(self.qualified(view.name)).columns))
+        if not self.create_feature_table(view):
+            self.add_new_features(view)
         target = self.qualified(view.name)
-        if mode == "append":
-            rows.write.insertInto(target, overwrite=False)
-        elif mode == "overwrite":
-            with session_conf(rows.sparkSession, PARTITION_MODE, "static"):
-                rows.write.insertInto(target, overwrite=True)
-        else:
-            if written_dates:
-                with session_conf(rows.sparkSession, PARTITION_MODE, "dynamic"):
-                    rows.write.insertInto(target, overwrite=True)
-            missing = set(dates or ()) - set(written_dates)
-            if missing:
-                existing = set(self.partitions(view))
-                for d in sorted(missing & existing):
-                    self._clear_date(view, d)
+        key_missing = F.col(view.join_key).isNull()
+        storable = ~key_missing & F.col(FEATURE_DATE).isNotNull() & F.col(COMPUTED_AT).isNotNull()
+        day = F.when(storable, F.pmod(F.unix_date(FEATURE_DATE), F.lit(DAY_SLOTS)))
+        seen = Observation()
+        # Rebalancing splits a large date over several tasks and puts small ones
+        # together; within files, keys are in order for lookups.
+        rows = (df.select(view.table_columns).hint("rebalance", FEATURE_DATE)
+                .sortWithinPartitions(FEATURE_DATE, view.join_key)
+                .observe(seen, F.count_if(storable).alias("stored"), F.count_if(key_missing).alias("null_keys"),
+                         F.min(F.when(storable, F.col(FEATURE_DATE))).alias("first"),
+                         F.bitmap_construct_agg(day.cast("long")).alias("days"))
+                .where(storable))
+        columns = self.spark.table(target).schema.fields
+        rows = rows.select([F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in columns])
+        partition_mode = "static" if mode == "overwrite" else "dynamic"
+        with session_conf(rows.sparkSession, PARTITION_MODE, partition_mode):
+            rows.write.insertInto(target, overwrite=mode != "append")
+        counts = seen.get
+        written = _dates_of(counts["days"], counts["first"])
+        if mode == "replace_dates":
+            for d in sorted((set(dates or ()) - set(written)) & set(self.partitions(view)) if dates else ()):
+                self._clear_date(view, d)
         self.spark.sql(f"REFRESH TABLE {target}")
-        return WriteReport(view.name, sum(per_date.values()), null_keys, tuple(written_dates), staged, per_date)
+        stored = self.read(view).where(F.col(FEATURE_DATE).isin(written)) if written else self.read(view).limit(0)
+        return WriteReport(view.name, counts["stored"], counts["null_keys"], tuple(written),
+                           stored.unionByName(df.select(view.table_columns).where(key_missing)))
 
     def _clear_date(self, view: FeatureView, d: date) -> None:
         """Replace one date's partition with nothing, removing it."""
@@ -238,39 +278,53 @@ class FeatureStore:
         return self.spark.table(self.qualified(table))
 
     # -- versioned snapshots -------------------------------------------
-    def snapshot_version(self, table: str) -> int:
-        """Current version number of a snapshot table, 0 when none exists."""
+    def _snapshot_property(self, table: str, name: str, default: int) -> int:
         if not self.exists(table):
-            return 0
+            return default
         props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()}
-        return int(props.get("featuremill.version", "0"))
-
-    def publish_snapshot(self, table: str, df: DataFrame, key: str | None = None,
-                         layout: KeyedLayout = KEYED_LAYOUT) -> int:
-        """Write `df` as the next version of a snapshot table and switch to it.
+        return int(props.get(f"featuremill.{name}", default))
 
-        The new version goes to its own folder; the catalog then points the
-        table at it in one metadata change, so readers see the old or the new
-        version, never a mix, and a job may read the current version while
-        writing the next.
+    def snapshot_version(self, table: str) -> int:
+        """Current version number of a snapshot table, 0 when none exists."""
+        return self._snapshot_property(table, "version", 0)
+
+    def buckets_of(self, table: str) -> int:
+        """How many buckets a snapshot table has, or will have once it is created."""
+        return self._snapshot_property(table, "buckets", self.snapshot_buckets)
+
+    def publish_snapshot(self, table: str, df: DataFrame, key: str, layout: KeyedLayout = KEYED_LAYOUT,
+                         only: list[int] | None = None) -> int:
+        """Write `df`, one row per key, as the next version of a snapshot table and switch to it.
+
+        The table is bucketed by key, so joins on the key read it in place, and
+        each bucket is a partition with a folder of its own.  With `only`, `df`
+        holds the rows of those buckets and the others keep their files.  New
+        files go to the version's own folder before the catalog points to them:
+        readers never see a half-written bucket, and a job may read the current
+        version while it writes the next.  Folders of earlier versions stay.
         """
-        version = self.snapshot_version(table) + 1
+        version, buckets = self.snapshot_version(table) + 1, self.buckets_of(table)
         # A run stopped mid-publish may have left files of an unpublished
         # version behind; they are skipped, never read or reused.
         while path_exists(self.spark, f"{self.table_location(table)}/v{version:06d}"):
             version += 1
-        path = f"{self.table_location(table)}/v{version:06d}"
-        df.write.format(self.fmt).mode("errorifexists").options(**layout.options(key, self.fmt)).save(path)
-        target = self.qualified(table)
-        if not self.exists(table):
-            self.spark.sql(
-                f"CREATE TABLE {target} USING {self.fmt} LOCATION '{path}' "
-                f"TBLPROPERTIES ('featuremill.version' = '{version}')"
-            )
-        else:
-            self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
-            self.spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('featuremill.version' = '{version}')")
+        path, target = f"{self.table_location(table)}/v{version:06d}", self.qualified(table)
+        first = not self.exists(table)
+        written = target if first else self.qualified(f"{table}_v{version:06d}")
+        (df.withColumn(BUCKET, key_bucket(key, buckets)).repartition(buckets, key)
+         .write.format(self.fmt).options(**layout.options(key, self.fmt)).partitionBy(BUCKET)
+         .bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(written))
+        if not first:
+            found = [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {written}").collect()]
+            replaced = ", ".join(f"PARTITION ({BUCKET} = {b})" for b in (range(buckets) if only is None else only))
+            self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {replaced}")
+            if found:
+                added = " ".join(f"PARTITION ({BUCKET} = {b}) LOCATION '{path}/{BUCKET}={b}'" for b in found)
+                self.spark.sql(f"ALTER TABLE {target} ADD {added}")
+            self.spark.sql(f"DROP TABLE {written}")  # its files belong to the snapshot now
             self.spark.sql(f"REFRESH TABLE {target}")
+        self.spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES "
+                       f"('featuremill.version' = '{version}', 'featuremill.buckets' = '{buckets}')")
         return version
 
     # -- run logs ------------------------------------------------------
