@@ -327,6 +327,20 @@ class FeatureStore:
                        f"('featuremill.version' = '{version}', 'featuremill.buckets' = '{buckets}')")
         return version
 
+    def merge_snapshot(self, table: str, rows: DataFrame, key: str) -> int:
+        """Put `rows`, one per key, into a snapshot in place of those with the same keys.
+
+        Only the buckets of these keys are written, as a new version; without
+        rows nothing is.  `rows` are read more than once, so they should be stored
+        or checkpointed.
+        """
+        # At most one number for each bucket of the table.
+        touched = [r[0] for r in rows.select(key_bucket(key, self.buckets_of(table))).distinct().collect()]
+        if not touched:
+            return self.snapshot_version(table)
+        kept = self.table(table).where(F.col(BUCKET).isin(touched)).join(rows.select(key), key, "left_anti").drop(BUCKET)
+        return self.publish_snapshot(table, kept.unionByName(rows, allowMissingColumns=True), key, only=touched)
+
     # -- run logs ------------------------------------------------------
     def log_rows(self, table: str, df: DataFrame) -> None:
         """Append rows to a small log table (progress records, high-water marks)."""

@@ -120,19 +120,16 @@ class DailyFeatureStream:
         A changed row replaces the snapshot row when its date is the same
         (updated values) or newer; an older date never displaces a newer one.
         """
-        table = f"{self.view.name}_snapshot"
-        cols = self.view.table_columns
-        newest = fresh.groupBy(self.key).agg(
-            F.max(F.struct(F.col(D.FEATURE_DATE), F.struct(*cols).alias("_row"))).alias("_m")
-        ).select([F.col(f"_m._row.{c}").alias(c) for c in cols]).withColumn("_rank", F.lit(1))
-        if self.store.exists(table):
-            candidates = self.store.table(table).select(cols).withColumn("_rank", F.lit(0)).unionByName(newest)
-        else:
-            candidates = newest
-        best = candidates.groupBy(self.key).agg(
-            F.max(F.struct(F.col(D.FEATURE_DATE), F.col("_rank"), F.struct(*cols).alias("_row"))).alias("_m")
-        ).select([F.col(f"_m._row.{c}").alias(c) for c in cols]).checkpoint()
-        self.store.publish_snapshot(table, best, key=self.key)
+        table, cols = f"{self.view.name}_snapshot", self.view.table_columns
+        newest = fresh.groupBy(self.key).agg(F.max(F.struct(D.FEATURE_DATE, F.struct(*cols).alias("_row"))).alias("_m")).select(
+            [F.col(f"_m._row.{c}").alias(c) for c in cols])
+        if not self.store.exists(table):
+            self.store.publish_snapshot(table, newest, self.key)
+            return
+        stored = self.store.table(table).select(F.col(self.key).alias("_key"), F.col(D.FEATURE_DATE).alias("_date"))
+        changed = newest.join(stored, F.col(self.key) == F.col("_key"), "left").where(
+            F.col("_key").isNull() | (F.col(D.FEATURE_DATE) >= F.col("_date"))).select(cols)
+        self.store.merge_snapshot(table, changed.checkpoint(), self.key)
 
 
 def run_daily_stream(spark: SparkSession, stream: DataFrame, handler, checkpoint: str, name: str | None = None):

@@ -9,7 +9,8 @@ from featuremill.definitions import DECLARED_VIEWS
 from featuremill.operators.ranks import cumulative_counts
 from featuremill.plans import compute, ingest, retrieval, serving
 from featuremill.plans.monitoring import label_strength
-from featuremill.plans.retrieval import ViewHistory, attach_features, resolve_references
+from featuremill.plans.retrieval import attach_features, resolve_references
+from featuremill.plans.views import FeatureViews, HistorySource
 from featuremill.sources.catalog import FeatureStore
 
 
@@ -29,12 +30,13 @@ def test_events_with_their_own_column_names_see_no_later_customer_row(spark):
     events = spark.createDataFrame(
         [("a", 1, 7, datetime(2024, 3, 30, 12, tzinfo=timezone.utc)), ("b", 1, None, datetime(2024, 4, 2, tzinfo=timezone.utc)),
          ("c", None, 8, datetime(2024, 2, 1, tzinfo=timezone.utc))], "event string, owner long, acct long, seen timestamp")
-    out = attach_features(events, "seen", refs, {customer.name: ViewHistory(customers), account.name: ViewHistory(accounts, "open_date")},
-                          {"customer_id": "owner", "account_id": "acct"})
+    views = FeatureViews({customer.name: (customer, HistorySource(lambda read, first, last: customers)),
+                          account.name: (account, HistorySource(lambda read, first, last: accounts, "open_date"))})
+    out = attach_features(events, "seen", refs, views, None, {"customer_id": "owner", "account_id": "acct"})
     assert {r.event: (r.customer_risk_score, r.account_age_days) for r in out.collect()} == {
         "a": (3.0, 29), "b": (4.0, None), "c": (None, None)}
     with pytest.raises(ValueError):
-        attach_features(events.withColumnRenamed("event", "customer_risk_score"), "seen", refs, {})
+        attach_features(events.withColumnRenamed("event", "customer_risk_score"), "seen", refs, views, None)
 
 
 def test_unknown_references_fail_before_anything_is_built(spark, tiny):

@@ -47,20 +47,27 @@ def test_a_window_that_comes_out_empty_is_cleared_and_reported(spark, tiny):
     assert store.partitions(USER) == []
 
 
-def test_a_repeated_materialization_takes_a_corrected_lower_value(spark):
-    schema = "k long, feature_date date, computed_at timestamp, total double"
-    at = datetime(2024, 2, 1)
-    row = lambda total, day=1: spark.createDataFrame([(1, date(2024, 2, day), at, total)], schema)
-    stored = merge_latest(None, row(9.0, 2), "k", "feature_date", ["total"])
-    assert merge_latest(stored, row(5.0, 2), "k", "feature_date", ["total"]).first().total == 5.0
-    assert merge_latest(stored, row(99.0, 1), "k", "feature_date", ["total"]).first().total == 9.0
+def test_only_strictly_newer_rows_enter_a_snapshot(spark):
+    def row(total, day=2, at=1):
+        return spark.createDataFrame([(1, date(2024, 2, day), at and datetime(2024, 2, at), total)],
+                                     "k long, feature_date date, computed_at timestamp, total double")
+
+    def merged(old, new):
+        return merge_latest(old, new, "k", "feature_date", ["total"]).first().total
+
+    stored = row(9.0)
+    assert merged(stored, row(99.0)) == 9.0  # the same row computed again
+    assert merged(stored, row(5.0, at=3)) == 5.0  # a correction has a later stamp
+    assert merged(stored, row(99.0, day=1, at=3)) == 9.0
+    assert merged(stored, row(5.0, day=3, at=None)) == 5.0
+    assert merged(row(9.0, at=None), row(5.0, at=None)) == 5.0  # current state, restated
 
 
 def test_ranges_are_merged_again_without_a_run_name(spark, tiny):
     store, history = FeatureStore.fresh(spark), backfill.monthly_user_rows(spark, tiny)
     ranges = [(date(2024, 1, 1), date(2025, 1, 1))]
     serving.materialize_ranges(store, USER, history, ranges)
-    changed = history.withColumn("transaction_count", F.lit(-1).cast("long"))
+    changed = history.withColumns({"transaction_count": F.lit(-1).cast("long"), "computed_at": F.lit(datetime(2025, 2, 1))})
     assert serving.materialize_ranges(store, USER, changed, ranges).where("transaction_count != -1").count() == 0
 
 
@@ -88,10 +95,10 @@ def test_a_daily_refresh_follows_a_full_load_on_one_store(spark, tiny):
     table = serving.snapshot_table(USER)
     stored = store.table(table).where(F.col("feature_date") == F.lit(day))
     assert stored.count() == store.read(USER).where(F.col("feature_date") == F.lit(day)).count() > 0
-    # A correction of the same day arrives with a lower total.
-    lower = store.read(USER).withColumn("total_transaction_amount", F.lit(-1e9)).checkpoint()
+    # A correction of the same day arrives with a lower total, computed later.
+    lower = store.read(USER).withColumns({"total_transaction_amount": F.lit(-1e9), "computed_at": F.lit(datetime(2025, 1, 2))})
     serving.materialize_view(store, USER, lower, day, day)
-    maintenance.daily_feature_refresh(spark, tiny, store=store)
+    maintenance.daily_feature_refresh(spark, tiny, computed_at=datetime(2025, 1, 3, tzinfo=timezone.utc), store=store)
     assert store.table(table).where("total_transaction_amount = -1e9").count() == 0
     fresh = store.table(maintenance.FRESHNESS_TABLE).drop("as_of_date")
     expected = reports.feature_freshness_report(spark, tiny, datetime(2025, 1, 1, tzinfo=timezone.utc))
