@@ -115,7 +115,7 @@ def test_lookups_leave_the_snapshot_in_place(spark):
     assert len(found) == 31 and answers.columns == ["request", "user_id", "score"]
     assert {(r.user_id, r.score) for r in found} == {(1, 1.0), (2, 2.0), (None, None), (1000, None)}
     # Between the snapshot's scan and the join above it, nothing moves its rows.
-    lines = plan.splitlines()
+    lines = [line for line in plan.splitlines() if "- " in line]
     at = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
     steps = []
     while "Join" not in lines[at]:
