@@ -8,6 +8,7 @@ Hashes depend on content alone and are the same in every task and run.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _U(_BASE))
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _LOWER_VALUES = _BYTE_VALUES[_LOWER]
+_LOWER_BYTES = _LOWER.astype(np.uint8)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks of the first n of eight bytes
+LONG_WORD = 512
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -74,6 +78,33 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
             row = end
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes of each word; with `lower`, A-Z count as a-z.
+
+    Takes eight bytes at a time through two chains that scramble them differently, so words
+    of a regular build do not cancel out as they can in a sum of powers.  Time grows with the
+    words' total length, so spans that overlap a lot are better off with `span_hashes`.
+    """
+    if lower:
+        data = _LOWER_BYTES[data]
+    size = ends - starts
+    eight = np.ndarray((len(data) + 1,), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    one = size.astype(np.uint64) * _U(_BASE)
+    two = ~one
+    live = np.flatnonzero((size > 0) & (size <= LONG_WORD))
+    at, left = starts[live], size[live]
+    while len(live):
+        part = eight[at] & _FIRST_BYTES[np.minimum(left, 8)]
+        one[live] = mix(one[live] ^ part)
+        two[live] = mix(two[live] + part * _U(0xC2B2AE3D27D4EB4F))
+        more = left > 8
+        live, at, left = live[more], at[more] + 8, left[more] - 8
+    out = mix(one ^ (two >> _U(1)))
+    for i in np.flatnonzero(size > LONG_WORD):
+        out[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return out
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; with `lower`, A-Z count as a-z."""
     up, down = powers(len(data) + 1)
@@ -107,7 +138,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     after[:-1] = inside
     after[offsets] = False
     ends = np.flatnonzero(inside & ~after[1:]) + 1
-    return span_hashes(data, starts, ends, lower=True), np.searchsorted(starts, offsets)
+    return word_hashes(data, starts, ends, lower=True), np.searchsorted(starts, offsets)
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from featuremill.llm import chat, decontamination, jaccard, katz, langid, mixing, quality, repeats, wavelet
+from featuremill.llm import chat, decontamination, jaccard, katz, langid, mixing, quality, repeats, tokens, wavelet
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"  # score clashes with results
 WORDS = [f"{a}{b}" for a in ("ba", "ko", "mi", "tu", "re") for b in ("lan", "dor", "fis", "gem", "Hup", "sée")]
@@ -100,6 +100,30 @@ def test_token_shards_hold_every_id(spark, docs, texts):
     assert sorted(map(tuple, wavelet.write_documents(spark, docs).collect())) == expected
 
 
+def twins():
+    """Two made-up words of 1,024 letters, each the other with a and b exchanged, that many simple hashes confuse."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_words_of_a_regular_build_are_told_apart(spark):
+    docs = spark.createDataFrame([*enumerate(twins())], "doc_id long, text string")
+    assert sorted(r.component_id for r in jaccard.similar_components(docs).collect()) == [0, 1]
+
+
+@pytest.mark.parametrize("confused", [False, True])
+def test_pieces_get_their_own_ids(monkeypatch, confused):
+    if confused:  # every piece has one of two hashes
+        monkeypatch.setattr(tokens, "word_hashes", lambda data, starts, ends: (ends - starts).astype(np.uint64) % np.uint64(2))
+    encoder = tokens.PieceEncoder(wavelet.tokenizer_file())
+    tokenizer = Tokenizer.from_str(wavelet.tokenizer_file())
+    for texts in ([*twins(), "", prose(1, 50)], [prose(2, 60), " a  b", *twins()[::-1]], ["", ""]):
+        data = [t.encode() for t in texts]
+        ids, bounds = encoder.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [
+            tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_wavelet_matrix_answers_without_decoding():
     values = np.random.default_rng(1).integers(0, 40, 1000).astype(np.uint16)
     matrix = wavelet.WaveletMatrix.build(values, 6)
@@ -111,11 +135,11 @@ def test_wavelet_matrix_answers_without_decoding():
 
 def test_katz_scores(docs, texts):
     rows = docs.withColumn("held_out", F.col("doc_id").isin(12, 1))
-    tokens = {i: [*lowered_words(t), "\0"] for i, t in enumerate(texts)}
-    counts = Counter(w for i, t in [*tokens.items(), (4, tokens[4])] if i not in (1, 12) for w in t)
+    words = {i: [*lowered_words(t), "\0"] for i, t in enumerate(texts)}
+    counts = Counter(w for i, t in [*words.items(), (4, words[4])] if i not in (1, 12) for w in t)
     n, v = sum(counts.values()), len(counts)
     for r in katz.score_documents(rows).collect():
-        own = tokens[r.doc_id]
+        own = words[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), n)
         assert r.base_score == pytest.approx(sum(log10((counts[w] + 1) / (n + v + 1)) for w in own))
         assert r.score < 0
