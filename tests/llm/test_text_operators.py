@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -155,6 +156,59 @@ def test_passages_of_benchmark_items(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, indexes).collect()} == {(1, 9), (2, 9), (6, 9)}
     assert {r.doc_id for r in decontamination.drop_leaks(docs, indexes).collect()} == {3, 4, 5}
     assert decontamination.find_leaks(docs, []).count() == 0
+    assert decontamination.find_leaks(docs.where("false"), indexes).count() == 0
+
+
+def fewest_edits(item: str, text: str) -> int:
+    """Between an item and any part of a text, by the plain table of edit distances."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_edited_passages_as_by_plain_edit_distance():
+    rng = random.Random(5)
+    patterns = ["-" * 128, "=-" * 50, "-" * 40 + prose(30, 12)[:60], prose(31, 30)[:128], "abc " * 30, "a" * 20, "| x | " * 9]
+    items = [p.lower().replace("é", "e") for p in patterns]
+    index = decontamination.SegmentIndex.build([(i, np.frombuffer(t.encode(), np.uint8)) for i, t in enumerate(items)])
+    texts = ["-" * 300, "- " * 100, "abc" * 60, "", "-"]
+    for t in items * 20:
+        edited = list(t)
+        for _ in range(rng.randrange(7)):
+            edited[rng.randrange(len(edited))] = rng.choice(["", "#", "-", "ab"])
+        texts.append(rng.choice(["", "-" * 30, "lorem "]) + "".join(edited) + rng.choice(["", "-" * 99, " ipsum"]))
+    found = index.search(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)]))
+    expected = {(k, i): fewest_edits(item, t) for k, t in enumerate(texts) for i, item in enumerate(items)}
+    expected = {key: n for key, n in expected.items() if n <= index.edits[key[1]]}
+    best: dict = {}
+    for k, i, n, _ in found.tolist():
+        best[k, i] = min(n, best.get((k, i), n))
+    assert len(expected) > 40 and best == expected
+
+
+def test_ruled_lines_of_a_million_characters():
+    ruled = f"{prose(32, 20)} {'-' * 100} {prose(33, 20)}"
+    index = decontamination.SegmentIndex.build([(1, np.frombuffer(ruled.lower().encode(), np.uint8))])
+    text = "-" * 700_000 + ruled + "-" * 300_000
+    data = np.frombuffer(text.encode(), np.uint8)
+    tracemalloc.start()
+    found = index.search(data, np.array([0, len(data)]))
+    assert tracemalloc.get_traced_memory()[1] < 600e6
+    tracemalloc.stop()
+    assert set(found[:, 1]) == set(range(len(index.starts)))
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "Blue whale"), (2, "42"), (3, "?"), (4, " "), (5, "exactly 20 letters.."), (6, "été")]
+    indexes = decontamination.index_benchmark(spark.createDataFrame(items, "item_id long, text string"))
+    docs = spark.createDataFrame([(1, "a blue\twhale?"), (2, "blue whales 142"), (3, "(42)"), (4, "notexactly 20 letters..."), (5, ""),
+                                  (6, "exactly 20 betters.."), (7, "42"), (8, "un été"), (9, "étés")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, indexes).collect()} == {(1, 1), (3, 2), (4, 5), (7, 2), (8, 6)}
+    assert {r.doc_id for r in decontamination.drop_leaks(docs, indexes).collect()} == {2, 5, 6, 9}
 
 
 def test_parts_of_benchmark_items_wherever_they_begin(spark):
