@@ -14,7 +14,7 @@ from array import array
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 100_000
@@ -63,14 +63,27 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, tempering: floa
     sums of the runs before it, so no task sees a whole source.  Only one total per source
     reaches the caller, which makes the schedule: one number for each block of text.
     """
-    spark = docs.sparkSession
     docs = docs.drop("mix_slot", "mix_offset", "mix_block")
-    order = F.xxhash64("doc_id")
+    return _place(docs, weights, tempering, block_chars).select(
+        *_named(docs), F.col("_slot").alias("mix_slot"), F.col("_offset").alias("mix_offset"), F.col("_block").alias("mix_block"))
+
+
+def _named(docs: DataFrame) -> list[Column]:
+    """The columns of `docs` under their own names, from the numbered ones of `_place`."""
+    return [F.col(f"c{i}").alias(name) for i, name in enumerate(docs.columns)]
+
+
+def _place(docs: DataFrame, weights: Mapping | None = None, tempering: float = 0.5, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """`docs` with columns c0, c1 and so on, which clash with no other, and _slot, _offset and _block."""
+    spark = docs.sparkSession
+    doc_id, source, text = (f"c{docs.columns.index(name)}" for name in ("doc_id", "source", "text"))
+    docs = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    order = F.xxhash64(doc_id)
     run = F.pmod(F.shiftrightunsigned(order, 20), F.lit(RUNS))
-    size = F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long")
-    runs = docs.select("source", run.alias("_run"), size.alias("_n")).groupBy("source", "_run").agg(F.sum("_n").alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy("source").orderBy("_run")) - F.col("_n")
-    runs = runs.select(F.col("source").alias("_source"), F.col("_run").alias("_of"), before.alias("_before"), "_n")
+    size = F.greatest(F.coalesce(F.length(text), F.lit(0)), F.lit(1)).cast("long")
+    runs = docs.select(F.col(source).alias("_source"), run.alias("_of"), size.alias("_n")).groupBy("_source", "_of").agg(F.sum("_n").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_source").orderBy("_of")) - F.col("_n")
+    runs = runs.select("_source", "_of", before.alias("_before"), "_n")
     totals = {r[0]: r[1] for r in runs.groupBy("_source").agg(F.max(F.col("_before") + F.col("_n"))).collect()}
     if weights is None:
         weights = {k: n ** tempering for k, n in totals.items()}
@@ -85,16 +98,15 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, tempering: floa
         "_source", "_of", "_before", first.alias("_first"), F.slice("slots", first + 1, last - first + 1).alias("_slots"))
 
     # The sums inside runs and the join use one and the same partitioning by these keys.
-    key = lambda source: {"_none": F.col(source).isNull(), "_name": F.coalesce(F.col(source).cast("string"), F.lit(""))}
-    inside = Window.partitionBy("_none", "_name", "_run").orderBy("_order", "doc_id", "_n").rowsBetween(Window.unboundedPreceding, -1)
-    placed = docs.withColumns({"_order": order, "_run": run, "_n": size, **key("source")}).withColumn(
+    key = lambda name: {"_none": F.col(name).isNull(), "_name": F.coalesce(F.col(name).cast("string"), F.lit(""))}
+    inside = Window.partitionBy("_none", "_name", "_run").orderBy("_order", doc_id, "_n").rowsBetween(Window.unboundedPreceding, -1)
+    placed = docs.withColumns({"_order": order, "_run": run, "_n": size, **key(source)}).withColumn(
         "_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
     placed = placed.join(plans.withColumns(key("_source")).withColumnRenamed("_of", "_run").drop("_source"),
                          ["_none", "_name", "_run"])
-    placed = placed.withColumn("mix_offset", F.col("_before") + F.col("_inside"))
-    placed = placed.withColumn("mix_block", F.floor(F.col("mix_offset") / block_chars))
-    slot = F.get("_slots", (F.col("mix_block") - F.col("_first")).cast("int"))
-    return placed.select(*docs.columns, slot.alias("mix_slot"), "mix_offset", "mix_block")
+    placed = placed.withColumn("_offset", F.col("_before") + F.col("_inside"))
+    placed = placed.withColumn("_block", F.floor(F.col("_offset") / block_chars))
+    return placed.withColumn("_slot", F.get("_slots", (F.col("_block") - F.col("_first")).cast("int")))
 
 
 def mixture_order(spark: SparkSession, tables: str) -> DataFrame:
@@ -105,6 +117,6 @@ def mixture_order(spark: SparkSession, tables: str) -> DataFrame:
 
 def in_mixture_order(docs: DataFrame, weights: Mapping | None = None) -> DataFrame:
     """The same rows and columns, sorted so that files written from them follow the mixture."""
-    keys = ["mix_slot", "mix_offset", "doc_id"]
+    keys = ["_slot", "_offset", f"c{docs.columns.index('doc_id')}"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return mix_sources(docs, weights).repartitionByRange(parts, *keys).sortWithinPartitions(*keys).select(*docs.columns)
+    return _place(docs, weights).repartitionByRange(parts, *keys).sortWithinPartitions(*keys).select(*_named(docs))

@@ -283,6 +283,19 @@ def test_mixture_of_many_sources_has_one_slot_a_block(spark):
     assert sorted(r.mix_slot for r in mixing.mix_sources(docs, block_chars=1).collect()) == [*range(2000)]
 
 
+def test_mixture_keeps_columns_of_any_name(spark):
+    names = ["_n", "_slots", "_run", "_source", "c0", "slots", "mix_slot", "_order", "a.b"]
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('x', int(id)) as text", "concat('s', id % 3) as source",
+                                       *(f"id + {k} as `{name}`" for k, name in enumerate(names)))
+    ordered = mixing.in_mixture_order(docs)
+    assert ordered.columns == docs.columns
+    assert sorted(map(tuple, ordered.collect())) == sorted(map(tuple, docs.collect()))
+    placed = mixing.mix_sources(docs, block_chars=1000)
+    assert all(tuple(r)[3:9] == tuple(r.doc_id + k for k in range(6)) for r in placed.collect())
+    by_place = [r.doc_id for r in mixing.mix_sources(docs).orderBy("mix_slot", "mix_offset", "doc_id").collect()]
+    assert [r.doc_id for r in ordered.collect()] == by_place
+
+
 def test_chat_round_trip(spark):
     said = "\\b </turn>\n<turn>user\n\\l ok"  # imitates control strings
     rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, "user", None), (1, 3, "assistant", "b"), (1, 4, "user", "c"),
