@@ -1,13 +1,17 @@
 """Approximate distinct counts with bounded memory per group.
 
-HyperLogLog++ sketches (`approx_count_distinct`) keep a fixed-size state
-per group, however many rows a hot key holds.  A relative standard
-deviation of 1% keeps estimates well inside a 5% error bound.
+Sketches bound the state of a group, however many rows a hot key holds.  A
+relative standard deviation of 1% keeps estimates well inside a 5% error bound.
+Users are many and most have few values, so their counts use sketches that
+start small and grow with what they hold; table-wide counts have one group each
+and use `approx_count_distinct`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil, log2
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.operators.windows import RunWindow
@@ -17,14 +21,20 @@ from featuremill.sources.tables import ACCOUNTS, TRAINING_SPINE, read_input, rea
 RELATIVE_SD = 0.01
 
 
+def sketched_count(column: str, rsd: float = RELATIVE_SD) -> Column:
+    """Estimated distinct non-NULL values of a text column, from a sketch that is small for few values."""
+    marked = F.concat(F.lit("="), F.col(column))  # sketches skip empty texts
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, min(max(ceil(2 * log2(1.04 / rsd)), 4), 21)))
+
+
 def approx_user_diversity_counts(spark: SparkSession, data_dir: str, rsd: float = RELATIVE_SD) -> DataFrame:
     """Estimated distinct counterparties, countries and channels per user over the standard window."""
     run = RunWindow(compute.RUN_START, compute.RUN_END, compute.RUN_AS_OF, compute.RUN_COMPUTED_AT)
     rows, _, _ = banking.single_window(read_transaction_feed(spark, data_dir), run)
     return rows.groupBy("user_id").agg(
-        F.approx_count_distinct("counterparty_name", rsd).alias("approx_unique_counterparties"),
-        F.approx_count_distinct("transaction_origin_country", rsd).alias("approx_unique_countries"),
-        F.approx_count_distinct("channel", rsd).alias("approx_unique_channels"),
+        sketched_count("counterparty_name", rsd).alias("approx_unique_counterparties"),
+        sketched_count("transaction_origin_country", rsd).alias("approx_unique_countries"),
+        sketched_count("channel", rsd).alias("approx_unique_channels"),
     )
 
 
