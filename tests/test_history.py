@@ -4,6 +4,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
+from featuremill.operators import rolling
+from featuremill.operators.rolling import TrailingFeatures, trailing_windows
 from featuremill.operators.windows import RunWindow
 from featuremill.plans import backfill, banking
 from featuremill.sources.tables import read_transaction_feed
@@ -47,3 +49,29 @@ def test_rolling_account_counts_add_up(spark, tiny):
     window = txns.where((F.col("transaction_date") >= F.lit(datetime(2024, 3, 1, tzinfo=timezone.utc)))
                         & (F.col("transaction_date") < F.lit(datetime(2024, 3, 31, tzinfo=timezone.utc)))).count()
     assert total == window
+
+
+def _payments(spark, days_by_user):
+    rows = [(user, datetime(2024, 3, day, 12, tzinfo=timezone.utc), date(2024, 3, day), float(day), "shop")
+            for user, days in days_by_user.items() for day in days]
+    return spark.createDataFrame(rows, "user_id long, transaction_date timestamp, txn_day date, amount double, name string")
+
+
+def _totals():
+    return TrailingFeatures("user_id", daily={"_sum": F.sum("amount")}, merged={"total": F.sum("_sum")}, distinct={"names": "name"},
+                            derived=lambda: {"n": F.col("_n"), "age": F.datediff("feature_date", "_last_day")})
+
+
+def test_trailing_windows_follow_days_that_enter_and_leave(spark):
+    rows = _payments(spark, {1: [1, 3, 3, 9], None: [5]})
+    found = trailing_windows(rows, _totals(), date(2024, 3, 2), date(2024, 3, 12), 3)
+    assert sorted((r.user_id or 0, r.feature_date.day, r.total, r.names, r.n, r.age) for r in found.collect()) == [
+        (0, 6, 5.0, 1, 1, 1), (0, 7, 5.0, 1, 1, 2), (0, 8, 5.0, 1, 1, 3),
+        (1, 3, 1.0, 1, 1, 2), (1, 4, 7.0, 1, 3, 1), (1, 5, 6.0, 1, 2, 2), (1, 6, 6.0, 1, 2, 3),
+        (1, 10, 9.0, 1, 1, 1), (1, 11, 9.0, 1, 1, 2), (1, 12, 9.0, 1, 1, 3)]
+
+
+def test_trailing_windows_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(rolling, "ROWS_PER_TASK", 10)
+    rows = _payments(spark, {user: [1, 2, 3, 4] for user in range(10)})
+    assert trailing_windows(rows, _totals(), date(2024, 3, 2), date(2024, 3, 12), 3).rdd.getNumPartitions() == 4
