@@ -83,3 +83,11 @@ def test_unknown_reference_fails(spark, tiny):
     with pytest.raises(ValueError):
         retrieval.select_feature_references(spark, tiny, refs=("user_transaction_features:transaction_count",
                                                                "user_transaction_features:transaction_count"))
+
+
+def test_copied_intervals_are_not_broadcast(spark, capsys):
+    history = spark.createDataFrame(HISTORY, "user_id long, feature_date date, computed_at timestamp, v double")
+    spine = spark.createDataFrame(SPINE, "row_id long, user_id long, event_timestamp timestamp, expected double")
+    point_in_time_join(spine, "user_id", "event_timestamp", history, "user_id", "feature_date", ["v"], timedelta(days=30)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
