@@ -9,7 +9,7 @@ busy user into one task, so rows are brought together by user and day:
 * for the last part, each row is also sent N days ahead as an echo;
 * whole days are summed from one row for each user and day.
 
-Every row is thus moved three times at most, whatever the window's length.
+Every row is thus copied twice at most, whatever the window's length.
 """
 
 from __future__ import annotations
@@ -37,9 +37,17 @@ def transaction_features(txns: DataFrame) -> DataFrame:
     t = canonical_transactions(txns).select("transaction_id", "user_id", "transaction_date", "amount", "counterparty_name")
     time = F.unix_micros("transaction_date")
     day = F.floor(time / F.lit(MICROS_PER_DAY)).cast("int")
+    # The first time of each counterparty; a name that is common is pre-aggregated.
+    first = t.where(F.col("counterparty_name").isNotNull()).groupBy("user_id", "counterparty_name").agg(
+        F.min("transaction_date").alias("first_seen"))
+    # Names end here, so that the copies below are a few numbers each.
+    slim = t.join(first, ["user_id", "counterparty_name"], "left").select(
+        "transaction_id", "user_id", "amount", time.alias("time"), (F.col("transaction_date") == F.col("first_seen")).alias("is_new"))
     # Own rows (echo 0), and echoes 1 and 30 days ahead, where the two windows end.
-    moved = t.withColumn("echo", F.explode(F.array(F.lit(0), F.lit(1), F.lit(MONTH_DAYS)))).withColumns(
-        {"time": time + F.col("echo") * F.lit(MICROS_PER_DAY), "day": day + F.col("echo")})
+    moved = slim.withColumn("echo", F.explode(F.array(F.lit(0), F.lit(1), F.lit(MONTH_DAYS)))).select(
+        "user_id", "amount", "echo", (F.col("time") + F.col("echo") * F.lit(MICROS_PER_DAY)).alias("time"),
+        *[F.when(F.col("echo") == 0, F.col(c)).alias(c) for c in ("transaction_id", "is_new")]).withColumn(
+        "day", F.floor(F.col("time") / F.lit(MICROS_PER_DAY)).cast("int"))
     own, echo = F.col("echo") == 0, F.col("echo")
     amount = F.col("amount")
 
@@ -60,26 +68,23 @@ def transaction_features(txns: DataFrame) -> DataFrame:
         "*",
         F.count_if(own).over(before).alias("own_n"), F.sum(F.when(own, amount)).over(before).alias("own_sum"),
         F.max(F.when(own, amount)).over(before).alias("own_max"),
-        F.max(F.when(own, F.col("transaction_date"))).over(before).alias("own_latest"),
+        F.timestamp_micros(F.max(F.when(own, F.col("time"))).over(before)).alias("own_latest"),
         F.count_if(echo == 1).over(since).alias("day_n"), F.sum(F.when(echo == 1, amount)).over(since).alias("day_sum"),
         F.count_if(echo == MONTH_DAYS).over(since).alias("month_n"),
         F.max(F.when(echo == MONTH_DAYS, amount)).over(since).alias("month_max"),
     ).where(own)
 
-    # The first time of each counterparty; a name that is common is pre-aggregated.
-    first = t.where(F.col("counterparty_name").isNotNull()).groupBy("user_id", "counterparty_name").agg(
-        F.min("transaction_date").alias("first_seen"))
-    joined = parts.join(days, ["user_id", "day"], "left").join(first, ["user_id", "counterparty_name"], "left")
+    joined = parts.join(days, ["user_id", "day"], "left")
     zero = F.lit(0.0)
     some = F.col("own_sum").isNotNull() | F.col("day_sum").isNotNull()
     return joined.select(
-        "transaction_id", "user_id", "transaction_date",
+        "transaction_id", "user_id", F.timestamp_micros("time").alias("transaction_date"),
         F.coalesce("own_latest", "days_latest").alias("previous_transaction_date"),
         (F.col("own_n") + F.col("day_n")).alias("user_transaction_count_24h"),
         F.when(some, F.round(F.coalesce("own_sum", zero) + F.coalesce("day_sum", zero), 2)).alias("user_total_amount_24h"),
         (F.col("own_n") + F.coalesce("days_n", F.lit(0)) + F.col("month_n")).alias("user_transaction_count_30d"),
         F.greatest("own_max", "days_max", "month_max").alias("user_max_amount_30d"),
-        (F.col("transaction_date") == F.col("first_seen")).alias("is_new_counterparty"))
+        F.col("is_new").alias("is_new_counterparty"))
 
 
 def compute_transaction_features(spark: SparkSession, data_dir: str, store: FeatureStore | None = None) -> DataFrame:

@@ -163,3 +163,11 @@ def test_months_apart_are_separate_ranges_of_the_scan(spark, tiny):
     txns = spark.read.parquet(f"{tiny}/bank_transactions.parquet")
     plan = backfill.monthly_user_history(txns, [date(2024, 2, 1), date(2025, 1, 1)])._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(And(" in plan
+
+
+def test_transactions_are_copied_without_their_names(spark, capsys):
+    rows = spark.createDataFrame([(1, 1, datetime(2024, 3, 1, tzinfo=timezone.utc), 2.0, "shop")],
+                                 "transaction_id long, user_id long, transaction_date timestamp, amount double, counterparty_name string")
+    payments.transaction_features(rows).explain()
+    copies = [line for line in capsys.readouterr().out.splitlines() if "Generate explode" in line]
+    assert copies and not any("counterparty_name" in line for line in copies)
