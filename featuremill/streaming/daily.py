@@ -5,11 +5,11 @@ Each micro-batch (via `foreachBatch`):
 1. lands its admitted rows in a raw table partitioned by (transaction day,
    batch id), replacing that batch's partitions, so a replayed batch after
    a failure lands the same rows once;
-2. finds the (key, day) groups the batch touched, late arrivals included;
-3. recomputes exactly those groups from all landed rows of their days
-   (partition pruning by day, a semi-join on the touched keys);
-4. rewrites the touched feature-date partitions of the daily table with
-   the recomputed groups and every untouched row they held.
+2. finds the days the batch touched, late arrivals included;
+3. replaces the feature-date partitions of these days in the daily table,
+   computed from all their landed rows (partition pruning by day).  A
+   partition is the least that can be rewritten, and computing its untouched
+   groups again costs less than telling them apart and merging them back.
 
 Offsets live in the query's checkpoint, and every write is a pure function
 of the batch id and the landed rows, so a restart resumes where it stopped
@@ -20,7 +20,7 @@ Spark's streaming aggregation cannot do.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,14 @@ from pyspark.sql import functions as F
 from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS, FeatureView
 from featuremill.plans import banking
+from featuremill.session import session_conf
 from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA, canonical_transactions
 
+# Days have many small groups.  Spark keeps so many with sets in a task's memory before it sorts rows instead.
+SET_GROUPS = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+GROUPS_IN_MEMORY = 50_000
+
 STREAM_COMPUTED_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
@@ -80,40 +85,29 @@ class DailyFeatureStream:
             late = flagged.where(~F.col("_admitted")).drop("_admitted").withColumn("batch_id", F.lit(batch_id))
             self._replace_batch(spark, self.late_table, late, ["batch_id"])
             rows = flagged.where(F.col("_admitted")).drop("_admitted")
-        landed = rows.withColumn("batch_id", F.lit(batch_id)).checkpoint()
-        days = [r[0] for r in landed.select("txn_day").distinct().collect()]
+        self._replace_batch(spark, self.raw_table, rows.withColumn("batch_id", F.lit(batch_id)), ["txn_day", "batch_id"])
+        raw = self.store.table(self.raw_table)
+        days = [r[0] for r in raw.where(F.col("batch_id") == batch_id).select("txn_day").distinct().collect()]
         if not days:
             return
-        touched = landed.select(self.key, "txn_day").distinct()
-        self._replace_batch(spark, self.raw_table, landed, ["txn_day", "batch_id"])
-        raw = self.store.table(self.raw_table).where(F.col("txn_day").isin(days))
-        # NULL keys never match a semi-join; their groups are not stored anyway.
-        affected = raw.join(touched.where(F.col(self.key).isNotNull()), [self.key, "txn_day"], "left_semi")
+        # NULL keys' groups are not stored.
+        landed = raw.where(F.col("txn_day").isin(days) & F.col(self.key).isNotNull())
         fd = F.date_add(F.col("txn_day"), 1)
-        if self.kind == "user":
-            fresh = banking.user_features_from_rows(affected, fd, fd, self.computed_at)
-        else:
-            fresh = banking.account_features_from_rows(affected, fd, self.computed_at)
-        fresh = fresh.where(F.col(self.key).isNotNull())
-        if self.snapshot:
-            fresh = fresh.checkpoint()
-        self._upsert(fresh, days)
+        with session_conf(self.store.spark, SET_GROUPS, str(GROUPS_IN_MEMORY)):
+            if self.kind == "user":
+                fresh = banking.user_features_from_rows(landed, fd, fd, self.computed_at)
+            else:
+                fresh = banking.account_features_from_rows(landed, fd, self.computed_at)
+            if self.snapshot:
+                fresh = fresh.checkpoint()
+            self.store.write(self.view, fresh, mode="replace_dates")
         if self.snapshot:
-            self._merge_snapshot(fresh)
+            touched = landed.where(F.col("batch_id") == batch_id).select(self.key, fd.alias(D.FEATURE_DATE))
+            self._merge_snapshot(fresh.join(touched, [self.key, D.FEATURE_DATE], "left_semi"))
 
     def _replace_batch(self, spark: SparkSession, table: str, df: DataFrame, partitions: list[str]) -> None:
         self.store.replace_partitions(table, df, partitions)
 
-    def _upsert(self, fresh: DataFrame, days: list) -> None:
-        """Rewrite the touched feature dates: recomputed groups plus untouched rows."""
-        view = self.view
-        self.store.create_feature_table(view)
-        dates = [d + timedelta(days=1) for d in days]
-        current = self.store.read(view).where(F.col(D.FEATURE_DATE).isin(dates))
-        kept = current.join(fresh.select(self.key, D.FEATURE_DATE), [self.key, D.FEATURE_DATE], "left_anti")
-        merged = kept.unionByName(fresh.select(view.table_columns))
-        self.store.write(view, merged, mode="replace_dates")
-
     def _merge_snapshot(self, fresh: DataFrame) -> None:
         """Upsert each changed user's newest row into the lookup snapshot.
 

@@ -1,11 +1,14 @@
 """A stream of landed files against the batch features of the same rows."""
 
+from datetime import datetime, timezone
+
+import pytest
 from pyspark.sql import functions as F
 
 from featuremill.plans import banking
 from featuremill.session import run_dir
 from featuremill.sources.catalog import FeatureStore
-from featuremill.sources.tables import canonical_transactions, read_transaction_feed
+from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA, canonical_transactions, read_transaction_feed
 from featuremill.streaming import daily
 
 
@@ -34,3 +37,22 @@ def test_training_events_never_see_a_later_customer_state(spark, tiny):
     known = events.join(history, (F.col("c") == F.col("customer_id")) & F.col("then").eqNullSafe(F.col("total_balance"))
                         & (F.col("feature_date") <= F.to_date("event_timestamp")), "left_semi")
     assert known.count() == events.count() > 0
+
+
+def test_late_rows_update_their_day_and_keep_the_rest(spark, monkeypatch):
+    def batch(*rows):  # payments made up for the test
+        made = [(i, user, 1, datetime(2024, 3, day, 12, tzinfo=timezone.utc), amount) for i, (user, day, amount) in enumerate(rows)]
+        slim = spark.createDataFrame(made, "transaction_id long, customer_number long, account_id long, transaction_date timestamp, amount double")
+        return slim.select([F.col(f.name) if f.name in slim.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in TRANSACTION_FEED_SCHEMA.fields])
+
+    store = FeatureStore.fresh(spark)
+    handler = daily.DailyFeatureStream(store)
+    first, late = batch((1, 1, 5.0), (2, 1, 7.0), (None, 1, 9.0), (1, 3, 2.0)), batch((1, 1, 4.0))
+    # Landed rows are stored once, in their table.
+    monkeypatch.setattr(type(first), "checkpoint", lambda self, *a: pytest.fail("rows are stored twice"))
+    handler(first, 0)
+    handler(late, 1)
+    handler(late, 1)  # a batch that is replayed counts once
+    rows = store.read(handler.view).select("user_id", F.day("feature_date"), "total_transaction_amount").collect()
+    assert sorted(map(tuple, rows)) == [(1, 2, 9.0), (1, 4, 2.0), (2, 2, 7.0)]
