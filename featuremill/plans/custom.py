@@ -104,7 +104,7 @@ def add_feature_view(spark: SparkSession, data_dir: str, view: FeatureView = TRA
     views = training_views().with_view(view, TrailingSource(features))
     history = backfill.trailing_history(read_transaction_feed(spark, data_dir), view, features(), first, last)
     store.write(view, history, dates=backfill.rolling_feature_dates(first, last))
-    views = views.with_source(view.name, stored_source(store, view))
+    views = views.with_source(view.name, stored_source(store, view, unique=True))
     serving.materialize_view(store, view, store.read(view))
     refs = (*[f"{view.name}:{f}" for f in view.feature_names], *beside)
     spine = table_reader(spark, data_dir)(TRAINING_SPINE).select("row_id", "user_id", "event_timestamp", "label")

@@ -10,7 +10,7 @@ from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS, Feature, FeatureView
 from featuremill.operators.latest import latest_per_key
 from featuremill.plans import backfill, custom, payments, reports, retrieval, serving
-from featuremill.plans.views import HistorySource, serving_views, training_views
+from featuremill.plans.views import Events, HistorySource, serving_views, stored_source, training_views
 from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import SchemaMismatch
 
@@ -171,3 +171,14 @@ def test_transactions_are_copied_without_their_names(spark, capsys):
     payments.transaction_features(rows).explain()
     copies = [line for line in capsys.readouterr().out.splitlines() if "Generate explode" in line]
     assert copies and not any("counterparty_name" in line for line in copies)
+
+
+def test_a_stored_history_with_one_row_per_date_is_not_aggregated(spark, capsys):
+    store = FeatureStore.fresh(spark)
+    store.write(SCORES, scores(spark, [(1, 2, 5.0)]))
+    source = stored_source(store, SCORES, unique=True)
+    events = spark.createDataFrame([(1, datetime(2024, 1, 3, tzinfo=timezone.utc))], "user_id long, at timestamp")
+    found = source.attach(Events.of(events, "at"), "user_id", SCORES, {"score": "score"}, None)
+    assert found.first().score == 5.0
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out
