@@ -8,7 +8,7 @@ from featuremill.operators import rolling
 from featuremill.operators.rolling import TrailingFeatures, trailing_windows
 from featuremill.operators.windows import RunWindow
 from featuremill.plans import backfill, banking
-from featuremill.sources.tables import read_transaction_feed
+from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA, read_transaction_feed
 from tests.compare import assert_matches_sql, assert_rows_equal
 from tests.helpers import plan_sql
 
@@ -75,3 +75,17 @@ def test_trailing_windows_use_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(rolling, "ROWS_PER_TASK", 10)
     rows = _payments(spark, {user: [1, 2, 3, 4] for user in range(10)})
     assert trailing_windows(rows, _totals(), date(2024, 3, 2), date(2024, 3, 12), 3).rdd.getNumPartitions() == 4
+
+
+def _landed(spark, count):
+    """Payments of as many users, made up for the test, as landed rows."""
+    rows = spark.range(count).select(F.col("id").alias("customer_number"), F.col("id").alias("account_id"), F.lit(1.0).alias("amount"),
+                                     F.lit(datetime(2024, 3, 1, tzinfo=timezone.utc)).alias("transaction_date"))
+    return rows.select([F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                        for f in TRANSACTION_FEED_SCHEMA.fields])
+
+
+def test_account_history_uses_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(rolling, "ROWS_PER_TASK", 10)
+    history = backfill.rolling_account_history(_landed(spark, 30), date(2024, 3, 1), date(2024, 3, 2))
+    assert history.rdd.getNumPartitions() == 3 and history.count() == 60
