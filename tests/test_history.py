@@ -1,13 +1,13 @@
 """Backfills against DuckDB statements and against per-window runs."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from featuremill.operators import rolling
 from featuremill.operators.rolling import TrailingFeatures, trailing_windows
 from featuremill.operators.windows import RunWindow
-from featuremill.plans import backfill, banking
+from featuremill.plans import backfill, banking, reports
 from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA, read_transaction_feed
 from tests.compare import assert_matches_sql, assert_rows_equal
 from tests.helpers import plan_sql
@@ -89,3 +89,11 @@ def test_account_history_uses_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(rolling, "ROWS_PER_TASK", 10)
     history = backfill.rolling_account_history(_landed(spark, 30), date(2024, 3, 1), date(2024, 3, 2))
     assert history.rdd.getNumPartitions() == 3 and history.count() == 60
+
+
+def test_stale_keys_come_from_a_history_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rolling, "ROWS_PER_TASK", 10)
+    history = backfill.rolling_user_history(_landed(spark, 30), date(2024, 3, 1), date(2024, 4, 5))
+    stale = reports.stale_keys(history, "user_id", datetime(2024, 5, 5, tzinfo=timezone.utc), timedelta(days=30))
+    assert history.rdd.getNumPartitions() == 3
+    assert {tuple(r) for r in stale.collect()} == {(k, date(2024, 3, 31), 35) for k in range(30)}
