@@ -28,14 +28,9 @@ from pyspark.sql import functions as F
 from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS, FeatureView
 from featuremill.plans import banking
-from featuremill.session import session_conf
 from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA, canonical_transactions
 
-# Days have many small groups.  Spark keeps so many with sets in a task's memory before it sorts rows instead.
-SET_GROUPS = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
-GROUPS_IN_MEMORY = 50_000
-
 STREAM_COMPUTED_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
@@ -93,14 +88,13 @@ class DailyFeatureStream:
         # NULL keys' groups are not stored.
         landed = raw.where(F.col("txn_day").isin(days) & F.col(self.key).isNotNull())
         fd = F.date_add(F.col("txn_day"), 1)
-        with session_conf(self.store.spark, SET_GROUPS, str(GROUPS_IN_MEMORY)):
-            if self.kind == "user":
-                fresh = banking.user_features_from_rows(landed, fd, fd, self.computed_at)
-            else:
-                fresh = banking.account_features_from_rows(landed, fd, self.computed_at)
-            if self.snapshot:
-                fresh = fresh.checkpoint()
-            self.store.write(self.view, fresh, mode="replace_dates")
+        if self.kind == "user":
+            fresh = banking.user_features_from_rows(landed, fd, fd, self.computed_at, small_groups=True)
+        else:
+            fresh = banking.account_features_from_rows(landed, fd, self.computed_at)
+        if self.snapshot:
+            fresh = fresh.checkpoint()
+        self.store.write(self.view, fresh, mode="replace_dates")
         if self.snapshot:
             touched = landed.where(F.col("batch_id") == batch_id).select(self.key, fd.alias(D.FEATURE_DATE))
             self._merge_snapshot(fresh.join(touched, [self.key, D.FEATURE_DATE], "left_semi"))

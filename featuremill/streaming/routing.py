@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from featuremill import definitions as D
 from featuremill.definitions import DECLARED_VIEWS
-from featuremill.operators.asof import point_in_time_join
 from featuremill.plans.ingest import CLEAN_TABLE, QUARANTINE_TABLE, classify
+from featuremill.plans.views import Events, stored_source
 from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA
 
@@ -58,9 +58,9 @@ class PointInTimeStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         view = DECLARED_VIEWS[D.USER_TRANSACTION_FEATURES]
-        history = self.store.read(view)
-        joined = point_in_time_join(batch, "user_id", "event_timestamp", history, view.join_key, D.FEATURE_DATE,
-                                    self.features, view.ttl, order_features=view.feature_names)
+        # Only the dates that the batch's events can see are read.
+        joined = stored_source(self.store, view, unique=True).attach(
+            Events.of(batch, "event_timestamp"), "user_id", view, {f: f for f in self.features}, self.store.table)
         out = joined.withColumn("batch_id", F.lit(batch_id))
         self.store.replace_partitions(self.output, out, ["batch_id"])
 

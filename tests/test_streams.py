@@ -9,7 +9,7 @@ from featuremill.plans import banking
 from featuremill.session import run_dir
 from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA, canonical_transactions, read_transaction_feed
-from featuremill.streaming import daily
+from featuremill.streaming import daily, routing
 
 
 def test_daily_account_stream_equals_batch_with_the_group_without_a_key(spark, tiny):
@@ -56,3 +56,34 @@ def test_late_rows_update_their_day_and_keep_the_rest(spark, monkeypatch):
     handler(late, 1)  # a batch that is replayed counts once
     rows = store.read(handler.view).select("user_id", F.day("feature_date"), "total_transaction_amount").collect()
     assert sorted(map(tuple, rows)) == [(1, 2, 9.0), (1, 4, 2.0), (2, 2, 7.0)]
+
+
+def _payments(spark, *rows):
+    """Landed payments of (user, day of March, amount, counterparty, country), made up for the test."""
+    made = [(i, user, 1, datetime(2024, 3, day, 12, tzinfo=timezone.utc), *rest) for i, (user, day, *rest) in enumerate(rows)]
+    slim = spark.createDataFrame(made, "transaction_id long, customer_number long, account_id long, transaction_date timestamp, "
+                                       "amount double, merchant_name string, location_country string")
+    return slim.select([F.col(f.name) if f.name in slim.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                        for f in TRANSACTION_FEED_SCHEMA.fields])
+
+
+def test_distinct_values_of_a_day_are_counted_without_sets(spark):
+    rows = banking.with_txn_day(_payments(spark, (1, 1, 5.0, "a", "US"), (1, 1, 5.0, "a", None), (1, 1, 7.0, "b", "US"),
+                                          (None, 1, 2.0, None, "US"), (1, 2, 1.0, "a", "FR")))
+    stamp = F.date_add("txn_day", 1)
+    slow, fast = (banking.user_features_from_rows(rows, stamp, stamp, daily.STREAM_COMPUTED_AT, small_groups=small) for small in (False, True))
+    counts = fast.select("user_id", F.day("feature_date"), "unique_counterparties", "unique_countries", "unique_channels")
+    assert {tuple(r) for r in counts.collect()} == {(1, 2, 2, 1, 0), (1, 3, 1, 1, 0), (None, 2, 0, 1, 0)}
+    assert fast.exceptAll(slow).count() == slow.exceptAll(fast).count() == 0
+    assert "ObjectHashAggregate" not in fast._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streamed_events_read_only_the_dates_they_can_see(spark, monkeypatch):
+    store = FeatureStore.fresh(spark)
+    daily.DailyFeatureStream(store)(_payments(spark, (1, 1, 5.0, "a", "US"), (1, 9, 7.0, "a", "US"), (2, 9, 9.0, "a", "US")), 0)
+    read = []
+    monkeypatch.setattr(store, "replace_partitions", lambda table, df, by: read.append(df))
+    made = [(1, 1, 1, 1, datetime(2024, 3, 5, tzinfo=timezone.utc), 0), (2, 2, 2, 2, datetime(2024, 3, 5, tzinfo=timezone.utc), 0)]
+    routing.PointInTimeStream(store, ["total_transaction_amount"])(spark.createDataFrame(made, routing.SPINE_STREAM_SCHEMA), 0)
+    assert {(r.row_id, r.total_transaction_amount) for r in read[0].collect()} == {(1, 5.0), (2, None)}
+    assert not [f for f in read[0].inputFiles() if "feature_date=2024-03-10" in f]
