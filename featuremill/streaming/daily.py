@@ -20,7 +20,7 @@ Spark's streaming aggregation cannot do.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,12 +92,11 @@ class DailyFeatureStream:
             fresh = banking.user_features_from_rows(landed, fd, fd, self.computed_at, small_groups=True)
         else:
             fresh = banking.account_features_from_rows(landed, fd, self.computed_at)
-        if self.snapshot:
-            fresh = fresh.checkpoint()
         self.store.write(self.view, fresh, mode="replace_dates")
         if self.snapshot:
             touched = landed.where(F.col("batch_id") == batch_id).select(self.key, fd.alias(D.FEATURE_DATE))
-            self._merge_snapshot(fresh.join(touched, [self.key, D.FEATURE_DATE], "left_semi"))
+            stored = self.store.read(self.view).where(F.col(D.FEATURE_DATE).isin([d + timedelta(days=1) for d in days]))
+            self._merge_snapshot(stored.join(touched, [self.key, D.FEATURE_DATE], "left_semi"))
 
     def _replace_batch(self, spark: SparkSession, table: str, df: DataFrame, partitions: list[str]) -> None:
         self.store.replace_partitions(table, df, partitions)

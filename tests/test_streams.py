@@ -87,3 +87,16 @@ def test_streamed_events_read_only_the_dates_they_can_see(spark, monkeypatch):
     routing.PointInTimeStream(store, ["total_transaction_amount"])(spark.createDataFrame(made, routing.SPINE_STREAM_SCHEMA), 0)
     assert {(r.row_id, r.total_transaction_amount) for r in read[0].collect()} == {(1, 5.0), (2, None)}
     assert not [f for f in read[0].inputFiles() if "feature_date=2024-03-10" in f]
+
+
+def test_snapshot_takes_rows_from_the_daily_table(spark, monkeypatch):
+    store = FeatureStore.fresh(spark)
+    handler = daily.DailyFeatureStream(store, snapshot=True)
+    frame = type(spark.range(0))
+    stored, keep = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: stored.append(1) or keep(self, *a))
+    handler(_payments(spark, (1, 1, 5.0, "a", "US"), (1, 3, 7.0, "a", "US"), (2, 1, 9.0, "a", "US")), 0)
+    assert not stored  # a day's features are computed and written once
+    handler(_payments(spark, (1, 1, 4.0, "a", "US"), (2, 1, 1.0, "a", "US")), 1)
+    found = daily.snapshot_result(store).select("user_id", F.day("feature_date"), "total_transaction_amount").collect()
+    assert sorted(map(tuple, found)) == [(1, 4, 7.0), (2, 2, 10.0)]
