@@ -1,5 +1,6 @@
 """Point-in-time join: hand-worked edges, a DuckDB statement and properties."""
 
+import re
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -91,3 +92,18 @@ def test_copied_intervals_are_not_broadcast(spark, capsys):
     point_in_time_join(spine, "user_id", "event_timestamp", history, "user_id", "feature_date", ["v"], timedelta(days=30)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_history_moves_once_and_rows_are_seen_from_later_buckets(spark):
+    def day(d):
+        return datetime(2024, 3, d, tzinfo=timezone.utc)
+
+    history = spark.createDataFrame([(1, date(2024, 3, d), d) for d in (1, 2, 20)] + [(2, date(2024, 3, 1), 1)],
+                                    "user_id long, feature_date date, n int")
+    spine = spark.createDataFrame([(1, day(12)), (1, day(12)), (1, day(13)), (1, day(21)), (2, day(12)), (None, day(2))],
+                                  "user_id long, at timestamp")
+    found = point_in_time_join(spine, "user_id", "at", history, "user_id", "feature_date", ["n"], timedelta(days=10), unique_history=True)
+    assert sorted((r.user_id or 0, r["at"].day, r.n or 0) for r in found.collect()) == [
+        (0, 2, 0), (1, 12, 2), (1, 12, 2), (1, 13, 0), (1, 21, 20), (2, 12, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert len(re.findall(r"Exchange hashpartitioning\(_hk", plan)) == 1
