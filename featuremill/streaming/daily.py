@@ -4,7 +4,9 @@ Each micro-batch (via `foreachBatch`):
 
 1. lands its admitted rows in a raw table partitioned by (transaction day,
    batch id), replacing that batch's partitions, so a replayed batch after
-   a failure lands the same rows once;
+   a failure lands the same rows once.  Rows are gathered by day first: the
+   feed's few large files then keep all tasks busy, and a day gets few files.
+   Columns that no feature reads stay in the feed;
 2. finds the days the batch touched, late arrivals included;
 3. replaces the feature-date partitions of these days in the daily table,
    computed from all their landed rows (partition pruning by day).  A
@@ -32,6 +34,8 @@ from featuremill.sources.catalog import FeatureStore
 from featuremill.sources.tables import TRANSACTION_FEED_SCHEMA, canonical_transactions
 
 STREAM_COMPUTED_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
+# Feed columns that no daily feature reads, once a row's day is known.
+UNREAD_COLUMNS = ("transaction_id", "transaction_date", "memo", "ingested_at")
 
 
 def transaction_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -80,7 +84,8 @@ class DailyFeatureStream:
             late = flagged.where(~F.col("_admitted")).drop("_admitted").withColumn("batch_id", F.lit(batch_id))
             self._replace_batch(spark, self.late_table, late, ["batch_id"])
             rows = flagged.where(F.col("_admitted")).drop("_admitted")
-        self._replace_batch(spark, self.raw_table, rows.withColumn("batch_id", F.lit(batch_id)), ["txn_day", "batch_id"])
+        gathered = rows.drop(*UNREAD_COLUMNS).hint("rebalance", "txn_day").withColumn("batch_id", F.lit(batch_id))
+        self._replace_batch(spark, self.raw_table, gathered, ["txn_day", "batch_id"])
         raw = self.store.table(self.raw_table)
         days = [r[0] for r in raw.where(F.col("batch_id") == batch_id).select("txn_day").distinct().collect()]
         if not days:

@@ -100,3 +100,14 @@ def test_snapshot_takes_rows_from_the_daily_table(spark, monkeypatch):
     handler(_payments(spark, (1, 1, 4.0, "a", "US"), (2, 1, 1.0, "a", "US")), 1)
     found = daily.snapshot_result(store).select("user_id", F.day("feature_date"), "total_transaction_amount").collect()
     assert sorted(map(tuple, found)) == [(1, 4, 7.0), (2, 2, 10.0)]
+
+
+def test_landed_rows_are_gathered_by_day(spark):
+    store = FeatureStore.fresh(spark)
+    handler = daily.DailyFeatureStream(store)
+    made = [(user, day, 1.0, "a", "US") for user in range(40) for day in (1, 2, 3)]
+    handler(_payments(spark, *made).repartition(6), 0)
+    landed = store.table(handler.raw_table)
+    assert landed.count() == len(made)
+    assert len(landed.inputFiles()) == 3  # one for each day, not one for each day and task
+    assert store.read(handler.view).where("transaction_count = 1").count() == len(made)
