@@ -97,7 +97,7 @@ class DailyFeatureStream:
             fresh = banking.user_features_from_rows(landed, fd, fd, self.computed_at, small_groups=True)
         else:
             fresh = banking.account_features_from_rows(landed, fd, self.computed_at)
-        self.store.write(self.view, fresh, mode="replace_dates")
+        self.store.write(self.view, fresh, mode="replace_dates", in_ranges=self.kind == "user")
         if self.snapshot:
             touched = landed.where(F.col("batch_id") == batch_id).select(self.key, fd.alias(D.FEATURE_DATE))
             stored = self.store.read(self.view).where(F.col(D.FEATURE_DATE).isin([d + timedelta(days=1) for d in days]))
